@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from .codes import trim_whitespace
 
-# Wide enough to hold any value a bounded measure could be checked against.
-UNBOUNDED = T.DecimalType(38, 8)
+# Measures parsed without the table's bounds (same rounding), for constraint checks.
+UNBOUNDED = T.DecimalType(38, 4)
 # Unrounded quote fields. Their product has at most 11 decimals before rounding, so prices with up
 # to 8 decimals times volumes with up to 3 decimals are multiplied exactly.
 QUOTE_PRICE = T.DecimalType(18, 8)

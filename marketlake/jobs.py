@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schema as S
-from .operators import catalog, exports, reports
+from .functions import is_feed_source, normalize_code, parse_trade_date
+from .operators import catalog, exports, merge, quality, quotes, repair, reports
 from .sources import MarketTables
 
 # Clock used by jobs that stamp rows (loaded_at, processed_at) when the caller gives none.
@@ -152,8 +153,6 @@ def table_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_feed_date(table: DataFrame) -> dt.date | None:
     """The latest date holding a feed row, else the latest date of the table (one scalar)."""
-    from .functions import is_feed_source
-
     row = table.agg(
         F.max(F.when(is_feed_source(F.col("source_file")), F.col("date"))).alias("feed"),
         F.max("date").alias("any"),
@@ -196,8 +195,6 @@ def lookup_by_date_range(
 
 def most_traded_code(table: DataFrame) -> str:
     """The normal-form code with the most stored rows (ties to the smaller code)."""
-    from .functions import normalize_code
-
     row = (
         table.groupBy(normalize_code(F.col("share_code")).alias("code"))
         .count()
@@ -213,5 +210,191 @@ def lookup_by_stock(spark: SparkSession, base_dir: str, code: str | None = None)
     return reports.lookup_by_stock(table, code if code is not None else most_traded_code(table))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = S
+
+
+# --- quote feed ---------------------------------------------------------------------------------
+
+
+def _tokens(t: MarketTables) -> DataFrame:
+    return quotes.tokenised_snapshots(t.quote_snapshots())
+
+
+def parse_quote_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of every snapshot body that is a JSON array, raw field texts."""
+    return quotes.parse_quote_snapshots(_tokens(_tables(spark, base_dir)))
+
+
+def snapshot_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots that cannot be applied, with the fault."""
+    t = _tables(spark, base_dir)
+    return quotes.snapshot_quarantine(t.quote_snapshots(), _tokens(t))
+
+
+def _mapped(t: MarketTables) -> DataFrame:
+    return quotes.map_quote_records(_tokens(t))
+
+
+def map_quote_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quote records mapped to table rows with feed provenance."""
+    return _mapped(_tables(spark, base_dir)).select(*quotes.MAPPED_COLUMNS)
+
+
+def last_quote_per_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record that counts per trade date and stock."""
+    last = quotes.last_quote_per_code(_mapped(_tables(spark, base_dir)))
+    return last.select("date", "share_code", "path", "pos", *S.FEED_MEASURES)
+
+
+def preview_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First three mapped quotes of each snapshot."""
+    return quotes.preview_quotes(_mapped(_tables(spark, base_dir)))
+
+
+def blocked_quote_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes that a file-sourced or unsourced stored row blocks."""
+    t = _tables(spark, base_dir)
+    return merge.blocked_quote_records(t.eod_prices(), quotes.last_quote_per_code(_mapped(t)))
+
+
+def feed_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per valid trade date: records mapped, skipped, inserted, updated and blocked."""
+    t = _tables(spark, base_dir)
+    tokens = _tokens(t)
+    mapped = quotes.map_quote_records(tokens)
+    per_date_mapped = mapped.groupBy("date").agg(F.count(F.lit(1)).alias("mapped"))
+    skipped = quotes.skipped_records(tokens).groupBy("date").agg(F.count(F.lit(1)).alias("skipped"))
+    outcomes = merge.feed_outcomes(t.eod_prices(), quotes.last_quote_per_code(mapped)).groupBy("date").agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "blocked")]
+    )
+    dates = (
+        tokens.filter(F.col("fault").isNull())
+        .select(parse_trade_date(F.col("trade_date")).alias("date"))
+        .filter(F.col("date").isNotNull())
+        .distinct()
+    )
+    zero = F.lit(0).cast("long")
+    joined = dates.join(per_date_mapped, "date", "left").join(skipped, "date", "left").join(outcomes, "date", "left")
+    return joined.select(
+        F.col("date").alias("trade_date"),
+        *[F.coalesce(c, zero).alias(c) for c in ("mapped", "skipped", "inserted", "updated", "blocked")],
+    )
+
+
+# --- loading history into the table -------------------------------------------------------------
+
+
+def load_change_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per incoming history key: insert, update or same, against the stored table."""
+    t = _tables(spark, base_dir)
+    return merge.load_change_preview(t.eod_prices(), _history(t))
+
+
+def load_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows a history load inserts, updates, leaves unchanged and keeps."""
+    t = _tables(spark, base_dir)
+    return merge.load_outcome_counts(t.eod_prices(), _history(t))
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Table rules broken by the history about to be loaded, measures parsed without bounds."""
+    t = _tables(spark, base_dir)
+    candidates = exports.rebuild_history(exports.clean_export_rows(_cells(t), bounded=False))
+    return quality.constraint_violations(candidates)
+
+
+# --- key repair ---------------------------------------------------------------------------------
+
+
+def dirty_code_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows whose code is not in normal form."""
+    return repair.dirty_code_rows(_tables(spark, base_dir).eod_prices())
+
+
+def dirty_code_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per dirty spelling, before repair."""
+    return repair.dirty_code_preview(_tables(spark, base_dir).eod_prices())
+
+
+def find_code_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows colliding on date and normal-form code, with the survivor of each group."""
+    return repair.find_code_collisions(_tables(spark, base_dir).eod_prices())
+
+
+def _repaired(t: MarketTables) -> DataFrame:
+    return repair.repair_share_codes(t.eod_prices())
+
+
+def residual_dirty_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes still dirty after repair (expected empty)."""
+    return repair.residual_dirty_codes(_repaired(_tables(spark, base_dir)))
+
+
+def trading_days_per_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per stock after repair."""
+    return reports.trading_days_per_stock(_repaired(_tables(spark, base_dir)))
+
+
+def per_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stock after repair: span, rows, traded days, volume, value, last close, feed rows."""
+    return reports.per_stock_report(_repaired(_tables(spark, base_dir)))
+
+
+# --- quality --------------------------------------------------------------------------------------
+
+
+def data_quality_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted export file: lines, drops, unparseable numbers, duplicates and unknown codes."""
+    t = _tables(spark, base_dir)
+    cells = _cells(t)
+    parsed = exports.parsed_export_cells(cells, keep_raw=True)
+    per_file = exports.dedup_within_file(exports.clean_export_rows(cells))
+    files = catalog.accepted_layouts(t.bucket_objects()).select("source_file")
+    return quality.data_quality_by_file(files, cells, parsed, per_file, t.known_codes())
+
+
+def duplicate_key_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated (date, stock) keys across export lines."""
+    return quality.duplicate_key_census(exports.clean_export_rows(_cells(_tables(spark, base_dir))))
+
+
+def late_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export rows filed under another month than their trade date."""
+    return quality.late_export_rows(exports.clean_export_rows(_cells(_tables(spark, base_dir))))
+
+
+def ignored_downward_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restatements the keep-highest rule ignored."""
+    t = _tables(spark, base_dir)
+    per_file = exports.dedup_within_file(exports.clean_export_rows(_cells(t)))
+    files = catalog.accepted_layouts(t.bucket_objects())
+    return quality.ignored_downward_corrections(per_file, files, exports.best_row_per_key(per_file))
+
+
+def unknown_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned codes outside the known list, per source."""
+    t = _tables(spark, base_dir)
+    return quality.unknown_codes(_cells(t), _mapped(t), t.known_codes())
+
+
+def normalize_code_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw code spelling per source with its normal form."""
+    t = _tables(spark, base_dir)
+    parsed = quotes.parse_quote_snapshots(_tokens(t))
+    return quality.normalize_code_map(_cells(t), parsed, t.eod_prices())
+
+
+def feed_vs_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed quotes against export history rows of the same date and stock."""
+    t = _tables(spark, base_dir)
+    return quality.feed_vs_export_reconciliation(quotes.last_quote_per_code(_mapped(t)), _history(t))
+
+
+def provisional_rows_pending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored feed rows no export row would replace yet, with their age in days."""
+    t = _tables(spark, base_dir)
+    table = t.eod_prices()
+    latest = table.agg(F.max("date")).first()[0]
+    feed = reports.provisional_rows(table).join(_history(t).select("date", "share_code"), ["date", "share_code"], "left_anti")
+    return feed.select(
+        "id", "date", "share_code", "source_file", "loaded_at", F.datediff(F.lit(latest), "date").alias("age_days")
+    )

@@ -42,12 +42,14 @@ def _measure(c: str, bounded: bool) -> Column:
     return parse_grouped_number(nullify_missing(F.col(c)), dtype).alias(c)
 
 
-def parsed_export_cells(cells: DataFrame, bounded: bool = True) -> DataFrame:
+def parsed_export_cells(cells: DataFrame, bounded: bool = True, keep_raw: bool = False) -> DataFrame:
     """Canonical cells with the cleaned code and parsed date and measures, before any row is dropped.
 
-    Keeps ``raw_code`` and ``raw_date``. With ``bounded=False`` measures are parsed wide, so values
-    that overflow the table types survive for constraint checks.
+    Keeps ``raw_code`` and ``raw_date`` (and each raw measure cell as ``_raw_<name>`` with
+    ``keep_raw``). With ``bounded=False`` measures are parsed wide, so values that overflow the
+    table types survive for constraint checks.
     """
+    raw = [F.col(c).alias(f"_raw_{c}") for c in S.MEASURES] if keep_raw else []
     return cells.select(
         "source_file",
         "line_no",
@@ -56,6 +58,7 @@ def parsed_export_cells(cells: DataFrame, bounded: bool = True) -> DataFrame:
         *[_measure(c, bounded) for c in S.MEASURES],
         F.col("share_code").alias("raw_code"),
         F.col("daily_date").alias("raw_date"),
+        *raw,
     )
 
 
