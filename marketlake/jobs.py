@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from . import schema as S
 from .functions import is_feed_source, normalize_code, parse_trade_date
 from .operators import catalog, exports, merge, quality, quotes, repair, reports
+from .plans import history as history_plans
+from .plans import table_jobs
+from .session import new_work_dir
+from .sinks import TradingTableStore, documents
 from .sources import MarketTables
+from .streaming import exports as export_stream
+from .streaming import quotes as quote_stream
 
 # Clock used by jobs that stamp rows (loaded_at, processed_at) when the caller gives none.
 DEFAULT_RUN_TIME = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -398,3 +404,169 @@ def provisional_rows_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.select(
         "id", "date", "share_code", "source_file", "loaded_at", F.datediff(F.lit(latest), "date").alias("age_days")
     )
+
+
+# --- jobs that write ----------------------------------------------------------------------------
+
+
+def _bootstrap_store(spark: SparkSession, t: MarketTables, work: str) -> TradingTableStore:
+    """A trading-table store under ``work`` holding the stored rows as its first version."""
+    store = TradingTableStore(spark, f"{work}/table")
+    store.publish(t.eod_prices())
+    return store
+
+
+def write_trading_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the table partitioned by year, sorted by date and code in each file; rows read back."""
+    t = _tables(spark, base_dir)
+    store = _bootstrap_store(spark, t, new_work_dir(spark, "trading-table"))
+    return store.read().select(*S.STORED_COLUMNS, "yr")
+
+
+def _load(spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime) -> table_jobs.LoadResult:
+    store = _bootstrap_store(spark, t, work)
+    cells = _cells(t)
+    history = exports.rebuild_history(exports.clean_export_rows(cells))
+    candidates = exports.rebuild_history(exports.clean_export_rows(cells, bounded=False))
+    # The stored table has no length limit on codes, so violations are reported, not fatal.
+    return table_jobs.load_history(
+        store,
+        history,
+        candidates,
+        run_time,
+        stage=f"{work}/stage-load",
+        violations_path=f"{work}/violations",
+        fail_on_violation=False,
+    )
+
+
+def load_history_upsert(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The whole table after loading the rebuilt history; export rows win over stored rows."""
+    t = _tables(spark, base_dir)
+    result = _load(spark, t, new_work_dir(spark, "load"), run_time)
+    return result.table.select(*S.TABLE_COLUMNS)
+
+
+def latest_trade_date(snapshots: DataFrame) -> str | None:
+    """The latest well-formed trade date among snapshots (one scalar)."""
+    row = snapshots.agg(F.max(F.when(parse_trade_date(F.col("trade_date")).isNotNull(), F.col("trade_date")))).first()
+    return row[0]
+
+
+def ingest_quote_snapshot(
+    spark: SparkSession,
+    base_dir: str,
+    trade_date: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Rows of one trade date after applying its snapshots; by default the latest trade date."""
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "ingest")
+    store = _bootstrap_store(spark, t, work)
+    snapshots = t.quote_snapshots()
+    day = trade_date or latest_trade_date(snapshots)
+    if day is None:
+        return spark.createDataFrame([], store.read().select(*S.TABLE_COLUMNS).schema)
+    result = table_jobs.ingest_quote_snapshot(
+        store, snapshots, day, run_time, stage=f"{work}/stage", known=t.known_codes()
+    )
+    return result.rows
+
+
+def _stream_quotes(spark: SparkSession, t: MarketTables, store: TradingTableStore, work: str) -> None:
+    source = quote_stream.snapshot_stream(spark, t.stream_path("quote_snapshots"))
+    query = quote_stream.start_quote_stream(spark, source, store, f"{work}/checkpoint", work)
+    query.awaitTermination()
+
+
+def stream_quote_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole table after streaming every landed snapshot through the provisional upsert."""
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "quote-stream")
+    store = _bootstrap_store(spark, t, work)
+    _stream_quotes(spark, t, store, work)
+    return store.read().select(*S.TABLE_COLUMNS)
+
+
+def repair_share_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table after code repair, published as a new version."""
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "repair")
+    store = _bootstrap_store(spark, t, work)
+    result = table_jobs.repair_codes(store, f"{work}/preview")
+    return result.table.select(*S.TABLE_COLUMNS)
+
+
+def refresh_all(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Load history, stream all snapshots, repair codes, then the yearly summary of the final table."""
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "refresh")
+    result = _load(spark, t, work, run_time)
+    store = TradingTableStore(spark, f"{work}/table")
+    _stream_quotes(spark, t, store, work)
+    repaired = table_jobs.repair_codes(store, f"{work}/preview")
+    return reports.yearly_summary(repaired.table)
+
+
+def combine_exports_incremental(
+    spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Manifest after one incremental combine run against the stored manifest."""
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "combine")
+    result = history_plans.combine_incremental(
+        t.bucket_objects(),
+        t.export_lines(),
+        history_plans.HistoryStore(spark, f"{work}/history"),
+        history_plans.ManifestStore(spark, f"{work}/manifest"),
+        run_time,
+        manifest=t.manifest_entries(),
+    )
+    return result.manifest
+
+
+def replay_incremental_combines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of one combine run per month of file arrival."""
+    t = _tables(spark, base_dir)
+    return history_plans.replay_monthly_runs(t.bucket_objects(), t.export_lines())
+
+
+def stream_combine_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History after streaming the bucket listing through the incremental combine."""
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "combine-stream")
+    history = history_plans.HistoryStore(spark, f"{work}/history")
+    manifest = history_plans.ManifestStore(spark, f"{work}/manifest")
+    source = export_stream.listing_stream(spark, t.stream_path("bucket_objects"))
+    query = export_stream.start_combine_stream(
+        spark, source, t.export_lines(), history, manifest, f"{work}/checkpoint", work
+    )
+    query.awaitTermination()
+    return history.read()
+
+
+def _export_csv(spark: SparkSession, t: MarketTables) -> str:
+    path = f"{new_work_dir(spark, 'history-csv')}/complete_data"
+    documents.write_history_csv(_history(t), path)
+    return path
+
+
+def export_history_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history CSV written with dd/MM/yyyy dates, read back as text in file order."""
+    t = _tables(spark, base_dir)
+    text = documents.read_history_csv(spark, _export_csv(spark, t))
+    return text.orderBy(F.to_date("date", "dd/MM/yyyy"), "share_code")
+
+
+def prepare_history_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History read back from its CSV and re-cleaned for loading."""
+    t = _tables(spark, base_dir)
+    return exports.prepare_history(documents.read_history_csv(spark, _export_csv(spark, t)))
+
+
+def manifest_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The manifest saved as its JSON document and read back."""
+    t = _tables(spark, base_dir)
+    path = f"{new_work_dir(spark, 'manifest')}/manifest.json"
+    documents.write_manifest_json(t.manifest_entries(), path)
+    return documents.read_manifest_json(spark, path)

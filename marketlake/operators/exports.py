@@ -15,9 +15,12 @@ from .. import schema as S
 from ..functions import (
     UNBOUNDED,
     clean_export_code,
+    normalize_code,
     nullify_missing,
     parse_dayfirst_date,
     parse_grouped_number,
+    parse_plain_number,
+    trim_whitespace,
 )
 from .catalog import accepted_layouts
 from .joins import bounded_broadcast
@@ -134,3 +137,18 @@ def merge_into_history(history: DataFrame, incoming: DataFrame) -> DataFrame:
     stored = history.select(*S.HISTORY_COLUMNS, F.lit(1).alias("_stored"))
     fresh = incoming.select(*S.HISTORY_COLUMNS, F.lit(0).alias("_stored"))
     return best_row_per_key(stored.unionByName(fresh), [F.col("_stored").asc()])
+
+
+def prepare_history(text: DataFrame) -> DataFrame:
+    """Re-clean history read back from CSV text before loading: drop NULL or blank codes, normalize
+    codes (dropping any left empty), read dates day first (dropping failures) and read measures as
+    plain numbers ('nan' and other text give NULL). No sentinel rule and no deduplication."""
+    code = normalize_code(F.col("share_code"))
+    present = F.col("share_code").isNotNull() & (F.length(trim_whitespace(F.col("share_code"))) > 0)
+    rows = text.filter(present).select(
+        parse_dayfirst_date(F.col("date")).alias("date"),
+        code.alias("share_code"),
+        *[parse_plain_number(F.col(c), S.measure_type(c)).alias(c) for c in S.MEASURES],
+        "source_file",
+    )
+    return rows.filter((F.length("share_code") > 0) & F.col("date").isNotNull())

@@ -30,11 +30,16 @@ def _ts(run_time: dt.datetime | Column) -> Column:
     return run_time if isinstance(run_time, Column) else F.lit(run_time).cast("timestamp")
 
 
+def _carried(table: DataFrame) -> list[str]:
+    """Table columns plus ``id`` when the table has one (new rows get a NULL id)."""
+    return (["id"] if "id" in table.columns else []) + S.TABLE_COLUMNS
+
+
 def upsert_authoritative(table: DataFrame, incoming: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Stored rows whose key is not incoming, plus every incoming row stamped ``loaded_at = run_time``."""
-    kept = table.select(*S.TABLE_COLUMNS).join(incoming.select(*KEY), KEY, "left_anti")
+    kept = table.select(*_carried(table)).join(incoming.select(*KEY), KEY, "left_anti")
     fresh = incoming.select(*S.HISTORY_COLUMNS, _ts(run_time).alias("loaded_at"))
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh, allowMissingColumns=True)
 
 
 def provisional_merge(touched: DataFrame, records: DataFrame) -> DataFrame:
@@ -42,7 +47,8 @@ def provisional_merge(touched: DataFrame, records: DataFrame) -> DataFrame:
 
     ``records`` carries the four feed measures, ``source_file`` and ``loaded_at``.
     """
-    stored = touched.select(*S.TABLE_COLUMNS).withColumn("_stored", F.lit(True))
+    carried = _carried(touched)
+    stored = touched.select(*carried).withColumn("_stored", F.lit(True))
     rec = records.select(
         *KEY,
         *[F.col(c).alias(f"_new_{c}") for c in S.FEED_MEASURES],
@@ -54,8 +60,8 @@ def provisional_merge(touched: DataFrame, records: DataFrame) -> DataFrame:
     is_new = F.col("_stored").isNull()
     takes = F.coalesce(F.col("_incoming"), F.lit(False)) & (is_new | is_feed_source(F.col("source_file")))
     out = []
-    for c in S.TABLE_COLUMNS:
-        if c in KEY:
+    for c in carried:
+        if c in KEY or c == "id":
             out.append(F.col(c))
         elif c in S.FEED_MEASURES or c in ("source_file", "loaded_at"):
             out.append(F.when(takes, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
@@ -68,7 +74,7 @@ def upsert_provisional(table: DataFrame, records: DataFrame) -> DataFrame:
     """The whole table after applying one record per key under the provisional rule."""
     dates = bounded_broadcast(records.select("date").distinct())
     touched = table.join(dates, "date", "left_semi")
-    untouched = table.join(dates, "date", "left_anti").select(*S.TABLE_COLUMNS)
+    untouched = table.join(dates, "date", "left_anti").select(*_carried(table))
     return untouched.unionByName(provisional_merge(touched, records))
 
 

@@ -48,6 +48,15 @@ class MarketTables:
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming exactly this table's dataset, file or folder alike.
+
+        File-source streams take a folder or a glob; a glob lets one stream read a dataset stored
+        as a single file next to other tables.
+        """
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).select(*_COLUMNS[name])
 
