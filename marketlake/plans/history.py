@@ -130,7 +130,8 @@ def combine_incremental(
         F.to_timestamp_ntz(F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S"))).alias("processed_at"),
     )
     kept = manifest.join(accepted.select("key"), "key", "left_anti")
-    manifest_store.publish(kept.unionByName(recorded))
+    updated = kept.unionByName(recorded)
+    manifest_store.publish(updated)
 
     tagged = (
         per_file.select(F.lit("new").alias("_part"), "date", "share_code")
@@ -147,7 +148,8 @@ def combine_incremental(
         F.count_distinct(F.when(after, F.col("share_code"))).alias("stocks"),
         F.count_distinct(F.when(after, F.col("date"))).alias("dates"),
     )
-    return CombineResult(manifest_store.read(), summary, rejected, wrote=True)
+    # The stored document keeps whole seconds; the returned table keeps untouched entries exactly.
+    return CombineResult(updated, summary, rejected, wrote=True)
 
 
 def replay_monthly_runs(objects: DataFrame, lines: DataFrame) -> DataFrame:
