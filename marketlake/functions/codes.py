@@ -31,13 +31,20 @@ MISSING_TOKENS = [
 # Export code texts that mean "no code", compared after trimming and lower-casing.
 CODE_SENTINELS = ["nan", "none", "n/a", "-", ""]
 
-# Whitespace at either end: every Unicode white space plus the ASCII separators \x1c-\x1f.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Characters trimmed from both ends of codes, dates and numbers: the white space of Python's
+# ``str.strip()`` -- tab, line feed, vertical tab, form feed, carriage return, the separators
+# \x1c-\x1f, space, next line, no-break space, ogham space mark, the spaces U+2000 to U+200A, line
+# and paragraph separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trim_whitespace(c: Column) -> Column:
     """Trim all whitespace at both ends, tabs and Unicode spaces included (``trim`` only drops ' ')."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def nullify_missing(c: Column) -> Column:

@@ -18,11 +18,25 @@ DAY_FIRST_PATTERNS = [
     "yyyy-MM-dd[ HH:mm:ss]",
 ]
 
+# The text shape each layout can read. A layout is only tried on text of its shape, so a cell is
+# parsed once instead of failing through the layouts before it (a failed parse is costly).
+_TIME = r"( \d{2}:\d{2}:\d{2})?$"
+_SHAPES = [
+    r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME,
+    r"^\d{1,2}/\d{1,2}/\d{2}" + _TIME,
+    r"^\d{1,2}-\d{1,2}-\d{4}" + _TIME,
+    r"^\d{1,2}-[A-Za-z]{3}-\d{4}" + _TIME,
+    r"^\d{1,2}-[A-Za-z]{3}-\d{2}" + _TIME,
+    r"^\d{4}-\d{2}-\d{2}" + _TIME,
+]
+
 
 def parse_dayfirst_date(c: Column) -> Column:
     """First layout that reads the trimmed text as a real calendar date, else NULL."""
     text = trim_whitespace(c)
-    return F.coalesce(*[F.try_to_date(text, p) for p in DAY_FIRST_PATTERNS])
+    return F.coalesce(
+        *[F.when(text.rlike(shape), F.try_to_date(text, p)) for shape, p in zip(_SHAPES, DAY_FIRST_PATTERNS)]
+    )
 
 
 def parse_trade_date(c: Column) -> Column:

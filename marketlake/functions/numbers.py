@@ -16,9 +16,13 @@ QUOTE_PRICE = T.DecimalType(18, 8)
 QUOTE_VOLUME = T.DecimalType(22, 6)
 
 
+# A plain decimal number with an optional exponent; other text is not tried (a failed cast is costly).
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _to_decimal(text: Column, dtype: T.DecimalType) -> Column:
     # Straight string -> decimal: a double would accept NaN, inf and '1d'.
-    return text.try_cast(dtype)
+    return F.when(text.rlike(_NUMBER), text.try_cast(dtype))
 
 
 def parse_grouped_number(c: Column, dtype: T.DecimalType) -> Column:

@@ -34,15 +34,15 @@ def canonical_export_cells(objects: DataFrame, lines: DataFrame) -> DataFrame:
     is unchanged."""
     layouts = bounded_broadcast(accepted_layouts(objects).drop("etag", "last_modified"))
     joined = lines.join(layouts, lines.file_key == layouts.source_file, "inner")
-    cells = [
-        F.when(F.col(f"pos_{c}") > 0, F.get(F.col("cells"), F.col(f"pos_{c}") - 1)).alias(c) for c in CELL_COLUMNS
-    ]
+    # A position of 0 (name absent) reads index -1, which ``get`` answers with NULL.
+    cells = [F.get(F.col("cells"), F.col(f"pos_{c}") - 1).alias(c) for c in CELL_COLUMNS]
     return joined.select("source_file", "line_no", *cells)
 
 
 def _measure(c: str, bounded: bool) -> Column:
+    # No missing-value token has the shape of a number, so the parser already reads them as NULL.
     dtype = S.measure_type(c) if bounded else UNBOUNDED
-    return parse_grouped_number(nullify_missing(F.col(c)), dtype).alias(c)
+    return parse_grouped_number(F.col(c), dtype).alias(c)
 
 
 def parsed_export_cells(cells: DataFrame, bounded: bool = True, keep_raw: bool = False) -> DataFrame:
@@ -56,7 +56,8 @@ def parsed_export_cells(cells: DataFrame, bounded: bool = True, keep_raw: bool =
     return cells.select(
         "source_file",
         "line_no",
-        parse_dayfirst_date(nullify_missing(F.col("daily_date"))).alias("date"),
+        # As for measures, no missing-value token has the shape of a date.
+        parse_dayfirst_date(F.col("daily_date")).alias("date"),
         clean_export_code(F.col("share_code")).alias("share_code"),
         *[_measure(c, bounded) for c in S.MEASURES],
         F.col("share_code").alias("raw_code"),

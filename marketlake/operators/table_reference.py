@@ -119,7 +119,7 @@ WITH {_REPAIRED}
 SELECT share_code, min(date) AS first_date, max(date) AS last_date, count(*) AS rows,
   count(*) FILTER (WHERE total_shares_traded > 0) AS traded_days,
   {_SUM.format(c='total_shares_traded')} AS volume, {_SUM.format(c='total_value_traded')} AS value,
-  arg_max(closing_vwap, date) AS last_close, count(*) FILTER (WHERE {_FEED}) AS feed_rows
+  arg_max_null(closing_vwap, date) AS last_close, count(*) FILTER (WHERE {_FEED}) AS feed_rows
 FROM repaired GROUP BY share_code"""
 
 WRITE_TRADING_TABLE_SQL = "SELECT *, CAST(year(date) AS INT) AS yr FROM eod_prices"

@@ -24,6 +24,23 @@ _COLUMNS = {
 }
 
 
+# Tables whose rows carry per-row parsing work; a scan of them is spread over all cores.
+_ROW_HEAVY = {"export_lines", "eod_prices", "quote_snapshots"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the default parallelism when it yields fewer partitions.
+
+    A dataset stored as one Parquet row group is read by one task; the parsing that follows would
+    then run on one core. Large datasets scan as many splits as they have row groups and are
+    returned unchanged, so no shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _as_ntz(c):
     return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
@@ -58,7 +75,8 @@ class MarketTables:
         return f"{path[:-1]}[{path[-1]}]"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).select(*_COLUMNS[name])
+        df = self.spark.read.parquet(self.path(name)).select(*_COLUMNS[name])
+        return spread(df) if name in _ROW_HEAVY else df
 
     def bucket_objects(self) -> DataFrame:
         return self.read("bucket_objects")
