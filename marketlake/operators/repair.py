@@ -30,7 +30,7 @@ def dirty_code_rows(table: DataFrame) -> DataFrame:
 
 def dirty_code_preview(table: DataFrame) -> DataFrame:
     """Rows per dirty raw spelling and its normal form, ordered by raw spelling."""
-    dirty = dirty_code_rows(table)
+    dirty = with_clean_code(table).filter(is_dirty_code(F.col("share_code")))
     return (
         dirty.groupBy(F.col("share_code").alias("raw_code"), "clean_code")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -66,6 +66,8 @@ def tokenise_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for name, value in zip(FIELDS, fields):
                     out[name].append(value)
                 out["fault"].append(fault)
+        if not out["path"]:
+            continue
         frame = pd.DataFrame(out)
         frame["pos"] = frame["pos"].astype("Int32")
         frame["landed_us"] = frame["landed_us"].astype("Int64")
