@@ -7,7 +7,10 @@ values, not the raw field texts; the raw texts are checked against a Python read
 from __future__ import annotations
 
 from .exports_reference import EXPORT_STEPS_SQL, _trim
-from .table_reference import _norm
+from .table_reference import _MEASURES, _norm, _ranked_over
+
+_MEASURE_LIST = ", ".join(_MEASURES)
+_TABLE_COLS = "date, share_code, " + _MEASURE_LIST + ", source_file, loaded_at"
 
 _NUM = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -92,7 +95,7 @@ SELECT d.date AS trade_date,
 FROM dates d"""
 
 _FEED_TABLE = """
-stored AS (SELECT * EXCLUDE (id) FROM eod_prices),
+stored AS (SELECT * EXCLUDE (id) FROM {table}),
 applied AS (
   SELECT s.date, s.share_code, s.year_high, s.year_low, s.prev_closing_vwap, s.opening_price,
     s.last_transaction_price,
@@ -115,7 +118,7 @@ applied AS (
 STREAM_QUOTE_SNAPSHOTS_SQL = (
     QUOTE_STEPS_SQL
     + ", quotes AS (SELECT * FROM last_quote), "
-    + _FEED_TABLE.format(stamp="q.landed_at")
+    + _FEED_TABLE.format(stamp="q.landed_at", table="eod_prices")
     + " SELECT * FROM applied"
 )
 
@@ -127,7 +130,7 @@ quotes AS (
     SELECT *, row_number() OVER (PARTITION BY share_code ORDER BY landed_at DESC, path DESC, pos DESC) AS rn
     FROM mapped WHERE date = (SELECT CAST(d AS DATE) FROM day)) WHERE rn = 1
 ), """
-    + _FEED_TABLE.format(stamp="TIMESTAMPTZ '2027-01-01 06:00:00+00'")
+    + _FEED_TABLE.format(stamp="TIMESTAMPTZ '2027-01-01 06:00:00+00'", table="eod_prices")
     + " SELECT * FROM applied WHERE date = (SELECT CAST(d AS DATE) FROM day)"
 )
 
@@ -156,3 +159,30 @@ SELECT source, share_code, count(*) AS rows FROM codes
 WHERE share_code NOT IN (SELECT share_code FROM known_codes)
 GROUP BY 1, 2 ORDER BY 1, 2"""
 )
+
+
+# End to end: load history over the stored rows, apply every snapshot, repair codes, yearly summary.
+_LOADED = f"""loaded AS (
+  SELECT NULL::BIGINT AS id, * FROM (
+    SELECT {_TABLE_COLS} FROM eod_prices e
+    WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.date = e.date AND h.share_code = e.share_code)
+    UNION ALL
+    SELECT date, share_code, {_MEASURE_LIST}, source_file, TIMESTAMPTZ '2027-01-01 06:00:00+00' FROM history)
+)"""
+
+REFRESH_ALL_SQL = (
+    EXPORT_STEPS_SQL.rstrip().removesuffix(")")
+    + ")"
+    + ","
+    + QUOTE_STEPS_SQL.strip().removeprefix("WITH")
+    + ", "
+    + _LOADED
+    + ", quotes AS (SELECT * FROM last_quote), "
+    + _FEED_TABLE.format(stamp="q.landed_at", table="loaded")
+    + ", "
+    + _ranked_over("applied")
+    + f""", repaired AS (SELECT * FROM ranked WHERE rnk = 1)
+SELECT CAST(year(date) AS INT) AS yr, count(DISTINCT date) AS trading_days, count(DISTINCT clean_code) AS stocks,
+  CAST(sum(total_shares_traded) AS DECIMAL(38,4)) AS volume, CAST(sum(total_value_traded) AS DECIMAL(38,4)) AS value
+FROM repaired GROUP BY 1 ORDER BY 1"""
+)

@@ -83,7 +83,9 @@ DIRTY_CODE_PREVIEW_SQL = f"""
 SELECT share_code AS raw_code, {_norm('share_code')} AS clean_code, count(*) AS rows FROM eod_prices
 WHERE share_code IS DISTINCT FROM {_norm('share_code')} GROUP BY 1, 2 ORDER BY 1"""
 
-_RANKED = f"""
+def _ranked_over(table: str) -> str:
+    """Rows of ``table`` ranked within their (date, normal-form code) group by the survivor rule."""
+    return f"""
 ranked AS (
   SELECT *, {_norm('share_code')} AS clean_code,
     count(*) OVER (PARTITION BY date, {_norm('share_code')}) AS members,
@@ -91,9 +93,12 @@ ranked AS (
       PARTITION BY date, {_norm('share_code')}
       ORDER BY coalesce(total_value_traded, 0) DESC,
         CASE WHEN share_code <> {_norm('share_code')} THEN 0 ELSE 1 END, share_code) AS rnk
-  FROM eod_prices
+  FROM {table}
 )"""
 
+
+_RANKED = _ranked_over("eod_prices")
+
 FIND_CODE_COLLISIONS_SQL = f"""
 WITH {_RANKED}
 SELECT id, date, share_code, clean_code, total_value_traded, rnk = 1 AS survives FROM ranked WHERE members > 1"""
