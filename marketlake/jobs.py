@@ -19,6 +19,7 @@ from .plans import history as history_plans
 from .plans import table_jobs
 from .session import new_work_dir
 from .sinks import TradingTableStore, documents
+from .sinks.storage import stage
 from .sources import MarketTables
 from .streaming import exports as export_stream
 from .streaming import quotes as quote_stream
@@ -425,16 +426,17 @@ def write_trading_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime) -> table_jobs.LoadResult:
     store = _bootstrap_store(spark, t, work)
-    cells = _cells(t)
-    history = exports.rebuild_history(exports.clean_export_rows(cells))
-    candidates = exports.rebuild_history(exports.clean_export_rows(cells, bounded=False))
+    # One parse serves both the unbounded constraint check and the bounded history.
+    clean = stage(exports.clean_export_rows(_cells(t), bounded=False), f"{work}/clean")
+    history = exports.rebuild_history(exports.bound_measures(clean))
+    candidates = exports.rebuild_history(clean)
     # The stored table has no length limit on codes, so violations are reported, not fatal.
     return table_jobs.load_history(
         store,
         history,
         candidates,
         run_time,
-        stage=f"{work}/stage-load",
+        stage_dir=f"{work}/stage-load",
         violations_path=f"{work}/violations",
         fail_on_violation=False,
     )
@@ -468,7 +470,7 @@ def ingest_quote_snapshot(
     if day is None:
         return spark.createDataFrame([], store.read().select(*S.TABLE_COLUMNS).schema)
     result = table_jobs.ingest_quote_snapshot(
-        store, snapshots, day, run_time, stage=f"{work}/stage", known=t.known_codes()
+        store, snapshots, day, run_time, stage_dir=f"{work}/stage", known=t.known_codes()
     )
     return result.rows
 

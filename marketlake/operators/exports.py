@@ -73,6 +73,14 @@ def clean_export_rows(cells: DataFrame, bounded: bool = True) -> DataFrame:
     return kept.select("source_file", "line_no", "date", "share_code", *S.MEASURES)
 
 
+def bound_measures(rows: DataFrame) -> DataFrame:
+    """Measures parsed without bounds, cast to the table types: NULL where a value does not fit.
+
+    Equal to parsing with the bounds, since both round half-up to 4 decimals first.
+    """
+    return rows.select(*[F.col(c).try_cast(S.measure_type(c)).alias(c) if c in S.MEASURES else F.col(c) for c in rows.columns])
+
+
 def rejected_export_lines(cells: DataFrame) -> DataFrame:
     """Lines cleaning drops: 'blank_code' (checked first), else 'bad_date'; with the raw cell texts."""
     parsed = parsed_export_cells(cells)

@@ -10,6 +10,7 @@ history that already holds them, which changes nothing (incoming rows win exact
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..operators import catalog, exports
 from ..sinks.documents import read_manifest_json, write_manifest_json
-from ..sinks.storage import list_dirs, path_exists
+from ..sinks.storage import list_dirs, path_exists, stage
 
 HISTORY_SCHEMA = (
     "date date, share_code string, "
@@ -116,7 +117,8 @@ def combine_incremental(
         return CombineResult(manifest, None, rejected, wrote=False)
     candidate_objects = objects.join(accepted.select("key"), "key", "left_semi")
     cells = exports.canonical_export_cells(candidate_objects, lines)
-    per_file = exports.dedup_within_file(exports.clean_export_rows(cells))
+    staged_at = f"{history_store.root}-stage/{uuid.uuid4().hex}"
+    per_file = stage(exports.dedup_within_file(exports.clean_export_rows(cells)), staged_at)
     old = history_store.read()
     merged = exports.merge_into_history(old, per_file)
     history_store.publish(merged)

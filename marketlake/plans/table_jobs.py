@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import merge, quality, quotes, repair, reports
+from ..sinks.storage import stage
 from ..sinks.trading_table import TradingTableStore
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def load_history(
     history: DataFrame,
     candidates: DataFrame,
     run_time: dt.datetime,
-    stage: str,
+    stage_dir: str,
     violations_path: str,
     fail_on_violation: bool = True,
 ) -> LoadResult:
@@ -53,15 +54,14 @@ def load_history(
     constraint violations are written to ``violations_path`` first. With ``fail_on_violation`` any
     violation stops the load before anything is written to the table.
     """
-    violations = quality.constraint_violations(candidates)
-    violations.write.parquet(violations_path)
-    violations = store.spark.read.parquet(violations_path)
+    violations = stage(quality.constraint_violations(candidates), violations_path)
     if fail_on_violation and violations.limit(1).count() > 0:
         raise ConstraintViolation(f"history breaks the table constraints; see {violations_path}")
+    history = stage(history, f"{stage_dir}-incoming")
     years = _years_of(history)
     table = store.read().filter(F.col("yr").isin(years))
     merged = merge.upsert_authoritative(table, history, run_time)
-    store.overwrite_years(merged, stage)
+    store.overwrite_years(merged, stage_dir)
     final = store.read()
     return LoadResult(
         final, violations, reports.table_row_count(final), reports.yearly_summary(final), years
@@ -90,7 +90,7 @@ class IngestResult:
 def apply_snapshots(
     store: TradingTableStore,
     snapshots: DataFrame,
-    stage: str,
+    stage_dir: str,
     loaded_at: dt.datetime | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply snapshots (any dates) to the table under the provisional rule.
@@ -104,20 +104,15 @@ def apply_snapshots(
     mapped = quotes.map_quote_records(tokens)
     last = quotes.last_quote_per_code(mapped)
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.col("landed_at")
-    records = last.withColumn("loaded_at", stamp).cache()
-    try:
-        if records.limit(1).count() == 0:
-            return store.spark.createDataFrame([], "date date, share_code string, outcome string"), quarantine, mapped
-        years = _years_of(records)
-        table = store.read().filter(F.col("yr").isin(years))
-        outcomes = merge.feed_outcomes(table, records).select("date", "share_code", "outcome")
-        outcome_path = f"{stage}-outcomes"
-        outcomes.write.parquet(outcome_path)
-        merged = merge.upsert_provisional(table.drop("yr"), records)
-        store.overwrite_years(merged, stage)
-        return store.spark.read.parquet(outcome_path), quarantine, mapped
-    finally:
-        records.unpersist()
+    records = stage(last.withColumn("loaded_at", stamp), f"{stage_dir}-records")
+    if records.limit(1).count() == 0:
+        return store.spark.createDataFrame([], "date date, share_code string, outcome string"), quarantine, mapped
+    years = _years_of(records)
+    table = store.read().filter(F.col("yr").isin(years))
+    outcomes = stage(merge.feed_outcomes(table, records).select("date", "share_code", "outcome"), f"{stage_dir}-outcomes")
+    merged = merge.upsert_provisional(table.drop("yr"), records)
+    store.overwrite_years(merged, stage_dir)
+    return outcomes, quarantine, mapped
 
 
 def ingest_quote_snapshot(
@@ -125,13 +120,13 @@ def ingest_quote_snapshot(
     snapshots: DataFrame,
     trade_date: str,
     run_time: dt.datetime,
-    stage: str,
+    stage_dir: str,
     known: DataFrame | None = None,
 ) -> IngestResult:
     """Apply the snapshots of one trade date as provisional rows; only that date's year is rewritten."""
     day = validate_trade_date(trade_date)
     todays = snapshots.filter(F.col("trade_date") == trade_date)
-    outcomes, quarantine, mapped = apply_snapshots(store, todays, stage, loaded_at=run_time)
+    outcomes, quarantine, mapped = apply_snapshots(store, todays, stage_dir, loaded_at=run_time)
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
     unknown = mapped.select("share_code").distinct()
     if known is not None:

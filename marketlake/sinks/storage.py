@@ -23,3 +23,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def stage(df, path: str):
+    """Write ``df`` to ``path`` as Parquet and read it back.
+
+    Used where a result feeds several later steps: it is computed once, and its lineage is cut so a
+    lost executor recomputes from the staged files, not from the raw inputs.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

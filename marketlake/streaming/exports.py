@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.history import HistoryStore, ManifestStore, combine_incremental
@@ -43,9 +42,7 @@ def start_combine_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         run_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         result = combine_incremental(batch, lines, history, manifest, run_time)
-        result.rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{work_dir}/rejected"
-        )
+        result.rejected.write.mode("overwrite").parquet(f"{work_dir}/rejected/batch={batch_id}")
 
     writer = source.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -6,12 +6,14 @@ applied with the provisional-upsert rule inside ``foreachBatch``, stamping each
 
 Progress lives in the checkpoint. A batch that fails after writing the table is replayed from the
 checkpoint with the same snapshots, and re-applying them leaves the table as it was, so a restart
-neither skips nor double-applies a snapshot. Faulty snapshots are appended, with their path, to a
-quarantine folder; an empty batch writes nothing.
+neither skips nor double-applies a snapshot. Faulty snapshots are written, with their path, to a
+quarantine folder per batch; an empty batch writes nothing to the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,9 +42,10 @@ def start_quote_stream(
     """Start applying ``source`` snapshots to ``store``; returns the running query."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{work_dir}/stage/batch={batch_id}-{batch.sparkSession.sparkContext.applicationId}"
+        stage = f"{work_dir}/stage/batch-{batch_id}-{uuid.uuid4().hex}"
         outcomes, quarantine, _ = apply_snapshots(store, batch, stage)
-        quarantine.write.mode("append").parquet(f"{work_dir}/quarantine")
+        # One folder per batch, replaced when a batch is replayed, so each fault is reported once.
+        quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
 
     writer = source.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
