@@ -572,3 +572,16 @@ def manifest_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'manifest')}/manifest.json"
     documents.write_manifest_json(t.manifest_entries(), path)
     return documents.read_manifest_json(spark, path)
+
+
+# --- further data-quality reports ---------------------------------------------------------------
+
+
+def missing_trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stock after key repair: market dates in its span on which it has no row."""
+    return quality.missing_trading_days(_repaired(_tables(spark, base_dir)))
+
+
+def measure_consistency_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows whose measures contradict each other, with the broken rule."""
+    return quality.measure_consistency_checks(_tables(spark, base_dir).eod_prices())

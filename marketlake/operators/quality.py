@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -193,3 +193,57 @@ def feed_vs_export_reconciliation(last_quotes: DataFrame, history: DataFrame) ->
         "export_volume",
         (F.col("feed_volume") - F.col("export_volume")).cast("decimal(21,4)").alias("volume_diff"),
     )
+
+
+def missing_trading_days(table: DataFrame) -> DataFrame:
+    """Per stock: market dates between its first and last date on which it has no row.
+
+    Market dates are the distinct dates of the table. Each gets its ordinal number once; a stock's
+    span then covers ``last_no - first_no + 1`` market dates, found by two equi-joins, so no
+    dates x stocks product is ever built. The numbering runs over the distinct dates only, a
+    calendar-bounded set (about 250 a year).
+    """
+    numbered = table.select("date").distinct().withColumn(
+        "day_no", F.row_number().over(Window.orderBy("date"))
+    )
+    spans = table.groupBy("share_code").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("rows")
+    )
+    first = numbered.select(F.col("date").alias("first_date"), F.col("day_no").alias("first_no"))
+    last = numbered.select(F.col("date").alias("last_date"), F.col("day_no").alias("last_no"))
+    joined = spans.join(bounded_broadcast(first), "first_date").join(bounded_broadcast(last), "last_date")
+    market_days = (F.col("last_no") - F.col("first_no") + 1).cast("long")
+    return joined.select(
+        "share_code",
+        "first_date",
+        "last_date",
+        market_days.alias("market_days"),
+        "rows",
+        (market_days - F.col("rows")).alias("missing_days"),
+    )
+
+
+def measure_consistency_checks(table: DataFrame) -> DataFrame:
+    """Stored rows whose measures contradict each other, one row per row and broken rule.
+
+    Rules: 'low_above_high' (year_low > year_high), 'bid_above_offer' (closing_bid > closing_offer),
+    'negative_measure' (a price other than price_change, or a volume or value, below 0; detail names
+    the column), 'value_without_volume' (value > 0 while volume is 0 or NULL) and
+    'volume_without_value' (volume > 0 while value is 0 or NULL).
+    """
+
+    def rule(name: str, detail: str | None, cond: Column) -> Column:
+        return F.when(cond, F.struct(F.lit(name).alias("rule"), F.lit(detail).cast("string").alias("detail")))
+
+    volume, value = F.col("total_shares_traded"), F.col("total_value_traded")
+    checks = [
+        rule("low_above_high", None, F.col("year_low") > F.col("year_high")),
+        rule("bid_above_offer", None, F.col("closing_bid") > F.col("closing_offer")),
+        rule("value_without_volume", None, (value > 0) & F.coalesce(volume == 0, F.lit(True))),
+        rule("volume_without_value", None, (volume > 0) & F.coalesce(value == 0, F.lit(True))),
+    ]
+    checks += [rule("negative_measure", c, F.col(c) < 0) for c in S.MEASURES if c != "price_change"]
+    found = table.select(
+        "id", *KEY, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v")
+    )
+    return found.select("id", *KEY, "v.rule", "v.detail")

@@ -344,3 +344,27 @@ SELECT c.key, c.etag, (SELECT count(*) FROM per_file p WHERE p.source_file = c.k
   TIMESTAMP '2027-01-01 06:00:00' AS processed_at
 FROM cand c"""
 )
+
+MISSING_TRADING_DAYS_SQL = f"""
+WITH {_REPAIRED},
+numbered AS (SELECT date, row_number() OVER (ORDER BY date) AS day_no FROM (SELECT DISTINCT date FROM repaired)),
+spans AS (SELECT share_code, min(date) AS first_date, max(date) AS last_date, count(*) AS rows
+          FROM repaired GROUP BY share_code)
+SELECT s.share_code, s.first_date, s.last_date, l.day_no - f.day_no + 1 AS market_days, s.rows,
+  l.day_no - f.day_no + 1 - s.rows AS missing_days
+FROM spans s JOIN numbered f ON f.date = s.first_date JOIN numbered l ON l.date = s.last_date"""
+
+_NEGATIVE = " UNION ALL ".join(
+    f"SELECT id, date, share_code, 'negative_measure' AS rule, '{c}' AS detail FROM eod_prices WHERE {c} < 0"
+    for c in _MEASURES
+    if c != "price_change"
+)
+
+MEASURE_CONSISTENCY_CHECKS_SQL = f"""
+SELECT id, date, share_code, 'low_above_high' AS rule, NULL AS detail FROM eod_prices WHERE year_low > year_high
+UNION ALL SELECT id, date, share_code, 'bid_above_offer', NULL FROM eod_prices WHERE closing_bid > closing_offer
+UNION ALL SELECT id, date, share_code, 'value_without_volume', NULL FROM eod_prices
+  WHERE total_value_traded > 0 AND coalesce(total_shares_traded = 0, true)
+UNION ALL SELECT id, date, share_code, 'volume_without_value', NULL FROM eod_prices
+  WHERE total_shares_traded > 0 AND coalesce(total_value_traded = 0, true)
+UNION ALL {_NEGATIVE}"""
