@@ -95,12 +95,17 @@ _cell_cols = ",\n    ".join(
     f"CASE WHEN coalesce(list_position(f.names, '{h}'), 0) > 0 THEN l.cells[list_position(f.names, '{h}')] END AS {c}"
     for h, c in _HEADERS
 )
-_parsed_measures = ",\n    ".join(f"{_number(_missing(c), _PRECISION[c])} AS {c}" for c in _MEASURES)
 _measures = ", ".join(_MEASURES)
 
-# Shared steps: listed export files, header gate, canonical cells, parsed cells, clean rows,
-# per-file best rows and history. Queries append their own SELECT.
-EXPORT_STEPS_SQL = f"""
+
+def export_steps(bounded: bool = True) -> str:
+    """Shared steps: listed export files, header gate, canonical cells, parsed cells, clean rows,
+    per-file best rows and history; measures parsed to the table types, or to DECIMAL(38,4) when
+    not ``bounded``. Queries append their own SELECT."""
+    parsed_measures = ",\n    ".join(
+        f"{_number(_missing(c), _PRECISION[c] if bounded else 38)} AS {c}" for c in _MEASURES
+    )
+    return f"""
 WITH listed AS (
   SELECT key, etag, size, last_modified, header,
          list_transform(header, lambda h: {_trim('h')}) AS names
@@ -129,7 +134,7 @@ parsed AS (
   SELECT source_file, line_no,
     {_date(_missing('daily_date'))} AS date,
     {_code('share_code')} AS share_code,
-    {_parsed_measures},
+    {parsed_measures},
     share_code AS raw_code, daily_date AS raw_date
   FROM cells
 ),
@@ -155,6 +160,9 @@ history AS (
 )
 """
 
+
+EXPORT_STEPS_SQL = export_steps()
+
 LIST_EXPORT_FILES_SQL = EXPORT_STEPS_SQL + "SELECT key, etag, size FROM listed"
 HEADER_GATE_REPORT_SQL = EXPORT_STEPS_SQL + "SELECT key, accepted, reason FROM gate"
 CANONICAL_EXPORT_CELLS_SQL = EXPORT_STEPS_SQL + "SELECT * FROM cells"
@@ -187,3 +195,20 @@ ROWS_PER_FILE_SQL = (
     + """SELECT f.source_file, count(p.source_file) AS rows
 FROM f LEFT JOIN per_file p USING (source_file) GROUP BY f.source_file"""
 )
+
+_BOUNDS = {c: ("1e16" if c in ("total_shares_traded", "total_value_traded") else "1e8") for c in _MEASURES}
+
+CONSTRAINT_VIOLATIONS_SQL = (
+    export_steps(bounded=False)
+    + """SELECT DISTINCT * FROM (
+  SELECT date, share_code, 'null_key' AS rule, NULL AS detail FROM history WHERE date IS NULL OR share_code IS NULL
+  UNION ALL SELECT date, share_code, 'code_too_long', 'share_code' FROM history WHERE length(share_code) > 20
+  UNION ALL SELECT date, share_code, 'source_too_long', 'source_file' FROM history WHERE length(source_file) > 100
+  UNION ALL SELECT date, share_code, 'duplicate_key', NULL FROM history GROUP BY date, share_code HAVING count(*) > 1
+  """
+    + "\n  ".join(
+        f"UNION ALL SELECT date, share_code, 'measure_out_of_range', '{c}' FROM history WHERE abs({c}) >= {_BOUNDS[c]}"
+        for c in _MEASURES
+    )
+    + ")"
+)

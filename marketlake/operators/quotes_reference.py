@@ -23,20 +23,25 @@ def _plain(x: str, ty: str) -> str:
 _FIELD = "CASE WHEN json_type(elem, '$.{f}') IN ('NULL') THEN NULL ELSE json_extract_string(elem, '$.{f}') END"
 
 QUOTE_STEPS_SQL = f"""
-WITH snaps AS (
+WITH checked AS (
   SELECT path, trade_date, landed_at, body,
-    CASE WHEN NOT regexp_full_match(trade_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-           OR TRY_CAST(trade_date AS DATE) IS NULL THEN 'bad_trade_date'
-         WHEN NOT json_valid(body) THEN 'invalid_json'
-         WHEN json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) <> 'ARRAY' THEN 'not_an_array' END AS fault
+    regexp_full_match(trade_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(trade_date AS DATE) IS NOT NULL
+      AS date_ok,
+    CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+         WHEN json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) <> 'ARRAY' THEN 'not_an_array'
+    END AS json_fault
   FROM quote_snapshots
 ),
+snaps AS (
+  SELECT *, CASE WHEN NOT date_ok THEN 'bad_trade_date' ELSE json_fault END AS fault FROM checked
+),
 elems AS (
   SELECT s.path, s.trade_date, s.landed_at, s.fault, CAST(p.pos AS INT) AS pos,
     json_extract(s.body, '$[' || p.pos || ']') AS elem
   FROM snaps s, LATERAL (
-    SELECT unnest(range(CAST(json_array_length(CASE WHEN s.fault IS NULL THEN s.body ELSE '[]' END) AS BIGINT))) AS pos) p
-  WHERE s.fault IS NULL
+    SELECT unnest(range(CAST(json_array_length(CASE WHEN s.json_fault IS NULL THEN s.body ELSE '[]' END) AS BIGINT)))
+      AS pos) p
+  WHERE s.json_fault IS NULL
 ),
 fields AS (
   SELECT path, trade_date, landed_at, fault, pos,
@@ -186,3 +191,21 @@ SELECT CAST(year(date) AS INT) AS yr, count(DISTINCT date) AS trading_days, coun
   CAST(sum(total_shares_traded) AS DECIMAL(38,4)) AS volume, CAST(sum(total_value_traded) AS DECIMAL(38,4)) AS value
 FROM repaired GROUP BY 1 ORDER BY 1"""
 )
+
+NORMALIZE_CODE_MAP_SQL = (
+    EXPORT_STEPS_SQL.rstrip().removesuffix(")")
+    + ")"
+    + ","
+    + QUOTE_STEPS_SQL.strip().removeprefix("WITH")
+    + """, spellings AS (
+  SELECT 'export' AS source, c.share_code AS raw_code, p.share_code AS clean_code
+  FROM cells c JOIN parsed p USING (source_file, line_no)
+  UNION ALL SELECT 'quote', name, """
+    + _norm("name")
+    + """ FROM fields
+  UNION ALL SELECT 'table', share_code, """
+    + _norm("share_code")
+    + """ FROM eod_prices
+)
+SELECT source, raw_code, clean_code, count(*) AS rows FROM spellings GROUP BY ALL"""
+)
