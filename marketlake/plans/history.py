@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import catalog, exports
+from ..operators.joins import bounded_broadcast
 from ..sinks.documents import read_manifest_json, write_manifest_json
 from ..sinks.storage import list_dirs, path_exists, stage
 
@@ -88,12 +89,17 @@ class CombineResult:
     wrote: bool
 
 
-def accepted_candidates(objects: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accepted_candidates(
+    objects: DataFrame, manifest: DataFrame, stage_at: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) new or changed export files. Rejected files are never recorded, so they
-    stay candidates on every run."""
+    stay candidates on every run. With ``stage_at`` the classification is computed once and staged,
+    since a run uses it several times."""
     changes = catalog.detect_changed_files(objects, manifest).filter(F.col("status") != "unchanged")
     gate = catalog.header_gate(catalog.list_export_files(objects))
-    classified = changes.join(gate, "key")
+    classified = changes.join(gate, "key").select("key", "etag", "accepted", "reason")
+    if stage_at is not None:
+        classified = stage(classified, stage_at)
     return classified.filter("accepted").select("key", "etag"), classified.filter(~F.col("accepted")).select(
         "key", "reason"
     )
@@ -112,13 +118,13 @@ def combine_incremental(
     Writes nothing when no candidate is accepted. ``manifest`` defaults to the store's current one.
     """
     manifest = manifest if manifest is not None else manifest_store.read()
-    accepted, rejected = accepted_candidates(objects, manifest)
+    staged_at = f"{history_store.root}-stage/{uuid.uuid4().hex}"
+    accepted, rejected = accepted_candidates(objects, manifest, f"{staged_at}/candidates")
     if accepted.limit(1).count() == 0:
         return CombineResult(manifest, None, rejected, wrote=False)
-    candidate_objects = objects.join(accepted.select("key"), "key", "left_semi")
+    candidate_objects = objects.join(bounded_broadcast(accepted.select("key")), "key", "left_semi")
     cells = exports.canonical_export_cells(candidate_objects, lines)
-    staged_at = f"{history_store.root}-stage/{uuid.uuid4().hex}"
-    per_file = stage(exports.dedup_within_file(exports.clean_export_rows(cells)), staged_at)
+    per_file = stage(exports.dedup_within_file(exports.clean_export_rows(cells)), f"{staged_at}/per_file")
     old = history_store.read()
     merged = exports.merge_into_history(old, per_file)
     history_store.publish(merged)

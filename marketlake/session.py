@@ -8,15 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for all timestamps, runtime re-planning so joins against small
-# catalogs become broadcasts only when their measured size allows it, and split skewed partitions.
+# Settings every job relies on: UTC for all timestamps, runtime re-planning that splits skewed
+# partitions, and broadcasts only of sizes that are known rather than estimated: the planner's static
+# threshold works from size estimates, so it is off; adaptive execution broadcasts a side whose
+# measured shuffle output is small, and the library broadcasts catalogs after counting their rows.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
-    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
