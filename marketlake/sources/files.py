@@ -68,8 +68,8 @@ def export_listing(
     """The export folder as (key, etag, size, last_modified, header).
 
     The fingerprint is size plus modification time, so old files are never read to detect a
-    change; the header is line 0 of each CSV file (NULL for other files, which the header gate then
-    reports as unreadable). Pass the DataFrame of ``export_lines`` to share its scan.
+    change; the header is line 0 of each CSV file or workbook (NULL for other files, which the
+    header gate then reports as unreadable). Pass the lines of ``folder_lines`` to share their scan.
     """
     root_uri = _qualified(spark, root)
     listing = (
@@ -86,7 +86,10 @@ def export_listing(
             "last_modified",
         )
     )
-    lines = lines if lines is not None else export_lines(spark, root, prefix)
+    if lines is None:
+        from .workbooks import folder_lines
+
+        lines = folder_lines(spark, root, prefix)
     headers = lines.filter(F.col("line_no") == 0).select(
         F.col("file_key").alias("key"),
         F.slice("cells", 1, F.size(F.filter("cells", lambda c: c.isNotNull()))).alias("header"),
