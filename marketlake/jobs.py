@@ -119,20 +119,14 @@ def history_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of a full combine."""
-    t = _tables(spark, base_dir)
-    per_file = exports.dedup_within_file(exports.clean_export_rows(_cells(t)))
-    return reports.history_profile(per_file, exports.best_row_per_key(per_file))
+    return reports.history_profile(exports.clean_export_rows(_cells(_tables(spark, base_dir))))
 
 
 def rows_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted file, its rows after cleaning and per-file dedup (0 included)."""
     t = _tables(spark, base_dir)
-    per_file = exports.dedup_within_file(exports.clean_export_rows(_cells(t)))
-    counts = per_file.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     files = catalog.accepted_layouts(t.bucket_objects()).select("source_file")
-    return files.join(counts, "source_file", "left").select(
-        "source_file", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
-    )
+    return reports.rows_per_file(files, exports.clean_export_rows(_cells(t)))
 
 
 # --- stored table reports -----------------------------------------------------------------------
@@ -352,11 +346,9 @@ def per_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def data_quality_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted export file: lines, drops, unparseable numbers, duplicates and unknown codes."""
     t = _tables(spark, base_dir)
-    cells = _cells(t)
-    parsed = exports.parsed_export_cells(cells, keep_raw=True)
-    per_file = exports.dedup_within_file(exports.clean_export_rows(cells))
+    parsed = exports.parsed_export_cells(_cells(t), keep_raw=True)
     files = catalog.accepted_layouts(t.bucket_objects()).select("source_file")
-    return quality.data_quality_by_file(files, cells, parsed, per_file, t.known_codes())
+    return quality.data_quality_by_file(files, parsed, t.known_codes())
 
 
 def duplicate_key_census(spark: SparkSession, base_dir: str) -> DataFrame:

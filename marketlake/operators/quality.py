@@ -53,13 +53,13 @@ def _bad_number_count(parsed_cells: DataFrame) -> Column:
     return total
 
 
-def data_quality_by_file(
-    files: DataFrame, cells: DataFrame, parsed: DataFrame, per_file: DataFrame, known: DataFrame
-) -> DataFrame:
+def data_quality_by_file(files: DataFrame, parsed: DataFrame, known: DataFrame) -> DataFrame:
     """Per accepted file: lines, rejected lines by reason, unparseable number cells among kept lines,
     duplicates removed by the per-file rule and kept lines with an unknown code (0 when none).
 
-    ``parsed`` is ``parsed_export_cells`` of ``cells`` with the raw measure cells as ``_raw_<name>``.
+    ``parsed`` is ``parsed_export_cells`` with the raw measure cells as ``_raw_<name>``. One
+    aggregation per file computes everything: the per-file rule keeps one row per distinct
+    (date, code), so duplicates removed are kept lines minus their distinct keys.
     """
     codes = bounded_broadcast(known.select(F.col("share_code").alias("_known")).distinct())
     kept = (F.length("share_code") > 0) & F.col("date").isNotNull()
@@ -70,10 +70,10 @@ def data_quality_by_file(
         F.count_if((F.length("share_code") > 0) & F.col("date").isNull()).alias("bad_date"),
         F.sum(F.when(kept, _bad_number_count(parsed)).otherwise(0)).cast("long").alias("bad_numbers"),
         F.count_if(kept).alias("kept"),
+        F.count_distinct(F.when(kept, F.col("date")), F.col("share_code")).alias("deduped"),
         F.count_if(kept & F.col("_known").isNull()).alias("unknown"),
     )
-    deduped = per_file.groupBy("source_file").agg(F.count(F.lit(1)).alias("deduped"))
-    joined = files.join(per_line, "source_file", "left").join(deduped, "source_file", "left")
+    joined = files.join(per_line, "source_file", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         "source_file",

@@ -162,22 +162,22 @@ def provisional_rows(table: DataFrame) -> DataFrame:
     )
 
 
-def history_profile(per_file: DataFrame, history: DataFrame) -> DataFrame:
+def history_profile(clean: DataFrame) -> DataFrame:
     """New rows before cross-file dedup, duplicates removed, totals and the real date range.
 
-    Both inputs are tagged and unioned, so one global aggregate computes every figure.
+    The per-file rule keeps exactly one row per distinct (file, date, code) and the cross-file rule
+    one per distinct (date, code), so every figure follows from distinct keys: two key-only
+    aggregations with map-side combining, no row of measures is shuffled or sorted.
     """
-    tagged = per_file.select(F.lit(True).alias("_new"), "date", "share_code").unionByName(
-        history.select(F.lit(False).alias("_new"), "date", "share_code")
-    )
-    old = ~F.col("_new")
-    profile = tagged.agg(
-        F.count_if(F.col("_new")).alias("new_rows"),
-        F.count_if(old).alias("total_rows"),
-        F.min(F.when(old, F.col("date"))).alias("first_date"),
-        F.max(F.when(old, F.col("date"))).alias("last_date"),
-        F.count_distinct(F.when(old, F.col("share_code"))).alias("stocks"),
-        F.count_distinct(F.when(old, F.col("date"))).alias("dates"),
+    per_file_keys = clean.select("source_file", "date", "share_code").distinct()
+    history_keys = per_file_keys.groupBy("date", "share_code").agg(F.count(F.lit(1)).alias("files"))
+    profile = history_keys.agg(
+        F.coalesce(F.sum("files"), F.lit(0)).cast("long").alias("new_rows"),
+        F.count(F.lit(1)).alias("total_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("share_code").alias("stocks"),
+        F.count_distinct("date").alias("dates"),
     )
     return profile.select(
         "new_rows",
@@ -188,3 +188,13 @@ def history_profile(per_file: DataFrame, history: DataFrame) -> DataFrame:
         "stocks",
         "dates",
     )
+
+
+def rows_per_file(files: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per accepted file, its rows after the per-file rule: its distinct (date, code) keys, 0 if none."""
+    counts = clean.select("source_file", "date", "share_code").distinct().groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return files.join(counts, "source_file", "left").select(
+        "source_file", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )

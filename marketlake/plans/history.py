@@ -172,7 +172,10 @@ def replay_monthly_runs(objects: DataFrame, lines: DataFrame) -> DataFrame:
         "source_file", F.trunc(F.col("last_modified"), "month").alias("run_month")
     )
     cells = exports.canonical_export_cells(objects, lines)
-    per_file = exports.dedup_within_file(exports.clean_export_rows(cells)).join(files, "source_file")
+    # Only keys matter here: the per-file rule keeps one row per distinct (file, date, code).
+    per_file = exports.clean_export_rows(cells).select("source_file", "date", "share_code").distinct().join(
+        files, "source_file"
+    )
     keys = per_file.groupBy("date", "share_code").agg(F.min("run_month").alias("run_month"))
     runs = files.groupBy("run_month").agg(F.count(F.lit(1)).alias("files"))
     new_rows = per_file.groupBy("run_month").agg(

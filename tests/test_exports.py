@@ -82,7 +82,7 @@ def test_yearly_summary_and_profile(spark):
         (2023, 1, 1, Decimal("10.0000"), Decimal("41.0000")),
         (2024, 2, 4, Decimal("1110.0000"), Decimal("1920.0000")),
     ]
-    profile = reports.history_profile(per_file, history).first()
+    profile = reports.history_profile(clean).first()
     assert (profile.new_rows, profile.dupes_removed, profile.total_rows, profile.stocks, profile.dates) == (6, 1, 5, 4, 3)
     assert (profile.first_date, profile.last_date) == (dt.date(2023, 12, 29), dt.date(2024, 1, 3))
 
