@@ -16,7 +16,6 @@ from ..functions import (
     UNBOUNDED,
     clean_export_code,
     normalize_code,
-    nullify_missing,
     parse_dayfirst_date,
     parse_grouped_number,
     parse_plain_number,
