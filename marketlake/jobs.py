@@ -211,8 +211,6 @@ def lookup_by_stock(spark: SparkSession, base_dir: str, code: str | None = None)
     return reports.lookup_by_stock(table, code if code is not None else most_traded_code(table))
 
 
-
-
 # --- quote feed ---------------------------------------------------------------------------------
 
 
