@@ -258,25 +258,7 @@ def blocked_quote_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid trade date: records mapped, skipped, inserted, updated and blocked."""
     t = _tables(spark, base_dir)
-    tokens = _tokens(t)
-    mapped = quotes.map_quote_records(tokens)
-    per_date_mapped = mapped.groupBy("date").agg(F.count(F.lit(1)).alias("mapped"))
-    skipped = quotes.skipped_records(tokens).groupBy("date").agg(F.count(F.lit(1)).alias("skipped"))
-    outcomes = merge.feed_outcomes(t.eod_prices(), quotes.last_quote_per_code(mapped)).groupBy("date").agg(
-        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "blocked")]
-    )
-    dates = (
-        tokens.filter(F.col("fault").isNull())
-        .select(parse_trade_date(F.col("trade_date")).alias("date"))
-        .filter(F.col("date").isNotNull())
-        .distinct()
-    )
-    zero = F.lit(0).cast("long")
-    joined = dates.join(per_date_mapped, "date", "left").join(skipped, "date", "left").join(outcomes, "date", "left")
-    return joined.select(
-        F.col("date").alias("trade_date"),
-        *[F.coalesce(c, zero).alias(c) for c in ("mapped", "skipped", "inserted", "updated", "blocked")],
-    )
+    return merge.feed_outcome_counts(t.eod_prices(), _tokens(t))
 
 
 # --- loading history into the table -------------------------------------------------------------

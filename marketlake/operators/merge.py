@@ -137,3 +137,23 @@ def blocked_quote_records(table: DataFrame, last_records: DataFrame) -> DataFram
     )
     joined = last_records.join(stored, KEY, "inner").filter(~is_feed_source(F.col("stored_source")))
     return joined.select(*KEY, "path", F.col("closing_vwap").alias("quote_price"), "stored_price", "stored_source")
+
+
+def feed_outcome_counts(table: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per trade date with an applicable snapshot: records mapped and skipped, and how the last
+    record per code would change the table (inserted, updated, blocked); 0 where none."""
+    from . import quotes
+
+    mapped = quotes.map_quote_records(tokens)
+    per_date = mapped.groupBy("date").agg(F.count(F.lit(1)).alias("mapped"))
+    skipped = quotes.skipped_records(tokens).groupBy("date").agg(F.count(F.lit(1)).alias("skipped"))
+    outcomes = feed_outcomes(table, quotes.last_quote_per_code(mapped)).groupBy("date").agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "blocked")]
+    )
+    dates = quotes.applicable_snapshots(tokens).select("date").distinct()
+    zero = F.lit(0).cast("long")
+    joined = dates.join(per_date, "date", "left").join(skipped, "date", "left").join(outcomes, "date", "left")
+    return joined.select(
+        F.col("date").alias("trade_date"),
+        *[F.coalesce(c, zero).alias(c) for c in ("mapped", "skipped", "inserted", "updated", "blocked")],
+    )

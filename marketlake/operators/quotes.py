@@ -30,7 +30,8 @@ cloudpickle.register_pickle_by_value(snapshot_tokens)
 
 
 def tokenised_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Element rows and fault rows of every snapshot, with ``landed_at`` restored as a timestamp."""
+    """A summary row (``pos`` NULL, ``fault`` set for a body that is not a JSON array) and one row
+    per array element for every snapshot, with ``landed_at`` restored as a timestamp."""
     slim = snapshots.select("path", "trade_date", F.unix_micros("landed_at").alias("landed_us"), "body")
     tokens = slim.mapInPandas(snapshot_tokens.tokenise_bodies, snapshot_tokens.TOKENISED_SCHEMA)
     return tokens.withColumn("landed_at", F.timestamp_micros("landed_us")).drop("landed_us")
@@ -38,9 +39,18 @@ def tokenised_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def parse_quote_snapshots(tokens: DataFrame) -> DataFrame:
     """One row per array element of every body that parses as a JSON array; raw field texts."""
-    return tokens.filter(F.col("fault").isNull()).select(
-        "path", "trade_date", "pos", *S.QUOTE_RECORD_FIELDS
-    )
+    return _records(tokens).select("path", "trade_date", "pos", *S.QUOTE_RECORD_FIELDS)
+
+
+def _records(tokens: DataFrame) -> DataFrame:
+    """Element rows only (bodies that are arrays have no fault; their elements have a position)."""
+    return tokens.filter(F.col("pos").isNotNull())
+
+
+def applicable_snapshots(tokens: DataFrame) -> DataFrame:
+    """Summary rows of snapshots that can be applied: a JSON array body under a valid trade date."""
+    summary = tokens.filter(F.col("pos").isNull() & F.col("fault").isNull())
+    return summary.withColumn("date", parse_trade_date(F.col("trade_date"))).filter(F.col("date").isNotNull())
 
 
 def snapshot_quarantine(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -49,7 +59,7 @@ def snapshot_quarantine(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
         "path", "trade_date", "landed_at", F.lit("bad_trade_date").alias("fault")
     )
     bad_body = tokens.filter(
-        F.col("fault").isNotNull() & parse_trade_date(F.col("trade_date")).isNotNull()
+        F.col("pos").isNull() & F.col("fault").isNotNull() & parse_trade_date(F.col("trade_date")).isNotNull()
     ).select("path", "trade_date", "landed_at", "fault")
     return bad_date.unionByName(bad_body)
 
@@ -59,7 +69,7 @@ def map_quote_records(tokens: DataFrame, provider: str = S.FEED_PROVIDER) -> Dat
 
     Keeps ``landed_at`` for ordering. The traded value is price x volume from the unrounded fields.
     """
-    valid = tokens.filter(F.col("fault").isNull()).withColumn("date", parse_trade_date(F.col("trade_date")))
+    valid = _records(tokens).withColumn("date", parse_trade_date(F.col("trade_date")))
     valid = valid.filter(F.col("date").isNotNull())
     price = parse_plain_number(F.col("price"), QUOTE_PRICE)
     volume = parse_plain_number(F.col("volume"), QUOTE_VOLUME)
@@ -83,7 +93,7 @@ MAPPED_COLUMNS = ["path", "pos", "date", "share_code", *S.FEED_MEASURES, "source
 
 def skipped_records(tokens: DataFrame) -> DataFrame:
     """Parsed records of valid trade dates whose name is missing or cleans to empty."""
-    valid = tokens.filter(F.col("fault").isNull()).withColumn("date", parse_trade_date(F.col("trade_date")))
+    valid = _records(tokens).withColumn("date", parse_trade_date(F.col("trade_date")))
     code = normalize_code(F.col("name"))
     return valid.filter(F.col("date").isNotNull() & (code.isNull() | (F.length(code) == 0)))
 

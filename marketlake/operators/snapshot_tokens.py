@@ -52,13 +52,14 @@ def tokenise(body) -> tuple[str | None, list[tuple]]:
 
 
 def tokenise_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One output row per array element, or one row carrying the fault of a body that is not an array."""
+    """Per snapshot, one summary row (pos NULL) carrying its fault or NULL, then one row per array
+    element with its position and field texts."""
     for batch in batches:
         out: dict[str, list] = {k: [] for k in ("path", "trade_date", "landed_us", "pos", *FIELDS, "fault")}
         for row in batch.itertuples(index=False):
             fault, records = tokenise(row.body)
-            rows = [(None, (None,) * len(FIELDS))] if fault else list(enumerate(records))
-            for pos, fields in rows:
+            rows = [(None, (None,) * len(FIELDS), fault)] + [(pos, fields, None) for pos, fields in enumerate(records)]
+            for pos, fields, fault in rows:
                 out["path"].append(row.path)
                 out["trade_date"].append(row.trade_date)
                 out["landed_us"].append(row.landed_us)

@@ -99,7 +99,8 @@ def apply_snapshots(
     the run time, or each record's own ``landed_at`` when None. Returns (outcomes per key,
     quarantined snapshots, mapped records); writes nothing when no record maps.
     """
-    tokens = quotes.tokenised_snapshots(snapshots)
+    # Tokenising runs Python; it is done once and staged for the quarantine and the records.
+    tokens = stage(quotes.tokenised_snapshots(snapshots), f"{stage_dir}-tokens")
     quarantine = quotes.snapshot_quarantine(snapshots, tokens)
     mapped = quotes.map_quote_records(tokens)
     last = quotes.last_quote_per_code(mapped)

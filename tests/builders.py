@@ -92,6 +92,7 @@ def snapshot_fixture(spark: SparkSession) -> DataFrame:
             ("quotes/trade_date=20240105/0001.json", "20240105", dt.datetime(2024, 1, 5, 16, 0), "[]"),
             ("quotes/trade_date=2024-01-05/0002.json", "2024-01-05", dt.datetime(2024, 1, 5, 16, 0), '[{"name": "A"'),
             ("quotes/trade_date=2024-01-05/0003.json", "2024-01-05", dt.datetime(2024, 1, 5, 16, 0), '{"name": "A"}'),
+            ("quotes/trade_date=2024-01-06/0001.json", "2024-01-06", dt.datetime(2024, 1, 6, 16, 0), "[]"),
         ],
         SNAPSHOT_SCHEMA,
     )

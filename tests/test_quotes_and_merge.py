@@ -126,3 +126,9 @@ def test_authoritative_upsert_replaces_even_with_null(spark):
     assert counts == {"updated": 2, "inserted": 1, "kept": 3}
     twice = merge.upsert_authoritative(merge.upsert_authoritative(stored, history, RUN), history, RUN)
     assert sorted(twice.drop("id").collect()) == sorted(merge.upsert_authoritative(stored, history, RUN).drop("id").collect())
+
+
+def test_feed_outcome_counts_per_date(spark):
+    tokens = quotes.tokenised_snapshots(snapshot_fixture(spark))
+    got = {r.trade_date: tuple(r)[1:] for r in merge.feed_outcome_counts(_stored(spark), tokens).collect()}
+    assert got == {dt.date(2024, 1, 4): (4, 2, 3, 0, 0), dt.date(2024, 1, 6): (0, 0, 0, 0, 0)}
