@@ -32,3 +32,37 @@ def test_job_matches_reference(spark, small_dir, con, name):
     assert df.columns == cols
     problem = diff(rows_of_spark(df), expected)
     assert not problem, problem
+
+
+ODD_CHECKED = [
+    "canonical_export_cells",
+    "clean_export_rows",
+    "rejected_export_lines",
+    "rebuild_history_full",
+    "header_variants",
+    "data_quality_by_file",
+    "load_history_upsert",
+    "repair_share_codes",
+    "find_code_collisions",
+    "per_stock_report",
+    "yearly_provenance_summary",
+    "daily_market_summary",
+    "map_quote_records",
+    "feed_outcome_counts",
+    "refresh_all",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_job_matches_reference_on_odd_rows(spark, data_root, name):
+    """The same comparison on the copy of the tables with nulls, repeated rows and repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-data folder next to the scale folders")
+    df = getattr(jobs, name)(spark, odd)
+    cols, expected = rows_of_duck(duck(odd), REFERENCES[name])
+    assert df.columns == cols
+    problem = diff(rows_of_spark(df), expected)
+    assert not problem, problem
