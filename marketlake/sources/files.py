@@ -10,7 +10,7 @@ matched case-insensitively by the catalog operators, not by a glob.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Cells read per CSV line; exports carry 13 or 14 columns.
@@ -56,7 +56,10 @@ def export_lines(spark: SparkSession, root: str, prefix: str = "historical/") ->
         .select(_decoded_path().alias("_path"), F.array(*_CELLS).alias("cells"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    numbered = rows.withColumn("line_no", (F.row_number().over(Window.partitionBy("_path").orderBy("_seq")) - 1))
+    # A file is read whole, in order, by one task, where row ids are consecutive: a line's number is
+    # its row id minus the file's first. Only one row per file (its first id) is shuffled.
+    firsts = rows.groupBy("_path").agg(F.min("_seq").alias("_first"))
+    numbered = rows.join(firsts, "_path").withColumn("line_no", F.col("_seq") - F.col("_first"))
     return numbered.select(
         _relative("_path", root_uri, prefix).alias("file_key"), F.col("line_no").cast("int"), "cells"
     )

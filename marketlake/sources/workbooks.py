@@ -13,7 +13,7 @@ written, booleans as True/False, numbers as stored, and date-formatted numbers a
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import workbook_parts
@@ -56,10 +56,15 @@ def workbook_lines(spark: SparkSession, root: str, prefix: str = "historical/")
     parts = files.mapInPandas(workbook_parts.unzip_workbooks, workbook_parts.PARTS_SCHEMA).filter(
         F.col("sheet").isNotNull()
     )
-    rows = parts.select("path", F.explode(F.from_xml("sheet", SHEET_SCHEMA)["sheetData"]["row"]).alias("row"))
-    cells = rows.select("path", F.col("row._r").alias("r"), F.explode("row.c").alias("c")).select(
+    # Rows without any value are skipped before numbering, so a row's position is its line number.
+    sheet_rows = F.from_xml("sheet", SHEET_SCHEMA)["sheetData"]["row"]
+    filled = F.filter(
+        sheet_rows, lambda row: F.exists(row["c"], lambda c: c["v"].isNotNull() | c["is"]["t"].isNotNull())
+    )
+    rows = parts.select("path", F.posexplode(filled).alias("line_no", "row"))
+    cells = rows.select("path", "line_no", F.explode("row.c").alias("c")).select(
         "path",
-        "r",
+        "line_no",
         F.aggregate(
             F.split(F.regexp_extract("c._r", "^([A-Z]+)", 1), ""),
             F.lit(0),
@@ -103,14 +108,15 @@ def workbook_lines(spark: SparkSession, root: str, prefix: str = "historical/")
         .when(F.coalesce(F.col("is_date"), F.lit(False)) & serial.isNotNull(), as_datetime)
         .otherwise(F.col("v"))
     )
-    by_row = typed.select("path", "r", "col", value.alias("value")).groupBy("path", "r").agg(
+    by_row = typed.select("path", "line_no", "col", value.alias("value")).groupBy("path", "line_no").agg(
         F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("m"), F.max("col").alias("width")
     )
     assembled = by_row.select(
-        "path", "r", F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.element_at("m", i)).alias("cells")
-    ).filter(F.exists("cells", lambda x: x.isNotNull()))
-    numbered = assembled.withColumn("line_no", F.row_number().over(Window.partitionBy("path").orderBy("r")) - 1)
-    return numbered.select(
+        "path",
+        "line_no",
+        F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.element_at("m", i)).alias("cells"),
+    )
+    return assembled.select(
         _relative("path", root_uri, prefix).alias("file_key"), F.col("line_no").cast("int"), "cells"
     )
 
