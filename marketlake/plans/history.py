@@ -168,9 +168,9 @@ def replay_monthly_runs(objects: DataFrame, lines: DataFrame) -> DataFrame:
     every figure follows from the month in which each key, code and date first appears; cumulative
     sums over the (small) per-month table then give the running totals without re-running anything.
     """
-    files = catalog.accepted_layouts(objects).select(
-        "source_file", F.trunc(F.col("last_modified"), "month").alias("run_month")
-    )
+    # The UTC calendar day of last_modified, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("last_modified") / 86_400_000_000).cast("int"))
+    files = catalog.accepted_layouts(objects).select("source_file", F.trunc(utc_day, "month").alias("run_month"))
     cells = exports.canonical_export_cells(objects, lines)
     # Only keys matter here: the per-file rule keeps one row per distinct (file, date, code).
     per_file = exports.clean_export_rows(cells).select("source_file", "date", "share_code").distinct().join(

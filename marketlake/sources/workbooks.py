@@ -97,8 +97,18 @@ def workbook_lines(spark: SparkSession, root: str, prefix: str = "historical/")
     typed = cells.join(shared, (cells.path == shared.path) & (cells.v.try_cast("int") == shared.idx) & (cells.t == "s"), "left")
     typed = typed.select(cells["*"], shared.text).join(date_styles, ["path", "s"], "left")
     serial = F.col("v").try_cast("double")
-    as_datetime = F.date_format(
-        F.timestamp_seconds(F.round((serial - SERIAL_EPOCH_DAYS) * 86400).cast("long")), "yyyy-MM-dd HH:mm:ss"
+    # Wall-clock text of the serial day number, built without the session time zone.
+    seconds = F.round((serial - SERIAL_EPOCH_DAYS) * 86400).cast("long")
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    second_of_day = F.pmod(seconds, F.lit(86400))
+    as_datetime = F.concat(
+        F.date_format(day, "yyyy-MM-dd"),
+        F.lit(" "),
+        F.lpad((second_of_day / 3600).cast("int").cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad((F.pmod(second_of_day, F.lit(3600)) / 60).cast("int").cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad(F.pmod(second_of_day, F.lit(60)).cast("string"), 2, "0"),
     )
     value = (
         F.when(F.col("t") == "s", F.col("text"))
