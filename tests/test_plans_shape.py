@@ -36,3 +36,23 @@ def test_date_range_reaches_the_scan(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.yearly_summary(spark, small_dir))
     assert "ReadSchema: struct<date:date,share_code:string,total_shares_traded:decimal(20,4),total_value_traded:decimal(20,4)>" in plan
+
+
+def test_broadcast_only_within_the_row_limit(spark):
+    from marketlake.operators.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+    over = _plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
+    assert "SortMergeJoin" in over and "BroadcastHashJoin" not in over
+
+
+def test_spread_leaves_parallel_scans_alone(spark):
+    from marketlake.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 100, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
