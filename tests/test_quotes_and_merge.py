@@ -132,3 +132,29 @@ def test_feed_outcome_counts_per_date(spark):
     tokens = quotes.tokenised_snapshots(snapshot_fixture(spark))
     got = {r.trade_date: tuple(r)[1:] for r in merge.feed_outcome_counts(_stored(spark), tokens).collect()}
     assert got == {dt.date(2024, 1, 4): (4, 2, 3, 0, 0), dt.date(2024, 1, 6): (0, 0, 0, 0, 0)}
+
+
+def test_ingest_refuses_malformed_trade_dates():
+    import pytest
+
+    from marketlake.plans.table_jobs import validate_trade_date
+
+    assert validate_trade_date("2025-03-04") == dt.date(2025, 3, 4)
+    for bad in ("20250304", "2025-3-4", "2025-02-31", " 2025-03-04", None):
+        with pytest.raises((ValueError, TypeError)):
+            validate_trade_date(bad)
+
+
+def test_lookup_by_stock_ignores_spelling_and_bounds_dates(spark):
+    from marketlake.operators import reports
+
+    table = table_rows(spark, [
+        {"date": dt.date(2024, 1, 2), "share_code": "**gcb**"},
+        {"date": dt.date(2024, 1, 3), "share_code": "GCB"},
+        {"date": dt.date(2024, 1, 4), "share_code": "G CB\t"},
+        {"date": dt.date(2024, 1, 4), "share_code": "MTNGH"},
+    ])
+    rows = reports.lookup_by_stock(table, " g*cb ").collect()
+    assert [r.date for r in rows] == [dt.date(2024, 1, 4), dt.date(2024, 1, 3), dt.date(2024, 1, 2)]
+    bounded = reports.lookup_by_stock(table, "GCB", dt.date(2024, 1, 3), dt.date(2024, 1, 3)).collect()
+    assert [r.share_code for r in bounded] == ["GCB"]
