@@ -77,7 +77,9 @@ def bound_measures(rows: DataFrame) -> DataFrame:
 
     Equal to parsing with the bounds, since both round half-up to 4 decimals first.
     """
-    return rows.select(*[F.col(c).try_cast(S.measure_type(c)).alias(c) if c in S.MEASURES else F.col(c) for c in rows.columns])
+    return rows.select(
+        *[F.col(c).try_cast(S.measure_type(c)).alias(c) if c in S.MEASURES else F.col(c) for c in rows.columns]
+    )
 
 
 def rejected_export_lines(cells: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ from .joins import bounded_broadcast
 KEY = ["date", "share_code"]
 
 
+def _rule(name: str, detail: str | None, broken: Column) -> Column:
+    """A (rule, detail) struct where ``broken`` holds, else NULL."""
+    return F.when(broken, F.struct(F.lit(name).alias("rule"), F.lit(detail).cast("string").alias("detail")))
+
+
 def constraint_violations(candidates: DataFrame) -> DataFrame:
     """Every broken table rule of rows about to be loaded: one row per row, rule and column.
 
@@ -20,18 +25,13 @@ def constraint_violations(candidates: DataFrame) -> DataFrame:
     ``candidates`` must carry measures parsed without the table's bounds.
     """
     checks: list[Column] = [
-        F.when(F.col("date").isNull() | F.col("share_code").isNull(), F.struct(F.lit("null_key").alias("rule"), F.lit(None).cast("string").alias("detail"))),
-        F.when(F.length("share_code") > S.MAX_CODE_LENGTH, F.struct(F.lit("code_too_long").alias("rule"), F.lit("share_code").alias("detail"))),
-        F.when(F.length("source_file") > S.MAX_SOURCE_LENGTH, F.struct(F.lit("source_too_long").alias("rule"), F.lit("source_file").alias("detail"))),
+        _rule("null_key", None, F.col("date").isNull() | F.col("share_code").isNull()),
+        _rule("code_too_long", "share_code", F.length("share_code") > S.MAX_CODE_LENGTH),
+        _rule("source_too_long", "source_file", F.length("source_file") > S.MAX_SOURCE_LENGTH),
     ]
     for c in S.MEASURES:
         bound = S.VOLUME_BOUND if c in S.VOLUME_MEASURES else S.PRICE_BOUND
-        checks.append(
-            F.when(
-                F.abs(F.col(c)) >= F.lit(bound),
-                F.struct(F.lit("measure_out_of_range").alias("rule"), F.lit(c).alias("detail")),
-            )
-        )
+        checks.append(_rule("measure_out_of_range", c, F.abs(F.col(c)) >= F.lit(bound)))
     row_rules = candidates.select(*KEY, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
     row_rules = row_rules.select(*KEY, "v.rule", "v.detail")
     duplicates = (
@@ -129,7 +129,9 @@ def ignored_downward_corrections(per_file: DataFrame, files: DataFrame, history:
             F.struct("last_modified", "source_file"),
         ).alias("_newest"),
     )
-    kept = history.select(*KEY, F.col("source_file").alias("kept_file"), F.col("total_value_traded").alias("kept_value"))
+    kept = history.select(
+        *KEY, F.col("source_file").alias("kept_file"), F.col("total_value_traded").alias("kept_value")
+    )
     joined = newest.filter(F.col("_files") > 1).join(kept, KEY)
     return joined.filter(F.col("_newest.file") != F.col("kept_file")).select(
         *KEY,
@@ -142,7 +144,9 @@ def ignored_downward_corrections(per_file: DataFrame, files: DataFrame, history:
 
 def unknown_codes(cells: DataFrame, mapped_quotes: DataFrame, known: DataFrame) -> DataFrame:
     """Cleaned codes missing from the known list, per source ('export', 'quote'), with occurrences."""
-    export_codes = cells.select(F.lit("export").alias("source"), clean_export_code(F.col("share_code")).alias("share_code"))
+    export_codes = cells.select(
+        F.lit("export").alias("source"), clean_export_code(F.col("share_code")).alias("share_code")
+    )
     quote_codes = mapped_quotes.select(F.lit("quote").alias("source"), "share_code")
     codes = export_codes.unionByName(quote_codes).filter(F.length("share_code") > 0)
     counts = codes.groupBy("source", "share_code").agg(F.count(F.lit(1)).alias("rows"))
@@ -232,17 +236,14 @@ def measure_consistency_checks(table: DataFrame) -> DataFrame:
     'volume_without_value' (volume > 0 while value is 0 or NULL).
     """
 
-    def rule(name: str, detail: str | None, cond: Column) -> Column:
-        return F.when(cond, F.struct(F.lit(name).alias("rule"), F.lit(detail).cast("string").alias("detail")))
-
     volume, value = F.col("total_shares_traded"), F.col("total_value_traded")
     checks = [
-        rule("low_above_high", None, F.col("year_low") > F.col("year_high")),
-        rule("bid_above_offer", None, F.col("closing_bid") > F.col("closing_offer")),
-        rule("value_without_volume", None, (value > 0) & F.coalesce(volume == 0, F.lit(True))),
-        rule("volume_without_value", None, (volume > 0) & F.coalesce(value == 0, F.lit(True))),
+        _rule("low_above_high", None, F.col("year_low") > F.col("year_high")),
+        _rule("bid_above_offer", None, F.col("closing_bid") > F.col("closing_offer")),
+        _rule("value_without_volume", None, (value > 0) & F.coalesce(volume == 0, F.lit(True))),
+        _rule("volume_without_value", None, (volume > 0) & F.coalesce(value == 0, F.lit(True))),
     ]
-    checks += [rule("negative_measure", c, F.col(c) < 0) for c in S.MEASURES if c != "price_change"]
+    checks += [_rule("negative_measure", c, F.col(c) < 0) for c in S.MEASURES if c != "price_change"]
     found = table.select(
         "id", *KEY, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v")
     )

@@ -110,7 +110,9 @@ def apply_snapshots(
         return store.spark.createDataFrame([], "date date, share_code string, outcome string"), quarantine, mapped
     years = _years_of(records)
     table = store.read().filter(F.col("yr").isin(years))
-    outcomes = stage(merge.feed_outcomes(table, records).select("date", "share_code", "outcome"), f"{stage_dir}-outcomes")
+    outcomes = stage(
+        merge.feed_outcomes(table, records).select("date", "share_code", "outcome"), f"{stage_dir}-outcomes"
+    )
     merged = merge.upsert_provisional(table.drop("yr"), records)
     store.overwrite_years(merged, stage_dir)
     return outcomes, quarantine, mapped

@@ -94,7 +94,8 @@ def workbook_lines(spark: SparkSession, root: str, prefix: str = "historical/")
             "is_date"
         ),
     )
-    typed = cells.join(shared, (cells.path == shared.path) & (cells.v.try_cast("int") == shared.idx) & (cells.t == "s"), "left")
+    shared_match = (cells.path == shared.path) & (cells.v.try_cast("int") == shared.idx) & (cells.t == "s")
+    typed = cells.join(shared, shared_match, "left")
     typed = typed.select(cells["*"], shared.text).join(date_styles, ["path", "s"], "left")
     serial = F.col("v").try_cast("double")
     # Wall-clock text of the serial day number, built without the session time zone.
