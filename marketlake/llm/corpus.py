@@ -8,9 +8,11 @@ lower-cases exactly A-Z, so both are safe for any text.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,21 @@ from pyspark.sql import functions as F
 GROUP_BYTES = 4 << 20
 
 
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped_to:
+        package = Path(__file__).parent.parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        _shipped_to.add(context.applicationId)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
