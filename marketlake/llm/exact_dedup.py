@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
-from .corpus import read_table, shared_dir, written
+from .corpus import read_table, shared_dir, unused_name, written
 
 # Digests of 64 characters up to this number, about 20 MB, are broadcast; more are joined by a shuffle.
 BROADCAST_DIGESTS = 200_000
@@ -135,6 +135,22 @@ def _decided(found: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text stays; each distinct text stays once."""
+    decided = written(deduplicate(docs, id_col, text_col), "decided")
+    name = unused_name(docs, "digest")
+    marked = docs.withColumn(name, sha256(lower_ascii(F.col(text_col))))
+    same = lambda other: docs[id_col].eqNullSafe(other["doc_id"]) & (marked[name] == other["digest"])
+    dropped = bounded_broadcast(decided.where("NOT kept").select("doc_id", "digest"), BROADCAST_DIGESTS)
+    left = marked.join(dropped, same(dropped), "left_anti")
+    # Rows that repeat both identifier and text are marked alike, so one of them is chosen here.
+    twice = decided.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+    if not twice.isEmpty():
+        once = left.join(twice, same(twice), "left_semi").dropDuplicates([id_col, name])
+        left = left.join(twice, same(twice), "left_anti").unionByName(once)
+    return left.drop(name)
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The document that stays for every text of the corpus.
 
