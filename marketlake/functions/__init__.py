@@ -12,15 +12,12 @@ from .codes import (
     trim_whitespace,
 )
 from .dates import DAY_FIRST_PATTERNS, format_dayfirst, parse_dayfirst_date, parse_trade_date
-from .numbers import QUOTE_PRICE, QUOTE_VOLUME, UNBOUNDED, parse_grouped_number, parse_plain_number, traded_value
+from .numbers import parse_grouped_number, parse_plain_number, parse_unbounded_number, traded_value
 
 __all__ = [
     "CODE_SENTINELS",
     "DAY_FIRST_PATTERNS",
     "MISSING_TOKENS",
-    "QUOTE_PRICE",
-    "QUOTE_VOLUME",
-    "UNBOUNDED",
     "clean_export_code",
     "format_dayfirst",
     "has_residual_dirt",
@@ -32,6 +29,7 @@ __all__ = [
     "parse_grouped_number",
     "parse_plain_number",
     "parse_trade_date",
+    "parse_unbounded_number",
     "traded_value",
     "trim_whitespace",
 ]

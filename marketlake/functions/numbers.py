@@ -8,12 +8,11 @@ from pyspark.sql import types as T
 
 from .codes import trim_whitespace
 
-# Measures parsed without the table's bounds (same rounding), for constraint checks.
+# Measures parsed without the table's bounds (same rounding), for constraint checks. A number beyond
+# even this type is held at its limit, so that a check of the bounds still sees it.
 UNBOUNDED = T.DecimalType(38, 4)
-# Unrounded quote fields. Their product has at most 11 decimals before rounding, so prices with up
-# to 8 decimals times volumes with up to 3 decimals are multiplied exactly.
-QUOTE_PRICE = T.DecimalType(18, 8)
-QUOTE_VOLUME = T.DecimalType(22, 6)
+_LIMIT = "9" * 34
+_WHOLE = T.DecimalType(38, 0)
 
 
 # A plain decimal number with an optional exponent; other text is not tried (a failed cast is costly).
@@ -34,11 +33,31 @@ def parse_grouped_number(c: Column, dtype: T.DecimalType) -> Column:
     return _to_decimal(trim_whitespace(F.replace(c, F.lit(","), F.lit(""))), dtype)
 
 
+def parse_unbounded_number(c: Column) -> Column:
+    """Export measure like ``parse_grouped_number``, wide enough for any value: 1e35 stays out of range."""
+    text = trim_whitespace(F.replace(c, F.lit(","), F.lit("")))
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(UNBOUNDED), F.concat(sign, F.lit(_LIMIT)).cast(UNBOUNDED)))
+
+
 def parse_plain_number(c: Column, dtype: T.DecimalType) -> Column:
     """Quote field or history CSV cell: a plain number (exponent allowed, no commas), else NULL."""
     return _to_decimal(trim_whitespace(c), dtype)
 
 
+def _digits_and_exponent(text: Column) -> tuple[Column, Column]:
+    """A number's text as a whole number and the power of ten it is multiplied by."""
+    mantissa, power = F.regexp_extract(text, r"^([^eE]*)", 1), F.regexp_extract(text, r"[eE](.*)$", 1)
+    decimals = F.length(F.regexp_extract(mantissa, r"\.(\d*)$", 1))
+    return F.replace(mantissa, F.lit("."), F.lit("")).try_cast(_WHOLE), F.coalesce(power.try_cast("int"), F.lit(0)) - decimals
+
+
 def traded_value(price: Column, volume: Column, dtype: T.DecimalType) -> Column:
-    """price x volume from the unrounded parsed values, rounded half-up; NULL if either is NULL."""
-    return F.round(F.try_multiply(price, volume), 4).try_cast(dtype)
+    """price x volume of two plain-number texts, multiplied exactly and rounded half-up once.
+
+    NULL if either is no number, or if both together have more than 38 digits.
+    """
+    texts = [trim_whitespace(c) for c in (price, volume)]
+    (a, a_power), (b, b_power) = map(_digits_and_exponent, texts)
+    product = F.concat(F.try_multiply(a, b).cast("string"), F.lit("E"), (a_power + b_power).cast("string"))
+    return F.when(texts[0].rlike(_NUMBER) & texts[1].rlike(_NUMBER), product.try_cast(dtype))

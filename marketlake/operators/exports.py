@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import (
-    UNBOUNDED,
     clean_export_code,
     normalize_code,
     parse_dayfirst_date,
     parse_grouped_number,
     parse_plain_number,
+    parse_unbounded_number,
     trim_whitespace,
 )
 from .catalog import accepted_layouts
@@ -40,8 +40,8 @@ def canonical_export_cells(objects: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _measure(c: str, bounded: bool) -> Column:
     # No missing-value token has the shape of a number, so the parser already reads them as NULL.
-    dtype = S.measure_type(c) if bounded else UNBOUNDED
-    return parse_grouped_number(F.col(c), dtype).alias(c)
+    number = parse_grouped_number(F.col(c), S.measure_type(c)) if bounded else parse_unbounded_number(F.col(c))
+    return number.alias(c)
 
 
 def parsed_export_cells(cells: DataFrame, bounded: bool = True, keep_raw: bool = False) -> DataFrame:

@@ -94,7 +94,7 @@ def load_change_preview(table: DataFrame, incoming: DataFrame) -> DataFrame:
         *KEY,
         action.alias("action"),
         F.col("_old_source_file").alias("stored_source"),
-        F.when(is_stored, is_feed_source(F.col("_old_source_file"))).alias("was_feed"),
+        F.coalesce(is_feed_source(F.col("_old_source_file")), F.lit(False)).alias("was_feed"),
         changed.alias("changed"),
     )
 
@@ -140,7 +140,7 @@ def blocked_quote_records(table: DataFrame, last_records: DataFrame) -> DataFram
 
 
 def feed_outcome_counts(table: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per trade date with an applicable snapshot: records mapped and skipped, and how the last
+    """Per valid trade date, also one whose bodies are all broken: records mapped and skipped, and how the last
     record per code would change the table (inserted, updated, blocked); 0 where none."""
     from . import quotes
 
@@ -150,7 +150,7 @@ def feed_outcome_counts(table: DataFrame, tokens: DataFrame) -> DataFrame:
     outcomes = feed_outcomes(table, quotes.last_quote_per_code(mapped)).groupBy("date").agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "blocked")]
     )
-    dates = quotes.applicable_snapshots(tokens).select("date").distinct()
+    dates = quotes.dated_snapshots(tokens).select("date").distinct()
     zero = F.lit(0).cast("long")
     joined = dates.join(per_date, "date", "left").join(skipped, "date", "left").join(outcomes, "date", "left")
     return joined.select(

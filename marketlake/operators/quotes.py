@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import (
-    QUOTE_PRICE,
-    QUOTE_VOLUME,
     normalize_code,
     parse_plain_number,
     parse_trade_date,
@@ -47,9 +45,9 @@ def _records(tokens: DataFrame) -> DataFrame:
     return tokens.filter(F.col("pos").isNotNull())
 
 
-def applicable_snapshots(tokens: DataFrame) -> DataFrame:
-    """Summary rows of snapshots that can be applied: a JSON array body under a valid trade date."""
-    summary = tokens.filter(F.col("pos").isNull() & F.col("fault").isNull())
+def dated_snapshots(tokens: DataFrame) -> DataFrame:
+    """Summary rows of snapshots under a valid trade date, whether or not their body can be read."""
+    summary = tokens.filter(F.col("pos").isNull())
     return summary.withColumn("date", parse_trade_date(F.col("trade_date"))).filter(F.col("date").isNotNull())
 
 
@@ -71,8 +69,6 @@ def map_quote_records(tokens: DataFrame, provider: str = S.FEED_PROVIDER) -> Dat
     """
     valid = _records(tokens).withColumn("date", parse_trade_date(F.col("trade_date")))
     valid = valid.filter(F.col("date").isNotNull())
-    price = parse_plain_number(F.col("price"), QUOTE_PRICE)
-    volume = parse_plain_number(F.col("volume"), QUOTE_VOLUME)
     mapped = valid.select(
         "path",
         "pos",
@@ -81,7 +77,7 @@ def map_quote_records(tokens: DataFrame, provider: str = S.FEED_PROVIDER) -> Dat
         parse_plain_number(F.col("price"), S.PRICE_TYPE).alias("closing_vwap"),
         parse_plain_number(F.col("change"), S.PRICE_TYPE).alias("price_change"),
         parse_plain_number(F.col("volume"), S.VOLUME_TYPE).alias("total_shares_traded"),
-        traded_value(price, volume, S.VOLUME_TYPE).alias("total_value_traded"),
+        traded_value(F.col("price"), F.col("volume"), S.VOLUME_TYPE).alias("total_value_traded"),
         F.concat(F.lit(f"{S.FEED_PREFIX}{provider}:"), F.col("trade_date")).alias("source_file"),
         "landed_at",
     )

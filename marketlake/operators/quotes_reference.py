@@ -89,7 +89,7 @@ FEED_OUTCOME_COUNTS_SQL = QUOTE_STEPS_SQL + """, outcomes AS (
     WHEN coalesce(starts_with(e.source_file, 'api:'), false) THEN 'updated' ELSE 'blocked' END AS outcome
   FROM last_quote q LEFT JOIN eod_prices e ON e.date = q.date AND e.share_code = q.share_code
 ),
-dates AS (SELECT DISTINCT CAST(trade_date AS DATE) AS date FROM snaps WHERE fault IS NULL)
+dates AS (SELECT DISTINCT CAST(trade_date AS DATE) AS date FROM snaps WHERE date_ok)
 SELECT d.date AS trade_date,
   (SELECT count(*) FROM mapped m WHERE m.date = d.date) AS mapped,
   (SELECT count(*) FROM fields f WHERE f.fault IS NULL AND CAST(f.trade_date AS DATE) = d.date

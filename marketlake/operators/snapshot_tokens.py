@@ -10,6 +10,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 
+# Records are handed on in frames of about this many, however many snapshots a batch holds.
+ROWS_PER_FRAME = 50_000
+
 FIELDS = ("name", "price", "change", "volume")
 
 TOKENISED_SCHEMA = (
@@ -40,7 +43,7 @@ def tokenise(body) -> tuple[str | None, list[tuple]]:
     each array element in order. Numbers keep their literal text: the parser hands them over as text."""
     try:
         doc = json.loads(body, parse_float=_literal, parse_int=_literal, parse_constant=_literal)
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return "invalid_json", []
     if not isinstance(doc, list):
         return "not_an_array", []
@@ -54,9 +57,13 @@ def tokenise(body) -> tuple[str | None, list[tuple]]:
 def tokenise_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per snapshot, one summary row (pos NULL) carrying its fault or NULL, then one row per array
     element with its position and field texts."""
+    columns = ("path", "trade_date", "landed_us", "pos", *FIELDS, "fault")
     for batch in batches:
-        out: dict[str, list] = {k: [] for k in ("path", "trade_date", "landed_us", "pos", *FIELDS, "fault")}
+        out: dict[str, list] = {k: [] for k in columns}
         for row in batch.itertuples(index=False):
+            if len(out["path"]) >= ROWS_PER_FRAME:
+                yield _frame(out)
+                out = {k: [] for k in columns}
             fault, records = tokenise(row.body)
             rows = [(None, (None,) * len(FIELDS), fault)] + [(pos, fields, None) for pos, fields in enumerate(records)]
             for pos, fields, fault in rows:
@@ -67,9 +74,12 @@ def tokenise_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for name, value in zip(FIELDS, fields):
                     out[name].append(value)
                 out["fault"].append(fault)
-        if not out["path"]:
-            continue
-        frame = pd.DataFrame(out)
-        frame["pos"] = frame["pos"].astype("Int32")
-        frame["landed_us"] = frame["landed_us"].astype("Int64")
-        yield frame
+        if out["path"]:
+            yield _frame(out)
+
+
+def _frame(out: dict[str, list]) -> pd.DataFrame:
+    frame = pd.DataFrame(out)
+    frame["pos"] = frame["pos"].astype("Int32")
+    frame["landed_us"] = frame["landed_us"].astype("Int64")
+    return frame

@@ -198,7 +198,7 @@ LOAD_CHANGE_PREVIEW_SQL = (
     + f""", {_JOINED}
 SELECT date, share_code,
   CASE WHEN NOT stored THEN 'insert' WHEN ({_CHANGED}) > 0 THEN 'update' ELSE 'same' END AS action,
-  stored_source, CASE WHEN stored THEN coalesce(starts_with(stored_source, 'api:'), false) END AS was_feed,
+  stored_source, coalesce(starts_with(stored_source, 'api:'), false) AS was_feed,
   CAST(CASE WHEN stored THEN {_CHANGED} ELSE 0 END AS INT) AS changed
 FROM joined"""
 )

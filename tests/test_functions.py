@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from marketlake import schema as S
 from marketlake.functions import (
-    QUOTE_PRICE,
-    QUOTE_VOLUME,
     clean_export_code,
     normalize_code,
     parse_dayfirst_date,
     parse_grouped_number,
     parse_plain_number,
     parse_trade_date,
+    parse_unbounded_number,
     traded_value,
 )
 
@@ -77,7 +76,14 @@ def test_trade_dates(spark):
 
 
 def test_traded_value_is_exact(spark):
-    df = spark.createDataFrame([("1.55", "200"), ("0.03125", "1"), (None, "5"), ("2.5", None)], "p string, v string")
-    value = traded_value(parse_plain_number(F.col("p"), QUOTE_PRICE), parse_plain_number(F.col("v"), QUOTE_VOLUME),
-                         S.VOLUME_TYPE)
-    assert [r[0] for r in df.select(value).collect()] == [Decimal("310"), Decimal("0.0313"), None, None]
+    pairs = [("1.55", "200"), ("0.03125", "1"), (None, "5"), ("2.5", None), ("1e-9", "1e12"), ("1.123456789", "1000000"),
+             ("-2.5", ".5"), (" 3. ", "2"), ("x", "2"), ("1", "1,000")]
+    df = spark.createDataFrame(pairs, "p string, v string")
+    value = traded_value(F.col("p"), F.col("v"), S.VOLUME_TYPE)
+    want = ["310", "0.0313", None, None, "1000", "1123456.789", "-1.25", "6", None, None]
+    assert [r[0] for r in df.select(value).collect()] == [w and Decimal(w) for w in want]
+
+
+def test_numbers_beyond_any_type_stay_out_of_range(spark):
+    got = _one(spark, ["1e35", "-1e40", "1,234.5", "x", None], parse_unbounded_number)
+    assert got[0] > 10**16 and got[1] < -(10**16) and got[2:] == [Decimal("1234.5"), None, None]

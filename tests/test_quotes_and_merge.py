@@ -131,7 +131,8 @@ def test_authoritative_upsert_replaces_even_with_null(spark):
 def test_feed_outcome_counts_per_date(spark):
     tokens = quotes.tokenised_snapshots(snapshot_fixture(spark))
     got = {r.trade_date: tuple(r)[1:] for r in merge.feed_outcome_counts(_stored(spark), tokens).collect()}
-    assert got == {dt.date(2024, 1, 4): (4, 2, 3, 0, 0), dt.date(2024, 1, 6): (0, 0, 0, 0, 0)}
+    assert got == {dt.date(2024, 1, 4): (4, 2, 3, 0, 0), dt.date(2024, 1, 5): (0, 0, 0, 0, 0),
+                   dt.date(2024, 1, 6): (0, 0, 0, 0, 0)}
 
 
 def test_ingest_refuses_malformed_trade_dates():
