@@ -8,6 +8,7 @@ Jobs that write (history, manifest, trading table) do so under a fresh folder be
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from .sources import MarketTables
 from .streaming import exports as export_stream
 from .streaming import quotes as quote_stream
 
+log = logging.getLogger(__name__)
+
 # Clock used by jobs that stamp rows (loaded_at, processed_at) when the caller gives none.
 DEFAULT_RUN_TIME = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -108,8 +111,16 @@ def _history(t: MarketTables) -> DataFrame:
 
 
 def rebuild_history_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History combined from every accepted export file, best row per date and stock."""
-    return _history(_tables(spark, base_dir))
+    """History combined from every accepted export file, best row per date and stock.
+
+    Written as a table and as CSV, with the files that the header gate rejects, under the run's folder.
+    """
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "history")
+    history = stage(_history(t), f"{work}/history")
+    documents.write_history_csv(history, f"{work}/complete_data")
+    _report(work, rejected_files=catalog.header_gate(catalog.list_export_files(t.bucket_objects())).filter("NOT accepted"))
+    return history
 
 
 def history_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,13 +393,23 @@ def provisional_rows_pending(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- jobs that write ----------------------------------------------------------------------------
 
 
-def _bootstrap_store(spark: SparkSession, t: MarketTables, work: str) -> TradingTableStore:
-    """A trading-table store under ``work`` holding the stored rows as its first version."""
+def _bootstrap_store(spark: SparkSession, t: MarketTables, work: str, year: int | None = None) -> TradingTableStore:
+    """A trading-table store under ``work`` holding the stored rows, or one year of them, as its first version."""
     store = TradingTableStore(spark, f"{work}/table")
-    store.publish(t.eod_prices())
+    rows = t.eod_prices()
+    if year is not None:
+        rows = rows.filter(F.col("date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
+    store.publish(rows)
     return store
 
 
+def _report(work: str, **reports_by_name: DataFrame) -> None:
+    """Store what a run reports as small tables ``<work>/reports/<name>``, readable after the run."""
+    for name, report in reports_by_name.items():
+        report.write.mode("overwrite").parquet(f"{work}/reports/{name}")
+    log.info("reports %s are under %s/reports", ", ".join(reports_by_name), work)
+
+
 def write_trading_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the table partitioned by year, sorted by date and code in each file; rows read back."""
     t = _tables(spark, base_dir)
@@ -396,28 +417,37 @@ def write_trading_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read().select(*S.STORED_COLUMNS, "yr")
 
 
-def _load(spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime) -> table_jobs.LoadResult:
+def _load(
+    spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime, fail_on_violation: bool = False
+) -> table_jobs.LoadResult:
     store = _bootstrap_store(spark, t, work)
     # One parse serves both the unbounded constraint check and the bounded history.
     clean = stage(exports.clean_export_rows(_cells(t), bounded=False), f"{work}/clean")
     history = exports.rebuild_history(exports.bound_measures(clean))
     candidates = exports.rebuild_history(clean)
-    # The stored table has no length limit on codes, so violations are reported, not fatal.
-    return table_jobs.load_history(
+    result = table_jobs.load_history(
         store,
         history,
         candidates,
         run_time,
         stage_dir=f"{work}/stage-load",
         violations_path=f"{work}/violations",
-        fail_on_violation=False,
+        fail_on_violation=fail_on_violation,
     )
+    _report(work, row_count=result.row_count, yearly_summary=result.yearly)
+    return result
+
 
+def load_history_upsert(
+    spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME, fail_on_violation: bool = False
+) -> DataFrame:
+    """The whole table after loading the rebuilt history; export rows win over stored rows.
 
-def load_history_upsert(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The whole table after loading the rebuilt history; export rows win over stored rows."""
+    Rows that break the table's constraints are reported and loaded, unless ``fail_on_violation`` stops the
+    load before it writes.
+    """
     t = _tables(spark, base_dir)
-    result = _load(spark, t, new_work_dir(spark, "load"), run_time)
+    result = _load(spark, t, new_work_dir(spark, "load"), run_time, fail_on_violation)
     return result.table.select(*S.TABLE_COLUMNS)
 
 
@@ -436,14 +466,15 @@ def ingest_quote_snapshot(
     """Rows of one trade date after applying its snapshots; by default the latest trade date."""
     t = _tables(spark, base_dir)
     work = new_work_dir(spark, "ingest")
-    store = _bootstrap_store(spark, t, work)
     snapshots = t.quote_snapshots()
     day = trade_date or latest_trade_date(snapshots)
     if day is None:
-        return spark.createDataFrame([], store.read().select(*S.TABLE_COLUMNS).schema)
+        return t.eod_prices().select(*S.TABLE_COLUMNS).limit(0)
+    store = _bootstrap_store(spark, t, work, table_jobs.validate_trade_date(day).year)
     result = table_jobs.ingest_quote_snapshot(
         store, snapshots, day, run_time, stage_dir=f"{work}/stage", known=t.known_codes()
     )
+    _report(work, outcomes=result.outcomes, quarantine=result.quarantine, unknown_codes=result.unknown, feed_rows=result.feed_rows)
     return result.rows
 
 
@@ -468,6 +499,7 @@ def repair_share_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "repair")
     store = _bootstrap_store(spark, t, work)
     result = table_jobs.repair_codes(store, f"{work}/preview")
+    _report(work, rows_per_stock=result.per_stock, residual_codes=result.residual)
     return result.table.select(*S.TABLE_COLUMNS)
 
 
@@ -479,6 +511,7 @@ def refresh_all(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFA
     store = TradingTableStore(spark, f"{work}/table")
     _stream_quotes(spark, t, store, work)
     repaired = table_jobs.repair_codes(store, f"{work}/preview")
+    _report(work, rows_per_stock=repaired.per_stock, residual_codes=repaired.residual)
     return reports.yearly_summary(repaired.table)
 
 
@@ -496,6 +529,7 @@ def combine_exports_incremental(
         run_time,
         manifest=t.manifest_entries(),
     )
+    _report(work, rejected_files=result.rejected, **({"summary": result.summary} if result.summary else {}))
     return result.manifest
 
 

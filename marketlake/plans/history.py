@@ -20,7 +20,7 @@ from .. import schema as S
 from ..operators import catalog, exports
 from ..operators.joins import bounded_broadcast
 from ..sinks.documents import read_manifest_json, write_manifest_json
-from ..sinks.storage import list_dirs, path_exists, stage
+from ..sinks.storage import committed_versions, next_version, stage
 
 HISTORY_SCHEMA = (
     "date date, share_code string, "
@@ -37,18 +37,14 @@ class VersionedFolder:
     root: str
 
     def versions(self) -> list[int]:
-        names = list_dirs(self.spark, self.root)
-        return sorted(
-            int(n[2:]) for n in names if n.startswith("v=") and path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")
-        )
+        return [int(name[2:]) for name in committed_versions(self.spark, self.root)]
 
     def current(self) -> str | None:
         v = self.versions()
         return f"{self.root}/v={v[-1]}" if v else None
 
     def next(self) -> str:
-        v = self.versions()
-        return f"{self.root}/v={(v[-1] + 1) if v else 0}"
+        return next_version(self.spark, self.root)
 
 
 class HistoryStore(VersionedFolder):
@@ -105,6 +101,17 @@ def accepted_candidates(
     )
 
 
+def recorded_history(objects: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """History of the files a manifest records, as far as they are still listed and unchanged.
+
+    It stands in for a history that is not there, which would otherwise stay incomplete for good:
+    files that the manifest holds are never candidates again.
+    """
+    known = catalog.detect_changed_files(objects, manifest).filter(F.col("status") == "unchanged").select("key")
+    recorded = objects.join(bounded_broadcast(known), "key", "left_semi")
+    return exports.rebuild_history(exports.clean_export_rows(exports.canonical_export_cells(recorded, lines)))
+
+
 def combine_incremental(
     objects: DataFrame,
     lines: DataFrame,
@@ -115,7 +122,8 @@ def combine_incremental(
 ) -> CombineResult:
     """One combine run: merge new or changed accepted files into history, then record them.
 
-    Writes nothing when no candidate is accepted. ``manifest`` defaults to the store's current one.
+    Writes nothing when no candidate is accepted. ``manifest`` defaults to the store's current one. Without
+    a stored history, that of the manifest's files is rebuilt first.
     """
     manifest = manifest if manifest is not None else manifest_store.read()
     staged_at = f"{history_store.root}-stage/{uuid.uuid4().hex}"
@@ -126,6 +134,8 @@ def combine_incremental(
     cells = exports.canonical_export_cells(candidate_objects, lines)
     per_file = stage(exports.dedup_within_file(exports.clean_export_rows(cells)), f"{staged_at}/per_file")
     old = history_store.read()
+    if history_store.current() is None and not manifest.isEmpty():
+        old = stage(recorded_history(objects, lines, manifest), f"{staged_at}/recorded")
     merged = exports.merge_into_history(old, per_file)
     history_store.publish(merged)
     history = history_store.read()

@@ -59,9 +59,8 @@ def load_history(
         raise ConstraintViolation(f"history breaks the table constraints; see {violations_path}")
     history = stage(history, f"{stage_dir}-incoming")
     years = _years_of(history)
-    table = store.read().filter(F.col("yr").isin(years))
-    merged = merge.upsert_authoritative(table, history, run_time)
-    store.overwrite_years(merged, stage_dir)
+    merged = merge.upsert_authoritative(store.read(years), history, run_time)
+    store.replace_years(merged)
     final = store.read()
     return LoadResult(
         final, violations, reports.table_row_count(final), reports.yearly_summary(final), years
@@ -109,12 +108,12 @@ def apply_snapshots(
     if records.limit(1).count() == 0:
         return store.spark.createDataFrame([], "date date, share_code string, outcome string"), quarantine, mapped
     years = _years_of(records)
-    table = store.read().filter(F.col("yr").isin(years))
+    table = store.read(years)
     outcomes = stage(
         merge.feed_outcomes(table, records).select("date", "share_code", "outcome"), f"{stage_dir}-outcomes"
     )
     merged = merge.upsert_provisional(table.drop("yr"), records)
-    store.overwrite_years(merged, stage_dir)
+    store.replace_years(merged)
     return outcomes, quarantine, mapped
 
 
@@ -134,8 +133,8 @@ def ingest_quote_snapshot(
     unknown = mapped.select("share_code").distinct()
     if known is not None:
         unknown = unknown.join(known.select("share_code"), "share_code", "left_anti")
-    table = store.read()
-    rows = table.filter((F.col("yr") == day.year) & (F.col("date") == F.lit(day)))
+    table = store.read([day.year])
+    rows = table.filter(F.col("date") == F.lit(day))
     return IngestResult(
         rows.select(*S.TABLE_COLUMNS), counts, quarantine, unknown, reports.feed_rows_for_date(table, day)
     )
