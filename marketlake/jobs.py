@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from . import schema as S
 from .functions import is_feed_source, normalize_code, parse_trade_date
-from .operators import catalog, exports, merge, quality, quotes, repair, reports
+from .operators import catalog, exports, merge, prices, quality, quotes, repair, reports
 from .plans import history as history_plans
 from .plans import table_jobs
 from .session import new_work_dir
@@ -73,6 +73,12 @@ def plan_file_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.plan_file_sync(t.local_files(), t.bucket_objects())
 
 
+def sync_upload_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes a sync would upload per year folder."""
+    t = _tables(spark, base_dir)
+    return catalog.sync_upload_bytes(t.local_files(), t.bucket_objects())
+
+
 def file_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """File counts of a combine run and of a sync."""
     t = _tables(spark, base_dir)
@@ -255,6 +261,11 @@ def last_quote_per_code(spark: SparkSession, base_dir: str) -> DataFrame:
     return last.select("date", "share_code", "path", "pos", *S.FEED_MEASURES)
 
 
+def snapshot_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trade date, how long after the close its snapshots landed."""
+    return quotes.snapshot_arrival_delay(_tables(spark, base_dir).quote_snapshots())
+
+
 def preview_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """First three mapped quotes of each snapshot."""
     return quotes.preview_quotes(_mapped(_tables(spark, base_dir)))
@@ -331,6 +342,25 @@ def per_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.per_stock_report(_repaired(_tables(spark, base_dir)))
 
 
+# --- price series ---------------------------------------------------------------------------------
+
+
+def stock_price_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stock and date after repair: return, moving average and trailing-year range of the close."""
+    return prices.stock_price_trends(_repaired(_tables(spark, base_dir)))
+
+
+def monthly_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stock and month after repair: opening, highest, lowest and closing price, volume and value."""
+    return prices.monthly_price_bars(_repaired(_tables(spark, base_dir)))
+
+
+def closing_price_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History rows whose stated previous close is not the one recorded."""
+    t = _tables(spark, base_dir)
+    return prices.closing_price_breaks(stage(_history(t), f"{new_work_dir(spark, 'breaks')}/history"))
+
+
 # --- quality --------------------------------------------------------------------------------------
 
 

@@ -120,6 +120,17 @@ def plan_file_sync(local_files: DataFrame, objects: DataFrame, prefix: str = "hi
     return candidates.join(remote, "key", "left").select("rel_path", "key", action.alias("action"))
 
 
+def sync_upload_bytes(local_files: DataFrame, objects: DataFrame) -> DataFrame:
+    """Files and bytes that a sync would upload, per first folder of their path (NULL outside any folder)."""
+    uploads = plan_file_sync(local_files, objects).filter(F.col("action") == "upload").select("rel_path")
+    folder = F.when(F.contains("rel_path", F.lit("/")), F.substring_index("rel_path", "/", 1))
+    return (
+        local_files.join(uploads, "rel_path", "left_semi")
+        .groupBy(folder.alias("year_folder"))
+        .agg(F.count("*").alias("files"), F.sum("size").alias("upload_bytes"))
+    )
+
+
 def file_outcome_counts(objects: DataFrame, manifest: DataFrame, local_files: DataFrame) -> DataFrame:
     """Files found, unchanged, new or changed, and rejected for a combine; uploads and skips for a sync.
 

@@ -100,6 +100,25 @@ def last_quote_per_code(mapped: DataFrame) -> DataFrame:
     return keep_first(mapped, ["date", "share_code"], order)
 
 
+MARKET_CLOSE = "15:00:00"
+
+
+def snapshot_arrival_delay(snapshots: DataFrame) -> DataFrame:
+    """Hours from the market's close (UTC) to the first and last landed snapshot of each valid trade date.
+
+    Every landed file counts, whatever its body; a file that landed before the close has a negative delay.
+    """
+    date = parse_trade_date(F.col("trade_date"))
+    hour, minute, second = map(int, MARKET_CLOSE.split(":"))
+    # Counted from the epoch, so that the session's time zone plays no part.
+    close = F.unix_date("date") * F.lit(86_400_000_000) + (hour * 3600 + minute * 60 + second) * 1_000_000
+    delay = (F.unix_micros("landed_at") - close) / F.lit(3.6e9)
+    dated = snapshots.select(date.alias("date"), "landed_at").filter(F.col("date").isNotNull())
+    return dated.groupBy(F.col("date").alias("trade_date")).agg(
+        F.count("*").alias("snapshots"), F.min(delay).alias("first_delay_hours"), F.max(delay).alias("last_delay_hours")
+    )
+
+
 def preview_quotes(mapped: DataFrame, size: int = 3) -> DataFrame:
     """The first ``size`` kept records of each snapshot, ranked by position."""
     w = Window.partitionBy("path").orderBy("pos")

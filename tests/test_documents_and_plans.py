@@ -160,3 +160,34 @@ def test_approx_summary_within_five_percent(spark, medium_dir):
         assert abs(r.trading_days_est - e.trading_days) <= 0.05 * e.trading_days
         assert abs(r.stocks_est - e.stocks) <= 0.05 * e.stocks
         assert (r.volume, r.value) == (e.volume, e.value)
+
+
+def test_half_written_versions_change_nothing(spark, work_dir, small_dir):
+    store = TradingTableStore(spark, f"{work_dir}/table")
+    rows = MarketTables(spark, small_dir).eod_prices()
+    store.publish(rows)
+    before = sorted(store.read().collect())
+    # What runs leave behind that die while writing: rows, but no marker.
+    for name in ("v=1", "v=2-years"):
+        rows.limit(1).write.parquet(f"{work_dir}/dead")
+        os.makedirs(f"{work_dir}/table/{name}")
+        os.rename(f"{work_dir}/dead", f"{work_dir}/table/{name}/yr=1999")
+    assert sorted(store.read().collect()) == before
+    year = max(r.yr for r in before)
+    assert store.replace_years(store.read([year]).filter("share_code <> 'HXMT'")).endswith("v=3-years")
+    after = store.read()
+    assert after.filter(f"yr = {year} AND share_code = 'HXMT'").count() == 0
+    assert after.filter(f"yr <> {year}").count() == sum(r.yr != year for r in before)
+    history = history_plans.HistoryStore(spark, f"{work_dir}/history")
+    os.makedirs(f"{work_dir}/history/v=0")
+    assert history.publish(jobs._history(MarketTables(spark, small_dir))).endswith("v=1") and history.read().count() > 0
+
+
+def test_combine_without_history_rebuilds_the_recorded_part(spark, work_dir):
+    objects, lines = export_fixture(spark)
+    recorded = spark.createDataFrame([(JAN, "aaa", 4, None)], documents.MANIFEST_SCHEMA)
+    hs = history_plans.HistoryStore(spark, f"{work_dir}/history")
+    ms = history_plans.ManifestStore(spark, f"{work_dir}/manifest")
+    history_plans.combine_incremental(objects, lines, hs, ms, RUN, manifest=recorded)
+    full = exports.rebuild_history(exports.clean_export_rows(exports.canonical_export_cells(objects, lines)))
+    assert sorted(hs.read().collect()) == sorted(full.collect())
