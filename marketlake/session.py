@@ -55,13 +55,6 @@ def build_session(
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the SQL settings of ``BASE_CONF`` on an existing session."""
-    for key, value in BASE_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,49 +42,54 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
 
 # --- manifest document --------------------------------------------------------------------------
 
-# Members per JSON object. A manifest up to this size is one object on one line, exactly the
-# document layout; a larger one is written as several objects, one per line, each built by one
-# task, so no task ever assembles an unbounded document.
-MANIFEST_MEMBERS_PER_OBJECT = 500_000
-
-MANIFEST_MEMBER = "map<string, struct<etag: string, rows: bigint, processed_at: string>>"
-
-
-def write_manifest_json(manifest: DataFrame, path: str, members_per_object: int = MANIFEST_MEMBERS_PER_OBJECT) -> None:
-    """Save ``(key, etag, rows, processed_at)`` as ``{"key": {"etag", "rows", "processed_at"}}``,
-    processed_at as yyyy-MM-ddTHH:mm:ss (fractions dropped)."""
-    entries = manifest.count()
-    objects = max(1, math.ceil(entries / members_per_object))
-    member = F.struct(
-        F.col("key"),
-        F.struct(
-            "etag",
-            F.col("rows").cast("long").alias("rows"),
-            F.date_format("processed_at", "yyyy-MM-dd'T'HH:mm:ss").alias("processed_at"),
-        ),
-    )
-    doc = (
-        manifest.withColumn("_object", F.pmod(F.xxhash64("key"), F.lit(objects)))
-        .groupBy("_object")
-        .agg(F.to_json(F.map_from_entries(F.collect_list(member))).alias("value"))
-    )
-    doc.select("value").write.text(path)
-
-
+MANIFEST_ENTRY = "struct<etag: string, rows: bigint, processed_at: string>"
 MANIFEST_SCHEMA = "key string, etag string, rows bigint, processed_at timestamp_ntz"
+# How a document written here spells one entry: a line of its own, with a comma before all but the first.
+_ENTRY_LINE = r'^,?("(?:[^"\\\\]|\\\\.)*":\{.*\})$'
+
+
+def write_manifest_json(manifest: DataFrame, path: str) -> None:
+    """Save ``(key, etag, rows, processed_at)`` as one JSON object ``{"key": {"etag", "rows", "processed_at"}}``.
+
+    processed_at is yyyy-MM-ddTHH:mm:ss (fractions dropped). Each entry is a line of the document's single
+    file, so that one task can write any number of them in order without holding them.
+    """
+    entry = F.struct("etag", F.col("rows").cast("long").alias("rows"), F.date_format("processed_at", "yyyy-MM-dd'T'HH:mm:ss").alias("processed_at"))
+    member = F.regexp_extract(F.to_json(F.create_map("key", entry)), r"^\{(.*)\}$", 1)
+    first = manifest.agg(F.min("key")).first()[0]
+    comma = F.when(F.col("key") == F.lit(first), F.lit("")).otherwise(F.lit(","))
+    entries = manifest.select(F.lit(1).alias("part"), "key", F.concat(comma, member).alias("value"))
+    braces = manifest.sparkSession.createDataFrame([(0, None, "{"), (2, None, "}")], "part int, key string, value string")
+    lines = entries.unionByName(braces).repartition(1).sortWithinPartitions("part", "key")
+    lines.select("value").write.text(path)
+
+
+def manifest_entries(documents: DataFrame) -> DataFrame:
+    """Entries of manifest documents held whole in ``value``, indented or not; a malformed one fails."""
+    members = documents.select(F.from_json("value", f"map<string, {MANIFEST_ENTRY}>", {"mode": "FAILFAST"}).alias("members"))
+    return members.select(F.explode("members").alias("key", "entry")).select(
+        "key",
+        "entry.etag",
+        "entry.rows",
+        F.col("entry.processed_at").cast("timestamp_ntz").alias("processed_at"),
+    )
 
 
 def read_manifest_json(spark: SparkSession, path: str) -> DataFrame:
-    """The manifest document as a table. A missing document is an empty table; a malformed one fails."""
+    """The manifest document as a table. A missing document is an empty table; a malformed one fails.
+
+    A document with one entry per line is read in parallel, any other as a whole.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    objects = spark.read.text(path).filter(F.length(F.trim("value")) > 0)
-    members = objects.select(
-        F.explode(F.from_json("value", MANIFEST_MEMBER, {"mode": "FAILFAST"})).alias("key", "entry")
-    )
-    return members.select(
-        "key",
-        "entry.etag",
-        "entry.rows",
-        F.to_timestamp_ntz("entry.processed_at", F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("processed_at"),
-    )
+    lines = spark.read.text(path).filter(F.length(F.trim("value")) > 0)
+    entry = F.regexp_extract("value", _ENTRY_LINE, 1)
+    opened, closed, other = lines.agg(
+        F.count_if(F.col("value") == "{"),
+        F.count_if(F.col("value") == "}"),
+        F.count_if(~F.col("value").isin("{", "}") & (entry == "")),
+    ).first()
+    if (opened, closed, other) != (1, 1, 0):
+        return manifest_entries(spark.read.text(path, wholetext=True).filter(F.length(F.trim("value")) > 0))
+    members = lines.filter(entry != "").select(F.concat(F.lit("{"), entry, F.lit("}")).alias("value"))
+    return manifest_entries(members)

@@ -10,15 +10,28 @@ matched case-insensitively by the catalog operators, not by a glob.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Cells read per CSV line; exports carry 13 or 14 columns.
-CSV_WIDTH = 64
-_CELLS = [f"c{i}" for i in range(CSV_WIDTH)]
-_CSV_SCHEMA = ", ".join(f"{c} string" for c in _CELLS)
-# A text that never occurs in a cell, so that no cell text is read as NULL by accident.
-_NO_NULL_TEXT = "\u0001"
+from . import export_documents
+
+cloudpickle.register_pickle_by_value(export_documents)
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """Records of raw export files (``key``, ``content``), each under its own header of any width.
+
+    Returns ``file_key, line_no, cells, fault``: line 0 is the header, or one row with only the fault of a file
+    that cannot be read. A file is parsed by one task, since quoted cells may hold line breaks.
+    """
+    return files.select("key", "content").mapInPandas(export_documents.read_records, export_documents.RECORDS_SCHEMA)
+
+
+def header_of(cells):
+    """A header record up to its last name; blank names before that keep their place."""
+    names = F.filter(F.transform(cells, lambda c, i: F.when(c.isNotNull(), i + 1)), lambda i: i.isNotNull())
+    return F.transform(F.slice(cells, 1, F.coalesce(F.array_max(names), F.lit(0))), lambda c: F.coalesce(c, F.lit("")))
 
 
 def _qualified(spark: SparkSession, root: str) -> str:
@@ -40,29 +53,17 @@ def _decoded_path():
 def export_lines(spark: SparkSession, root: str, prefix: str = "historical/") -> DataFrame:
     """Lines of the CSV files under ``root``: (file_key, line_no, cells), line 0 being the header.
 
-    Quoted cells may hold commas and line breaks. Each file is parsed whole by one task (a quoted
-    line break makes a file unsplittable); line numbers follow the order rows are read within it.
-    An unquoted empty cell reads as NULL.
+    Empty cells read as NULL, and files that cannot be read give no lines.
     """
     root_uri = _qualified(spark, root)
-    rows = (
-        spark.read.schema(_CSV_SCHEMA)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("nullValue", _NO_NULL_TEXT)
+    files = (
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.[cC][sS][vV]")
-        .csv(root)
-        .select(_decoded_path().alias("_path"), F.array(*_CELLS).alias("cells"))
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    # A file is read whole, in order, by one task, where row ids are consecutive: a line's number is
-    # its row id minus the file's first. Only one row per file (its first id) is shuffled.
-    firsts = rows.groupBy("_path").agg(F.min("_seq").alias("_first"))
-    numbered = rows.join(firsts, "_path").withColumn("line_no", F.col("_seq") - F.col("_first"))
-    return numbered.select(
-        _relative("_path", root_uri, prefix).alias("file_key"), F.col("line_no").cast("int"), "cells"
+        .load(root)
+        .select(_relative("path", root_uri, prefix).alias("key"), "content")
     )
+    return file_records(files).filter("line_no IS NOT NULL").select("file_key", "line_no", "cells")
 
 
 def export_listing(
@@ -95,7 +96,7 @@ def export_listing(
         lines = folder_lines(spark, root, prefix)
     headers = lines.filter(F.col("line_no") == 0).select(
         F.col("file_key").alias("key"),
-        F.slice("cells", 1, F.size(F.filter("cells", lambda c: c.isNotNull()))).alias("header"),
+        header_of(F.col("cells")).alias("header"),
     )
     return listing.join(headers, "key", "left").select("key", "etag", "size", "last_modified", "header")
 
@@ -115,7 +116,7 @@ def snapshot_files(spark: SparkSession, root: str, prefix: str = "quotes/") -> D
     modification time. Folder names are not parsed as partition values.
     """
     root_uri = _qualified(spark, root)
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     return _snapshot_columns(files, root_uri, prefix)
 
 

@@ -21,6 +21,7 @@ _COLUMNS = {
     "eod_prices": S.STORED_COLUMNS,
     "known_codes": ["share_code"],
     "local_files": ["rel_path", "size", "modified"],
+    "export_files": ["key", "etag", "last_modified", "content"],
 }
 
 
@@ -47,7 +48,7 @@ def _as_ntz(c):
 
 @dataclass
 class MarketTables:
-    """The seven tables of one data folder: ``<base>/<name>.parquet`` each.
+    """The tables of one data folder: ``<base>/<name>.parquet`` each.
 
     ``bucket_objects``  listing of the export folder with each object's first line split in cells
     ``export_lines``    data lines of the export files, cells in the order of their header
@@ -56,6 +57,7 @@ class MarketTables:
     ``eod_prices``      the stored daily trading table
     ``known_codes``     reference list of listed tickers
     ``local_files``     local copy of the export folder, for syncing to the bucket
+    ``export_files``    landed export files of another bucket as raw bytes
     """
 
     spark: SparkSession
@@ -98,6 +100,9 @@ class MarketTables:
     def known_codes(self) -> DataFrame:
         return self.read("known_codes")
 
+    def export_files(self) -> DataFrame:
+        return self.read("export_files")
+
     def local_files(self) -> DataFrame:
         df = self.read("local_files")
         if dict(df.dtypes)["modified"] != "timestamp_ntz":

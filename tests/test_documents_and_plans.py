@@ -22,7 +22,7 @@ RUN = dt.datetime(2024, 3, 1, 8, 30, tzinfo=dt.timezone.utc)
 def test_manifest_round_trip(spark, work_dir, small_dir):
     manifest = MarketTables(spark, small_dir).manifest_entries()
     path = f"{work_dir}/manifest.json"
-    documents.write_manifest_json(manifest, path, members_per_object=3)
+    documents.write_manifest_json(manifest, path)
     back = documents.read_manifest_json(spark, path)
     expected = manifest.withColumn("processed_at", F.date_trunc("second", "processed_at").cast("timestamp_ntz"))
     assert sorted(back.collect()) == sorted(expected.collect())
@@ -41,6 +41,14 @@ def test_manifest_single_object_document(spark, work_dir, small_dir):
     assert set(first) == {"etag", "rows", "processed_at"} and "T" in first["processed_at"]
 
 
+def test_indented_manifest(spark, work_dir):
+    os.makedirs(f"{work_dir}/m.json")
+    with open(f"{work_dir}/m.json/manifest.json", "w") as fh:
+        fh.write('{\n  "a/b.csv": {\n    "etag": "x",\n    "rows": 3,\n    "processed_at": "2024-01-02T03:04:05.678"\n  }\n}')
+    row = documents.read_manifest_json(spark, f"{work_dir}/m.json").first()
+    assert (row.key, row.etag, row.rows) == ("a/b.csv", "x", 3)
+
+
 def test_manifest_missing_is_empty_and_malformed_fails(spark, work_dir):
     assert documents.read_manifest_json(spark, f"{work_dir}/absent.json").count() == 0
     bad = f"{work_dir}/bad.json"
