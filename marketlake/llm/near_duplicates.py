@@ -31,7 +31,7 @@ PERCENT = 80
 # A shingle that leads more sets than this is frequent. A batch of rows that alone has so many says so
 # itself instead of sending them all to the task that counts the shingle.
 FREQUENT = 64
-SHINGLES_PER_TASK = 2_000_000
+SHINGLES_PER_TASK = 400_000
 SETS_PER_BLOCK = 512
 BROADCAST_ROWS = 500_000
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-KEPT_WORDS = 1_000_000
+# Words whose hashes a task keeps; when full, it starts again.
+KEPT_WORDS = 250_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _known: dict[bytes, int] = {}
 
