@@ -5,8 +5,8 @@ Two sets that are similar enough differ in few shingles, so of a set's first ``d
 least ``k`` also lead the other set. Sets with fewer shared ones than that drop out, which leaves few
 besides true near copies, however common a single passage is. Those left are indexed by what they share:
 by each single shingle that is rare, and by pairs of frequent ones, dealt to so few classes that two
-similar sets must share a pair. Sets that meet in the index form families, and inside a family whole sets
-are compared, in blocks of bounded size. Only who belongs together leaves a block, never all its pairs.
+similar sets must share a pair. Sets of like size that meet in the index form families, and inside a family
+whole sets are compared, in blocks of bounded size. Only who belongs together leaves a block, never all its pairs.
 """
 
 from __future__ import annotations
@@ -64,15 +64,14 @@ class Overlap:
         return int(self.leading(smallest)) - 1
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, size: int, overlap: Overlap) -> np.ndarray:
-    """Keys of a set under which every similar set also has a key."""
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, band: int, overlap: Overlap) -> np.ndarray:
+    """Keys of a set among the sets of ``band`` and the one below, at least one of which every similar set has."""
     keys = [shingles[~frequent]]
     common = shingles[frequent]
-    for band in (overlap.band(size), overlap.band(size) + 1):
-        classes = overlap.classes(band)
-        if classes < 1:
-            keys.append(common)
-            continue
+    classes = overlap.classes(band)
+    if classes < 1:
+        keys.append(common)
+    else:
         label = mixed(common) % np.uint64(classes)
         order = np.lexsort((common, label))
         ordered, label = common[order], label[order]
@@ -80,8 +79,8 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, size: int, overlap: O
             same = label[gap:] == label[:-gap]
             if not same.any():
                 break
-            keys.append(mixed(mixed(ordered[:-gap][same] + np.uint64(band)) + ordered[gap:][same]))
-    return np.unique(np.concatenate(keys))
+            keys.append(mixed(mixed(ordered[:-gap][same]) + ordered[gap:][same]))
+    return mixed(np.unique(np.concatenate(keys)) + np.uint64(band))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -186,23 +185,29 @@ def _rows(rows: np.ndarray, shingles: np.ndarray, frequent: np.ndarray) -> pa.Ta
 
 
 def _families(sets: DataFrame, overlap: Overlap) -> DataFrame:
-    """``node, component`` of the sets that share index keys, directly or through others."""
+    """``row, family`` of the sets that share index keys, directly or through others.
+
+    A set stands among those of its band of sizes and the band below, and again among those of its band and
+    the one above. The two are separate, so that no chain of ever larger sets joins families.
+    """
 
     @F.arrow_udf("array<long>")
-    def keys(sizes: pa.Array, shingles: pa.Array, frequent: pa.Array) -> pa.Array:
+    def keys(sizes: pa.Array, shingles: pa.Array, frequent: pa.Array, above: pa.Array) -> pa.Array:
         found = []
-        for size, own, often in zip(sizes.to_pylist(), shingles, frequent, strict=True):
+        for size, own, often, up in zip(sizes.to_pylist(), shingles, frequent, above.to_pylist(), strict=True):
             own, often = own.values.to_numpy().view(np.uint64), np.asarray(often.values)
             smallest = int(overlap.least(size))  # of any similar set
             enough = len(own) >= min(overlap.leading(size), overlap.leading(smallest))
-            found.append(index_keys(own, often, size, overlap).view(np.int64) if enough else np.zeros(0, np.int64))
+            found.append(index_keys(own, often, overlap.band(size) + up, overlap).view(np.int64) if enough else np.zeros(0, np.int64))
         return pa.array(found, pa.list_(pa.int64()))
 
     shared = _shared_leading(sets).groupBy("row").agg(F.collect_list("shingle").alias("shingles"), F.collect_list("frequent").alias("frequent"))
-    indexed = shared.join(sets.select("row", "size"), "row").select("row", F.explode(keys("size", "shingles", "frequent")).alias("key"))
-    indexed = written(indexed, "index")
-    hubs = indexed.groupBy("key").agg(F.min("row").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    return connected_components(indexed.join(hubs, "key").select(F.col("row").alias("a"), F.col("hub").alias("b")).where("a <> b"))
+    placed = shared.join(sets.select("row", "size"), "row").withColumn("above", F.explode(F.array(F.lit(0), F.lit(1))))
+    node = F.col("row") * 2 + F.col("above")
+    indexed = written(placed.select(node.alias("node"), F.explode(keys("size", "shingles", "frequent", "above")).alias("key")), "index")
+    hubs = indexed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
+    edges = indexed.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a <> b")
+    return connected_components(edges).select(F.expr("node div 2").alias("row"), F.col("component").alias("family"))
 
 
 def _similar(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
@@ -234,7 +239,7 @@ def _similar(docs: DataFrame, members: DataFrame, width: int, percent: int, id_c
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         edges = []
-        for _, family in rows.drop_duplicates(["row"]).sort_values("row").groupby("family"):
+        for _, family in rows.drop_duplicates(["family", "row"]).sort_values("row").groupby("family"):
             nodes = family["row"].to_numpy()
             root = linked([np.frombuffer(s, dtype=np.uint64) for s in family["shingles"]], percent)
             edges.append(pd.DataFrame({"a": nodes, "b": nodes[root]}))
@@ -262,8 +267,7 @@ def link_similar_texts(
     copies = sketches.select("row", "digest").join(bounded_broadcast(equal.where("texts > 1"), BROADCAST_ROWS).select("digest", F.col("row").alias("kept")), "digest")
     sets = sketches.where("size > 0").join(bounded_broadcast(copies.where("row <> kept").select("row"), BROADCAST_ROWS), "row", "left_anti")
 
-    families = _families(sets, overlap)
-    members = equal.join(families, equal["row"] == families["node"]).select("row", "doc_id", "digest", F.col("component").alias("family"))
+    members = equal.join(_families(sets, overlap), "row").select("row", "doc_id", "digest", "family")
     groups = connected_components(_similar(docs, members, width, percent, id_col, text_col))
 
     joined = equal.join(groups, equal["row"] == groups["node"], "left").select("digest", "doc_id", "texts", F.coalesce("component", "row").alias("group"))
