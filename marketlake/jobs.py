@@ -633,6 +633,52 @@ def refresh_all(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFA
     return reports.yearly_summary(repaired.table)
 
 
+def refresh_run_report(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """What each stage of a full refresh counts and warns of: combine, load, quote feed and code repair.
+
+    Returns ``stage, metric, value``, zeros included. The report and the unknown codes by name are stored
+    with the run.
+    """
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "refresh-report")
+    cells = stage(_cells(t), f"{work}/cells")
+    clean = exports.clean_export_rows(cells)
+    history = stage(exports.rebuild_history(clean), f"{work}/history")
+    table = t.eod_prices()
+    loaded = stage(merge.upsert_authoritative(table, history, run_time), f"{work}/loaded")
+    tokens = stage(_tokens(t), f"{work}/tokens")
+    mapped = quotes.map_quote_records(tokens)
+    last = stage(quotes.last_quote_per_code(mapped).withColumn("loaded_at", F.col("landed_at")), f"{work}/quotes")
+    fed = stage(merge.upsert_provisional(loaded, last), f"{work}/fed")
+    unknown = stage(quality.unknown_codes(cells, mapped, t.known_codes()), f"{work}/reports/unknown_codes")
+
+    profile = reports.history_profile(clean).first().asDict()
+    load = {r.action: r.rows for r in merge.load_outcome_counts(table, history).collect()}
+    feed = {r.outcome: r["count"] for r in merge.feed_outcomes(loaded, last).groupBy("outcome").count().collect()}
+    unnamed = {r.source: r["count"] for r in unknown.groupBy("source").count().collect()}
+    candidates = exports.rebuild_history(exports.clean_export_rows(cells, bounded=False))
+    before, after = fed.count(), repair.repair_share_codes(fed).count()
+    metrics = {
+        "combine": {k: profile[k] for k in ("new_rows", "dupes_removed", "total_rows", "stocks", "dates")}
+        | {
+            "rejected_files": catalog.header_gate(catalog.list_export_files(t.bucket_objects())).filter("NOT accepted").count(),
+            "unknown_codes": unnamed.get("export", 0),
+        },
+        "load": {"violations": quality.constraint_violations(candidates).count()}
+        | {k: load.get(k, 0) for k in ("inserted", "updated", "unchanged", "kept")},
+        "feed": {
+            "mapped": mapped.count(),
+            "skipped": quotes.skipped_records(tokens).count(),
+            "quarantined": quotes.snapshot_quarantine(t.quote_snapshots(), tokens).count(),
+            "unknown_codes": unnamed.get("quote", 0),
+        }
+        | {k: feed.get(k, 0) for k in ("inserted", "updated", "blocked")},
+        "repair": {"dirty_rows": repair.dirty_code_rows(fed).count(), "removed": before - after, "total_rows": after},
+    }
+    rows = [(name, metric, int(value)) for name, found in metrics.items() for metric, value in found.items()]
+    return stage(spark.createDataFrame(rows, "stage string, metric string, value long"), f"{work}/reports/metrics")
+
+
 def combine_exports_incremental(
     spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

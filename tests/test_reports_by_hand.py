@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from builders import JAN, LATE, export_fixture, snapshot_fixture, table_rows
 
+from marketlake import jobs
 from marketlake.operators import catalog, exports, merge, quality, quotes, repair, reports
 
 
@@ -78,3 +79,11 @@ def test_preview_of_a_load_names_feed_rows(spark):
     incoming = table_rows(spark, [{"date": day, "share_code": c, "closing_vwap": 1} for c in ("FEED", "NONE", "NEW")])
     got = {r.share_code: (r.action, r.was_feed, r.changed) for r in merge.load_change_preview(stored, incoming).collect()}
     assert got == {"FEED": ("update", True, 1), "NONE": ("same", False, 0), "NEW": ("insert", False, 0)}
+
+
+def test_refresh_report_adds_up(spark, small_dir):
+    got = {(r.stage, r.metric): r.value for r in jobs.refresh_run_report(spark, small_dir).collect()}
+    assert len(got) == 7 + 5 + 7 + 3
+    loaded = sum(got["load", k] for k in ("inserted", "updated", "unchanged", "kept"))
+    assert loaded + got["feed", "inserted"] - got["repair", "removed"] == got["repair", "total_rows"]
+    assert got["load", "inserted"] + got["load", "updated"] + got["load", "unchanged"] == got["combine", "total_rows"]
