@@ -34,18 +34,18 @@ class Lattice:
         self.pieces = len(pieces)
         self.size = self.pieces + 257
         self.end = self.size - 1
-        self.longest = max(map(len, pieces))
-        self.slots = 1 << (4 * self.pieces).bit_length()
+        # Every piece and every beginning of one, so that a search stops where no piece goes on.
+        begun = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | {p: i for i, p in enumerate(pieces)}
+        self.slots = 1 << (4 * len(begun)).bit_length()
         self.hashes = np.zeros(self.slots, dtype=np.uint64)
-        self.numbers = np.full(self.slots, -1, dtype=np.int64)
-        for number, piece in enumerate(pieces):
-            hashed = np.uint64(0)
-            for char in piece:
-                hashed = self._extend(hashed, np.uint64(ord(char)))
+        self.numbers = np.full(self.slots, -2, dtype=np.int64)
+        hashes = {"": np.uint64(0)}
+        for text in sorted(begun):
+            hashes[text] = hashed = self._extend(hashes[text[:-1]], np.uint64(ord(text[-1])))
             slot = int(hashed >> np.uint64(20)) % self.slots
-            while self.numbers[slot] >= 0:
+            while self.numbers[slot] > -2:
                 slot = (slot + 1) % self.slots
-            self.hashes[slot], self.numbers[slot] = hashed, number
+            self.hashes[slot], self.numbers[slot] = hashed, begun[text]
 
     @staticmethod
     def _extend(hashed, chars):
@@ -54,15 +54,15 @@ class Lattice:
         return mixed ^ (mixed >> np.uint64(29))
 
     def _find(self, hashed: np.ndarray) -> np.ndarray:
-        """Piece number of each hash, or -1."""
+        """Piece number of each hash, -1 where a piece only begins so, or -2."""
         slot = ((hashed >> np.uint64(20)) % np.uint64(self.slots)).astype(np.int64)
-        found = np.where(self.hashes[slot] == hashed, self.numbers[slot], -1)
-        open_ = np.flatnonzero((found < 0) & (self.numbers[slot] >= 0))
+        found = np.where(self.hashes[slot] == hashed, self.numbers[slot], -2)
+        open_ = np.flatnonzero((found == -2) & (self.numbers[slot] > -2))
         while len(open_):
             slot[open_] = (slot[open_] + 1) % self.slots
-            match = self.hashes[slot[open_]] == hashed.reshape(-1)[open_]
+            match = self.hashes[slot[open_]] == hashed[open_]
             found[open_[match]] = self.numbers[slot[open_[match]]]
-            open_ = open_[~match & (self.numbers[slot[open_]] >= 0)]
+            open_ = open_[~match & (self.numbers[slot[open_]] > -2)]
         return found
 
     def _groups(self, words: list[str]):
@@ -77,28 +77,42 @@ class Lattice:
                 chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(len(part), length + 1)
                 yield np.array(part), np.ascontiguousarray(chars.T).astype(np.uint64)
 
-    def _edges(self, chars: np.ndarray, logs: np.ndarray):
-        """Per start and length the piece numbers, -1 for none, and log-probabilities of all edges."""
+    def _edges(self, chars: np.ndarray, logs: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]:
+        """For each start the pieces that fit there: where they end, the words they fit, their numbers and
+        log-probabilities. Bytes that spell a character have the number -1."""
         count, width = chars.shape
-        edges: list[list[tuple[np.ndarray, np.ndarray]]] = []
+        edges = []
         for start in range(count):
-            hashed, out = np.zeros(width, dtype=np.uint64), []
-            for stop in range(start, min(count, start + self.longest)):
-                hashed = self._extend(hashed, chars[stop])
+            at, hashed, out = np.arange(width), np.zeros(width, dtype=np.uint64), []
+            for stop in range(start, count):
+                hashed = self._extend(hashed, chars[stop, at])
                 numbers = self._find(hashed)
-                out.append((numbers, np.where(numbers >= 0, logs[numbers], -np.inf)))
-            numbers, scores = out[0]
-            for i in np.flatnonzero(numbers < 0):
-                scores[i] = sum(logs[self.pieces + b] for b in chr(int(chars[start, i])).encode("utf-8", "surrogatepass"))
+                fits = numbers >= 0
+                if stop == start and not fits.all():
+                    spelled = at[~fits]
+                    scores = [logs[self._bytes(char)].sum() for char in chars[start, spelled]]
+                    out.append((start + 1, spelled, np.full(len(spelled), -1), np.array(scores)))
+                if fits.any():
+                    out.append((stop + 1, at[fits], numbers[fits], logs[numbers[fits]]))
+                goes_on = numbers > -2
+                at, hashed = at[goes_on], hashed[goes_on]
+                if not len(at):
+                    break
             edges.append(out)
         return edges
 
-    def _forward(self, edges, count: int, width: int) -> np.ndarray:
+    def _bytes(self, char: np.uint64) -> np.ndarray:
+        """Numbers of the pieces that spell a character byte by byte."""
+        return self.pieces + np.frombuffer(chr(int(char)).encode("utf-8", "surrogatepass"), dtype=np.uint8).astype(np.int64)
+
+    @staticmethod
+    def _forward(edges, count: int, width: int) -> np.ndarray:
+        """Log-probability of each word up to each position."""
         ahead = np.full((count + 1, width), -np.inf)
         ahead[0] = 0.0
-        for stop in range(1, count + 1):
-            ways = [ahead[start] + edges[start][stop - start - 1][1] for start in range(max(0, stop - self.longest), stop)]
-            ahead[stop] = np.logaddexp.reduce(ways, axis=0)
+        for start, out in enumerate(edges):
+            for stop, at, _, scores in out:
+                ahead[stop, at] = np.logaddexp(ahead[stop, at], ahead[start, at] + scores)
         return ahead
 
     def log_probabilities(self, words: list[str], logs: np.ndarray) -> np.ndarray:
@@ -117,14 +131,17 @@ class Lattice:
             ahead = self._forward(edges, count, width)
             back = np.full((count + 1, width), -np.inf)
             back[count] = 0.0
+            uses = []
             for start in range(count - 1, -1, -1):
-                back[start] = np.logaddexp.reduce([s + back[start + n + 1] for n, (_, s) in enumerate(edges[start])], axis=0)
-                for n, (numbers, scores) in enumerate(edges[start]):
-                    share = np.exp(ahead[start] + scores + back[start + n + 1] - ahead[count]) * weights[places]
-                    known = numbers >= 0
-                    used += np.bincount(numbers[known], share[known], self.size)
-                    if n == 0:
-                        for i in np.flatnonzero(~known):
-                            for b in chr(int(chars[start, i])).encode("utf-8", "surrogatepass"):
-                                used[self.pieces + b] += share[i]
+                for stop, at, numbers, scores in edges[start]:
+                    rest = scores + back[stop, at]
+                    back[start, at] = np.logaddexp(back[start, at], rest)
+                    share = np.exp(ahead[start, at] + rest - ahead[count, at]) * weights[places[at]]
+                    if numbers[0] >= 0:
+                        uses.append((numbers, share))
+                        continue
+                    for char, part in zip(chars[start, at], share, strict=True):
+                        np.add.at(used, self._bytes(char), part)
+            if uses:
+                used += np.bincount(np.concatenate([n for n, _ in uses]), np.concatenate([s for _, s in uses]), self.size)
         return used
