@@ -11,15 +11,42 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are processed in groups of about this many bytes, so a batch of long texts never has all its
 # words in memory at once.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
+
+
+class WordMemory:
+    """What a task has worked out about words, for those it met lately.
+
+    Texts repeat most of their words. When ``limit`` words are held, they become the older half; words met
+    again move to the newer one, the others go when it is full in turn. That costs time, but changes no value.
+    """
+
+    def __init__(self, work_out: Callable[[list[bytes]], Iterable[Any]], limit: int = 250_000):
+        self.work_out, self.limit = work_out, limit
+        self.newer: dict[bytes, Any] = {}
+        self.older: dict[bytes, Any] = {}
+
+    def of(self, texts: Iterable[list[bytes]]) -> dict[bytes, Any]:
+        """A dictionary that holds at least the words of ``texts``."""
+        if len(self.newer) >= self.limit:
+            self.newer, self.older = {}, self.newer
+        missing = set().union(*texts).difference(self.newer)
+        self.newer.update((w, self.older[w]) for w in missing if w in self.older)
+        new = list(missing.difference(self.older))
+        self.newer.update(zip(new, self.work_out(new), strict=True))
+        return self.newer
 
 
 _shipped_to: set[str] = set()
@@ -45,16 +72,15 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
-def text_groups(texts: list[bytes], group_bytes: int = GROUP_BYTES) -> Iterator[list[bytes]]:
-    """Consecutive runs of texts holding about ``group_bytes`` each (at least one text)."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= group_bytes:
-            yield texts[start : i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[list[bytes]]:
+    """The texts in runs of about ``group_bytes`` (at least one text), so that only a run is held twice."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + group_bytes, side="right")))
+        yield texts[start:stop].to_pylist()
+        start = stop
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:

@@ -32,7 +32,7 @@ PERCENT = 80
 # itself instead of sending them all to the task that counts the shingle.
 FREQUENT = 64
 SHINGLES_PER_TASK = 400_000
-SETS_PER_BLOCK = 512
+SETS_PER_BLOCK = 256
 BROADCAST_ROWS = 500_000
 
 
@@ -116,7 +116,7 @@ def _sketches(docs: DataFrame, width: int, overlap: Overlap, id_col: str, text_c
     @F.arrow_udf("struct<size:long,digest:binary,leading:binary>")
     def sketched(texts: pa.Array) -> pa.Array:
         sizes, digests, leading = [], [], []
-        for group in text_groups(texts.to_pylist()):
+        for group in text_groups(texts):
             for text in group:
                 found = shingle_set(text, width)
                 sizes.append(len(found))

@@ -20,39 +20,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .corpus import read_table, text_groups, tokenizer_file, utf8, written
+from .corpus import WordMemory, read_table, text_groups, tokenizer_file, utf8, written
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 CLOSING_ID = 0
 PIECES_PER_GROUP = 8192
-# Words whose ids a task keeps; when full, it starts again, which costs time but changes no id.
-KEPT_WORDS = 1_000_000
+
+WORDS_AT_ONCE = 5000
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(content: bytes) -> tuple[Tokenizer, dict[bytes, bytes]]:
+def _word_ids(content: bytes) -> WordMemory:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    return Tokenizer.from_str(content.decode()), {}
+    tokenizer = Tokenizer.from_str(content.decode())
+
+    def encoded(words: list[bytes]) -> list[bytes]:
+        ids = []
+        for at in range(0, len(words), WORDS_AT_ONCE):  # the library's results are far larger than the ids
+            part = [w.decode("utf-8", "replace") for w in words[at : at + WORDS_AT_ONCE]]
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            ids += [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return ids
+
+    return WordMemory(encoded)
 
 
-def packed_ids(texts: list[bytes], content: bytes) -> list[bytes]:
+def packed_ids(texts: pa.Array, content: bytes) -> list[bytes]:
     """Each text's token ids as little-endian unsigned 32-bit numbers, without the closing id.
 
     The vocabulary's pre-tokens never hold white space, so a text's ids are those of its words in turn,
     and each task encodes a word once.
     """
-    tokenizer, known = _tokenizer(content)
     ids = []
     for group in text_groups(texts):
         split = [text.split() for text in group]
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        known = _word_ids(content).of(split)
         ids += [b"".join(map(known.__getitem__, words)) for words in split]
     return ids
 
@@ -200,7 +205,7 @@ def token_pieces(
 
     @F.arrow_udf(PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
-        found = [cut(ids + closing, size) for ids in packed_ids(texts.to_pylist(), content.value)]
+        found = [cut(ids + closing, size) for ids in packed_ids(texts, content.value)]
         return pa.array(found, pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})))
 
     return docs.select(F.col(id_col).alias("doc_id"), F.inline(pieces(utf8(F.col(text_col)))))

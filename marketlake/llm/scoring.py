@@ -44,7 +44,19 @@ def _lattice(content: bytes) -> Lattice:
     return Lattice(read_pieces(content)[0])
 
 
-def _texts(words: pa.Array) -> list[str]:
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.Table]:
+    """Batches put together, so that many words of one length run through the lattice at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _texts(words: pa.ChunkedArray) -> list[str]:
     return [w.decode("utf-8", "replace") for w in words.to_pylist()]
 
 
@@ -82,7 +94,7 @@ def piece_probabilities(words: DataFrame, content: bytes, rounds: int = ROUNDS)
         def used(batches: Iterator[pa.RecordBatch], logs: np.ndarray = logs) -> Iterator[pa.RecordBatch]:
             lattice = _lattice(shared.value)
             total = np.zeros(lattice.size)
-            for batch in batches:
+            for batch in _joined(batches):
                 total += lattice.expected_counts(_texts(batch["word"]), np.ones(len(batch)), logs)
             pieces = np.flatnonzero(total)
             yield pa.record_batch([pa.array(pieces, pa.int32()), pa.array(total[pieces])], ["piece", "used"])
@@ -132,9 +144,9 @@ def score_texts(
 
     def evaluated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, logs = shared.value
-        for batch in batches:
+        for batch in _joined(batches):
             found = scores(batch["seen"].to_numpy(), _lattice(content).log_probabilities(_texts(batch["word"]), logs))
-            yield pa.record_batch([batch["word"], batch["seen"], *map(pa.array, found)], ["word", "seen", "base", "score"])
+            yield from batch.append_column("base", pa.array(found[0])).append_column("score", pa.array(found[1])).to_batches()
 
     scored = written(words.mapInArrow(evaluated, "word binary, seen long, base double, score double"), "scored-words")
     frequent = scored.orderBy(F.desc("seen"), "word").limit(frequent_words).toArrow()
@@ -161,7 +173,7 @@ def score_texts(
         rare = pa.list_(pa.struct({"word": pa.binary(), "times": pa.int32()}))
         fields = {"tokens": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64(), "rare": rare}
         # Groups of texts become Arrow arrays one by one, so their words are not all Python objects at once.
-        parts = [pa.array([partial(text) for text in group], pa.struct(fields)) for group in text_groups(texts.to_pylist())]
+        parts = [pa.array([partial(text) for text in group], pa.struct(fields)) for group in text_groups(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
     found = docs.select(F.col(id_col).alias("doc_id"), hidden.alias("held_out"), partials(utf8(F.col(text_col))).alias("p"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-# Words whose hashes a task keeps; when full, it starts again.
-KEPT_WORDS = 250_000
+from .corpus import WordMemory
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_known: dict[bytes, int] = {}
+_hashes = WordMemory(lambda words: map(xxhash.xxh3_64_intdigest, words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -23,10 +23,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    if len(_known) > KEPT_WORDS:
-        _known.clear()
-    _known.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words).difference(_known))
-    hashes = np.fromiter(map(_known.__getitem__, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(_hashes.of([words]).__getitem__, words), dtype=np.uint64, count=len(words))
     width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for i in range(width):

@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .corpus import read_table, text_groups, tokenizer_file, utf8
+from .corpus import WordMemory, read_table, text_groups, tokenizer_file, utf8
 
 VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
-# Words whose counts a task keeps; when full, it starts again, which costs time but changes no count.
-KEPT_WORDS = 1_000_000
 
 _NO_PAIR = np.int64(1) << 40
 # Letters up to this code point are in composed form already and classed alike by every Unicode version.
@@ -139,20 +137,16 @@ def _shown_bytes() -> list[str]:
 
 
 @lru_cache(maxsize=2)
-def _merger(content: bytes) -> tuple[PairMerger, dict[bytes, int]]:
-    return PairMerger(content), {}
+def _counts(content: bytes) -> WordMemory:
+    return WordMemory(PairMerger(content).count_words)
 
 
-def token_lengths(texts: list[bytes], content: bytes) -> list[int]:
+def token_lengths(texts: pa.Array, content: bytes) -> list[int]:
     """Number of tokens of each text under the vocabulary file ``content``."""
-    merger, known = _merger(content)
     counts = []
     for group in text_groups(texts):
         split = [text.split() for text in group]
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, merger.count_words(new), strict=True))
+        known = _counts(content).of(split)
         counts += [sum(map(known.__getitem__, words)) for words in split]
     return counts
 
@@ -175,7 +169,7 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(token_lengths(texts.to_pylist(), content.value), pa.int64())
+        return pa.array(token_lengths(texts, content.value), pa.int64())
 
     text = utf8(F.col(text_col))
     counted = docs.select(
