@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 def test_keep_best_is_limited_before_the_shuffle(spark, small_dir):
-    plan = _plan(jobs.rebuild_history_full(spark, small_dir))
+    plan = _plan(jobs._history(MarketTables(spark, small_dir)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
