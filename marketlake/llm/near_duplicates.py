@@ -136,7 +136,7 @@ def _shared_leading(sets: DataFrame) -> DataFrame:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A batch's shingles by the task that counts them. Those frequent in the batch go there once, and
-        their rows are told apart by the negative task."""
+        their rows are spread over negative tasks, which have nothing to count."""
         for batch in batches:
             parts = [np.frombuffer(b, dtype=np.uint64) for b in batch["leading"].to_pylist()]
             if not parts:
@@ -145,29 +145,27 @@ def _shared_leading(sets: DataFrame) -> DataFrame:
             shingles, place, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
             often = times > FREQUENT
             known = often[place]
-            yield _blobs(np.full(int(known.sum()), -1), shingles[place[known]], rows[known])
+            spread = (mixed(rows[known].astype(np.uint64)) % np.uint64(tasks)).astype(np.int64)
+            yield _blobs(-1 - spread, shingles[place[known]], rows[known])
             shingles = np.concatenate([shingles[place[~known]], shingles[often]])
             rows = np.concatenate([rows[~known], np.full(int(often.sum()), -1)])
             yield _blobs((mixed(shingles) % np.uint64(tasks)).astype(np.int64), shingles, rows)
 
-    def counted(table: pa.Table) -> pa.Table:
+    def counted(key: tuple, table: pa.Table) -> pa.Table:
         shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), dtype=np.uint64)
         rows = np.frombuffer(b"".join(table["rows"].to_pylist()), dtype=np.int64)
+        if key[0].as_py() < 0:
+            return _rows(rows, shingles, np.ones(len(rows), dtype=bool))
         _, place, times = np.unique(shingles, return_inverse=True, return_counts=True)
         frequent = times > FREQUENT
         frequent[place[rows < 0]] = True
         kept = (rows >= 0) & ((times > 1) | frequent)[place]
         return _rows(rows[kept], shingles[kept], frequent[place[kept]])
 
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, shingles in zip(batch["rows"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
-                rows = np.frombuffer(rows, dtype=np.int64)
-                yield from _rows(rows, np.frombuffer(shingles, dtype=np.uint64), np.ones(len(rows), dtype=bool)).to_batches()
-
-    packed = sets.select("row", "leading").mapInArrow(dealt, "task long, shingles binary, rows binary")
-    schema = "row long, shingle long, frequent boolean"
-    return packed.where("task >= 0").groupBy("task").applyInArrow(counted, schema).unionByName(packed.where("task < 0").mapInArrow(unpacked, schema))
+    # What is frequent in a batch depends on its rows. So each batch is dealt once for all tasks, and rows are in a
+    # fixed order, for a batch that is dealt again after a failure to be the same.
+    packed = sets.select("row", "leading").sortWithinPartitions("row").mapInArrow(dealt, "task long, shingles binary, rows binary")
+    return packed.groupBy("task").applyInArrow(counted, "row long, shingle long, frequent boolean")
 
 
 def _blobs(tasks: np.ndarray, shingles: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:

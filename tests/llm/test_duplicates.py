@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import exact_dedup
-from marketlake.llm.near_duplicates import link_similar_texts
+from marketlake.llm.near_duplicates import _shared_leading, link_similar_texts
 
 
 def lowered(text: str | None) -> bytes:
@@ -90,3 +92,24 @@ def test_no_link_is_lost(spark, width, percent):
 
 def test_no_texts_no_groups(spark):
     assert link_similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_shingles_do_not_depend_on_the_order_of_rows(spark):
+    """Rows come in another order each time they are read, and about half of the batches find a shingle frequent."""
+    rng = np.random.default_rng(2)
+    sets = [np.flatnonzero(rng.random(60) < 0.5).astype(np.uint64) for _ in range(1280)]
+
+    def reordered(batches):
+        table = pa.Table.from_batches(batches)
+        yield from table.take(np.random.default_rng().permutation(len(table))).to_batches()
+
+    table = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "row long, leading binary").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "128")
+    try:
+        got = _shared_leading(table.mapInArrow(reordered, table.schema)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.row, r.shingle) for r in got) == [(i, int(x)) for i, s in enumerate(sets) for x in s]
+    assert all(r.frequent for r in got)
