@@ -111,7 +111,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, width: int, overlap: Overlap, id_col: str, text_col: str) -> DataFrame:
-    """``row, doc_id, size, digest, leading`` of every text; ``row`` tells rows apart that repeat an identifier."""
+    """``row, doc_id, text_hash, size, digest, leading`` of every text; ``row`` tells rows apart that repeat an identifier."""
 
     @F.arrow_udf("struct<size:long,digest:binary,leading:binary>")
     def sketched(texts: pa.Array) -> pa.Array:
@@ -125,8 +125,9 @@ def _sketches(docs: DataFrame, width: int, overlap: Overlap, id_col: str, text_c
         columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(leading, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["size", "digest", "leading"])
 
-    made = docs.select(F.col(id_col).alias("doc_id"), sketched(utf8(F.col(text_col))).alias("s"))
-    return written(made.select("doc_id", "s.*").withColumn("row", F.monotonically_increasing_id()), "sketches")
+    text = utf8(F.col(text_col))
+    made = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sketched(text).alias("s"))
+    return written(made.select("doc_id", "text_hash", "s.*").withColumn("row", F.monotonically_increasing_id()), "sketches")
 
 
 def _shared_leading(sets: DataFrame) -> DataFrame:
@@ -209,26 +210,34 @@ def _families(sets: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _similar(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """``a, b``: each member and the first one it is linked with in its block. ``members``: ``row, doc_id, digest, family``."""
+    """``a, b``: each member and the first one it is linked with in its block. ``members``: ``row, doc_id, text_hash, digest, family``."""
     sizes = members.groupBy("family").agg(F.count("*").alias("sets"))
     # Large families are dealt to blocks, and every two blocks of a family meet in one task.
     placed = members.join(sizes, "family").withColumn("blocks", F.ceil(F.col("sets") / SETS_PER_BLOCK))
     placed = written(placed.withColumn("block", F.pmod(F.xxhash64("row"), "blocks")), "members")
     tasks = max(1, placed.count() // SETS_PER_BLOCK)
 
-    @F.arrow_udf("struct<digest:binary,shingles:binary>")
-    def whole(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(text.as_py(), width).tobytes() for text in texts]
-        digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
-        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], ["digest", "shingles"])
-
-    texts = docs.select(F.col(id_col).alias("doc_id"), utf8(F.col(text_col)).alias("text"))
-    # Rows may repeat an identifier with another text; the digest tells them apart.
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The set of each member, a few texts at a time, so that no more sets than theirs are held."""
+        for batch in batches:
+            start = 0
+            for group in text_groups(batch["text"]):
+                part = batch.slice(start, len(group))
+                start += len(group)
+                sets = [shingle_set(text, width).tobytes() for text in group]
+                right = [hashlib.blake2b(s, digest_size=16).digest() == d for s, d in zip(sets, part["digest"].to_pylist(), strict=True)]
+                kept = part.select(["row", "family", "blocks", "block"]).append_column("shingles", pa.array(sets, pa.binary()))
+                yield kept.filter(pa.array(right, pa.bool_()))
+
+    text = utf8(F.col(text_col))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # Rows may repeat an identifier, or have none, with another text. The hash keeps most of those apart, the digest all.
+    same = F.expr("t.doc_id <=> m.doc_id AND t.text_hash = m.text_hash")
     found = (
-        texts.join(bounded_broadcast(placed, BROADCAST_ROWS), "doc_id")
-        .withColumn("whole", whole("text"))
-        .where("whole.digest = digest")
-        .select("row", "family", "blocks", "block", "whole.shingles")
+        texts.alias("t")
+        .join(bounded_broadcast(placed, BROADCAST_ROWS).alias("m"), same)
+        .select("row", "family", "blocks", "block", "digest", "text")
+        .mapInArrow(whole, "row long, family long, blocks long, block long, shingles binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
@@ -256,16 +265,18 @@ def link_similar_texts(
     are linked when their sets share at least ``percent`` in a hundred of all shingles that either has. Returns
     ``doc_id, n_shingles, component_id``, one row per input row: the size of the set and the smallest identifier
     that chains of links reach. Null texts and texts without words have no shingles and no links. Rows that repeat
-    an identifier are texts of their own. Other columns of the input are not carried and may have any name.
+    an identifier or have none are texts of their own; a null is reached only where no identifier is. Other columns of the input are not carried and may have any name.
     """
     overlap = Overlap(percent)
     sketches = _sketches(docs, width, overlap, id_col, text_col)
-    equal = sketches.where("size > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("texts"))
-    equal = written(equal.select("digest", "first.*", "texts"), "sets")
+    # A row without identifier stands for its set only if all rows of the set have none.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "text_hash")).alias("first")
+    equal = sketches.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("texts"))
+    equal = written(equal.select("digest", "first.doc_id", "first.row", "first.text_hash", "texts"), "sets")
     copies = sketches.select("row", "digest").join(bounded_broadcast(equal.where("texts > 1"), BROADCAST_ROWS).select("digest", F.col("row").alias("kept")), "digest")
     sets = sketches.where("size > 0").join(bounded_broadcast(copies.where("row <> kept").select("row"), BROADCAST_ROWS), "row", "left_anti")
 
-    members = equal.join(_families(sets, overlap), "row").select("row", "doc_id", "digest", "family")
+    members = equal.join(_families(sets, overlap), "row").select("row", "doc_id", "text_hash", "digest", "family")
     groups = connected_components(_similar(docs, members, width, percent, id_col, text_col))
 
     joined = equal.join(groups, equal["row"] == groups["node"], "left").select("digest", "doc_id", "texts", F.coalesce("component", "row").alias("group"))

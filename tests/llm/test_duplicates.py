@@ -113,3 +113,14 @@ def test_shared_shingles_do_not_depend_on_the_order_of_rows(spark):
         spark.conf.set(setting, before)
     assert sorted((r.row, r.shingle) for r in got) == [(i, int(x)) for i, s in enumerate(sets) for x in s]
     assert all(r.frequent for r in got)
+
+
+def test_rows_without_identifier_are_linked_like_others(spark):
+    text = lambda name, last: " ".join([*(f"{name}{i}" for i in range(60)), last])
+    rows = [(1, text("a", "x")), (2, text("a", "x")), (None, text("a", "x")), (7, text("a", "y"))]
+    rows += [(None, text("b", "x")), (None, text("b", "x")), (9, text("b", "y")), (8, text("b", "z"))]
+    rows += [(None, text("c", "x")), (None, text("c", "y")), (None, text("d", "x")), (3, text("e", "x"))]
+    got = link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter(
+        [(1, 1), (2, 1), (None, 1), (7, 1), (None, 8), (None, 8), (9, 8), (8, 8), (None, None), (None, None), (None, None), (3, 3)]
+    )
