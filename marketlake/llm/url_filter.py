@@ -28,7 +28,7 @@ TOLERANCE = 1e-6
 # A host is blocked when its distrust is more than this share of its trust and distrust together.
 DISTRUST_SHARE = 0.5
 
-LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s<>][^"'\s<>]*)"""
 
 
 def lower_ascii(text: Column) -> Column:
@@ -54,11 +54,19 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return found
 
 
-def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``source, target, links`` between different hosts, from the absolute links of all pages."""
-    targets = F.transform(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1)), lower_ascii)
-    links = pages.select(host_of(F.col(url_col)).alias("source"), F.explode(targets).alias("target"))
-    return links.where("source <> '' AND source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
+def host_links(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``source, target, links, allow, block`` between different hosts, from the absolute links of all pages.
+
+    ``allow`` and ``block`` count the links whose address a rule decides that way.
+    """
+    found = F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1)))
+    links = pages.select(host_of(F.col(url_col)).alias("source"), found.alias("link")).withColumn("link", F.concat(F.lit(":"), "link"))
+    links = links.select("source", host_of(F.col("link")).alias("target"), path_of(F.col("link")).alias("path")).where("source <> '' AND source <> target")
+    # A link to a bare host leads to its front page.
+    path = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
+    verdict = matching_rule(F.col("target"), path, rules)["verdict"]
+    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block")]
+    return links.withColumn("verdict", verdict).groupBy("source", "target").agg(F.count("*").alias("links"), *counts)
 
 
 def spread_scores(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS, tolerance: float = TOLERANCE) -> DataFrame:
@@ -110,10 +118,13 @@ def judge_pages(
     parts = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     ruled = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
 
-    # A host seeds trust or distrust if rules decide most of its pages that way.
+    # A host seeds trust or distrust if rules decide most of its pages that way, or most links to it if it has no page here.
     share = lambda verdict: F.avg(F.when(F.col("found.verdict") == verdict, 1.0).otherwise(0.0))
     hosts = written(ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")), "hosts")
-    links = written(host_links(pages, url_col, html_col), "links")
+    links = written(host_links(pages, rules, url_col, html_col), "links")
+    part = lambda verdict: F.sum(verdict) / F.sum("links")
+    linked = links.groupBy(F.col("target").alias("host")).agg(part("allow").alias("trust"), part("block").alias("distrust"))
+    hosts = written(hosts.unionByName(linked.join(hosts, "host", "left_anti")), "hosts")
     seeds, edges = [], []
     for kind, source, target in (("trust", "source", "target"), ("distrust", "target", "source")):
         chosen = hosts.where(F.col(kind) > 0.5)

@@ -115,6 +115,18 @@ def test_rules_first_then_links(spark):
     assert url_filter.judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_hosts_known_only_from_links_are_seeds(spark):
+    rows = [
+        (1, "http://friend.com/", "<a href='http://SPAM.net'>x"),
+        (2, "http://fan.com/", '<a href="https://example.com/de/a?b#c">'),
+        (3, "http://other.com/", '<a href="https://example.org/en/">'),
+        (4, "http://reader.com/", '<a href="http://paper.org/fr/x"><a href="http://shop.com/x">'),
+        (5, "http://shop.com/", None),
+    ]
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 200)] + [(300, 300), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
