@@ -46,16 +46,19 @@ def dictionaries(
     """A dictionary for each language from a bounded sample of the labelled rows.
 
     The sample is the ``SAMPLE_DOCUMENTS`` documents of each language whose identifiers hash lowest, the
-    same on every run. Only identifiers are ranked; texts are read for the chosen ones.
+    same on every run, and of each an excerpt from a place that its identifier decides. Only identifiers are ranked; texts are read for the chosen ones.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     labels = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND id IS NOT NULL")
     chosen = [row.id for row in labels.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS).collect()]
     if not chosen:
         return {}
+    # An excerpt starts anywhere in its text, so that no part of long texts is left out of the dictionary.
+    last = F.greatest(F.length(text_col) - 2 * EXCERPT_BYTES, F.lit(0)) + 1
+    excerpt = F.substring(text_col, F.pmod(F.xxhash64(id_col, F.lit("start")), last).cast("int") + 1, F.lit(2 * EXCERPT_BYTES))
     excerpts = (
         labelled.where(F.col(id_col).isin(chosen) & F.col(lang_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, 4 * EXCERPT_BYTES).alias("text"))
+        .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), excerpt.alias("text"))
         .collect()
     )
     found: dict[str, bytes] = {}

@@ -123,7 +123,7 @@ def mix_sources(
         sized.alias("d")
         .join(catalog.alias("c"), F.expr("d.source <=> c.source"))
         .select("doc_id", "d.source", "size", "source_no", "source_size", "target", "shards")
-        # Repeated identifiers spread by their size as well as they can; each shard orders its rows fully.
+        # Rows that repeat an identifier meet in one shard, where their sizes decide the order.
         .withColumn("shard", F.pmod(order, F.col("shards")))
     )
     blocks = F.when(F.col("words") > 0, F.greatest(F.lit(1), F.round(F.col("words") / block_words))).otherwise(0).cast("long")
@@ -153,10 +153,12 @@ def mix_sources(
 
     id_type = sized.schema["doc_id"].dataType.simpleString()
     return (
-        dealt.withColumn("order", order)
+        # Identifiers travel as text: pandas would turn a column of numbers with a null into inexact floats.
+        dealt.withColumns({"order": order, "doc_id": F.col("doc_id").cast("string")})
         .groupBy("source_no", "shard")
         .cogroup(shares.groupBy("source_no", "shard"))
-        .applyInPandas(take, f"doc_id {id_type}, source string, size long, source_size long, target double, taken long")
+        .applyInPandas(take, "doc_id string, source string, size long, source_size long, target double, taken long")
+        .withColumn("doc_id", F.col("doc_id").cast(id_type))
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import bounded_broadcast
 from .components import connected_components
 from .corpus import read_table, text_groups, utf8, written
-from .shingles import mixed, shingle_set
+from .shingles import mixed, shingle_set, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -114,16 +114,18 @@ def _sketches(docs: DataFrame, width: int, overlap: Overlap, id_col: str, text_c
     """``row, doc_id, text_hash, size, digest, leading`` of every text; ``row`` tells rows apart that repeat an identifier."""
 
     @F.arrow_udf("struct<size:long,digest:binary,leading:binary>")
-    def sketched(texts: pa.Array) -> pa.Array:
-        sizes, digests, leading = [], [], []
-        for group in text_groups(texts):
-            for text in group:
-                found = shingle_set(text, width)
-                sizes.append(len(found))
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                leading.append(found[: int(overlap.prefix(len(found)))].tobytes())
-        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(leading, pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["size", "digest", "leading"])
+    def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = word_hashes()
+        for texts in batches:
+            sizes, digests, leading = [], [], []
+            for group in text_groups(texts):
+                for text in group:
+                    found = shingle_set(text, width, hashes)
+                    sizes.append(len(found))
+                    digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+                    leading.append(found[: int(overlap.prefix(len(found)))].tobytes())
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(leading, pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["size", "digest", "leading"])
 
     text = utf8(F.col(text_col))
     made = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sketched(text).alias("s"))
@@ -219,12 +221,13 @@ def _similar(docs: DataFrame, members: DataFrame, width: int, percent: int, id_c
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The set of each member, a few texts at a time, so that no more sets than theirs are held."""
+        hashes = word_hashes()
         for batch in batches:
             start = 0
             for group in text_groups(batch["text"]):
                 part = batch.slice(start, len(group))
                 start += len(group)
-                sets = [shingle_set(text, width).tobytes() for text in group]
+                sets = [shingle_set(text, width, hashes).tobytes() for text in group]
                 right = [hashlib.blake2b(s, digest_size=16).digest() == d for s, d in zip(sets, part["digest"].to_pylist(), strict=True)]
                 kept = part.select(["row", "family", "blocks", "block"]).append_column("shingles", pa.array(sets, pa.binary()))
                 yield kept.filter(pa.array(right, pa.bool_()))

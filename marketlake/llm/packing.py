@@ -10,56 +10,36 @@ pieces together, so the result stays as tight at any size while no task holds mo
 
 from __future__ import annotations
 
-import os
 import zlib
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from .corpus import WordMemory, read_table, text_groups, tokenizer_file, utf8, written
+from .token_counts import pair_merger
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 CLOSING_ID = 0
 PIECES_PER_GROUP = 8192
 
-WORDS_AT_ONCE = 5000
-
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
-@lru_cache(maxsize=2)
-def _word_ids(content: bytes) -> WordMemory:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    tokenizer = Tokenizer.from_str(content.decode())
-
-    def encoded(words: list[bytes]) -> list[bytes]:
-        ids = []
-        for at in range(0, len(words), WORDS_AT_ONCE):  # the library's results are far larger than the ids
-            part = [w.decode("utf-8", "replace") for w in words[at : at + WORDS_AT_ONCE]]
-            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids += [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-        return ids
-
-    return WordMemory(encoded)
-
-
-def packed_ids(texts: pa.Array, content: bytes) -> list[bytes]:
+def packed_ids(texts: pa.Array, ids: WordMemory) -> Iterator[bytes]:
     """Each text's token ids as little-endian unsigned 32-bit numbers, without the closing id.
 
-    The vocabulary's pre-tokens never hold white space, so a text's ids are those of its words in turn,
-    and each task encodes a word once.
+    The vocabulary's pre-tokens never hold white space, so a text's ids are those of its words in turn;
+    ``ids`` knows those of words.
     """
-    ids = []
     for group in text_groups(texts):
         split = [text.split() for text in group]
-        known = _word_ids(content).of(split)
-        ids += [b"".join(map(known.__getitem__, words)) for words in split]
-    return ids
+        known = ids.of(split)
+        for words in split:
+            yield b"".join(map(known.__getitem__, words))
 
 
 def cut(ids: bytes, size: int) -> list[dict]:
@@ -144,12 +124,14 @@ class Bins:
         for i in own[np.argsort(-self.lengths[own])].tolist():
             if self.bin_of[i] == at:
                 improved |= self._place([i], at, pieces)
+        # Two for one: pairs of equal length are alike, so one of each summed length is tried, longest first.
         own = pieces[self.bin_of[pieces] == at]
-        if 2 <= len(own) <= 16:
-            for a in range(len(own)):
-                for b in range(a + 1, len(own)):
-                    if self.bin_of[own[a]] == at == self.bin_of[own[b]]:
-                        improved |= self._place([int(own[a]), int(own[b])], at, pieces)
+        first, second = np.triu_indices(len(own), 1)
+        pairs = np.unique(self.lengths[own[first]] + self.lengths[own[second]], return_index=True)[1]
+        for pair in pairs[::-1].tolist():
+            given = [int(own[first[pair]]), int(own[second[pair]])]
+            if (self.bin_of[given] == at).all():
+                improved |= self._place(given, at, pieces)
         return improved
 
     def _place(self, given: list[int], at: int, pieces: np.ndarray) -> bool:
@@ -204,9 +186,11 @@ def token_pieces(
     closing = CLOSING_ID.to_bytes(4, "little")
 
     @F.arrow_udf(PIECES)
-    def pieces(texts: pa.Array) -> pa.Array:
-        found = [cut(ids + closing, size) for ids in packed_ids(texts, content.value)]
-        return pa.array(found, pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})))
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordMemory(pair_merger(content.value).pack_words)
+        piece = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
+        for texts in batches:
+            yield pa.array([cut(ids + closing, size) for ids in packed_ids(texts, known)], pa.list_(piece))
 
     return docs.select(F.col(id_col).alias("doc_id"), F.inline(pieces(utf8(F.col(text_col)))))
 

@@ -8,7 +8,11 @@ import xxhash
 from .corpus import WordMemory
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_hashes = WordMemory(lambda words: map(xxhash.xxh3_64_intdigest, words))
+
+
+def word_hashes() -> WordMemory:
+    """Hashes of the words that one task meets."""
+    return WordMemory(lambda words: map(xxhash.xxh3_64_intdigest, words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -18,12 +22,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
+def shingle_set(text: bytes, width: int, words_hashed: WordMemory) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words, A-Z lower-cased; a shorter text is one run."""
     words = text.lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_hashes.of([words]).__getitem__, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(words_hashed.of([words]).__getitem__, words), dtype=np.uint64, count=len(words))
     width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for i in range(width):

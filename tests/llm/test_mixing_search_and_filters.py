@@ -42,6 +42,12 @@ def test_mix_takes_what_sources_should_give(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_large_identifiers_beside_a_missing_one(spark):
+    ids = [2**60 + i for i in range(40)] + [None]
+    docs = spark.createDataFrame([(i, "some words here", "a") for i in ids], "doc_id long, text string, source string")
+    assert {r.doc_id for r in mixing.mix_sources(docs).collect()} == set(ids)
+
+
 def test_neighbours_are_nearly_all_found(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(3000, 24))

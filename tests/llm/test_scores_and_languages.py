@@ -88,3 +88,11 @@ def test_languages_of_unseen_texts(spark):
     assert all(tuple(r.p) == ("und", 0.0, False) for r in got if r.doc_id >= 1000)
     assert language.dictionaries(docs.limit(0)) == {}
     assert language.classify("some text", ())["lang"] == "und"
+
+
+def test_dictionaries_learn_from_all_parts_of_texts(spark):
+    """Every text starts alike; what tells its language comes later."""
+    rng = random.Random(6)
+    rows = [(i, "0 " * 3000 + speech(rng, ["the", "ing", "and"], 3000), "aa") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(language.dictionaries(docs)["aa"]) > 1000

@@ -62,3 +62,13 @@ def test_search_empties_sequences_that_best_fit_leaves():
     assert bins.fewest() <= len(used) < before
     assert (np.bincount(bins.bin_of, lengths) <= 2048).all()
     assert len(packing.pack(np.array([], dtype=np.int64), 2048)[0]) == 0
+
+
+def test_two_short_pieces_go_for_a_long_one():
+    """A sequence of many short pieces gives two of them for one that leaves it emptier."""
+    lengths = np.array([60] * 17 + [1928, 110])
+    bins = packing.Bins(lengths, 2048)
+    bins.bin_of = np.array([0] * 17 + [1, 1])
+    bins.free = np.array([2048 - 1020, 10])
+    assert bins._spread(0, np.arange(len(lengths)))
+    assert bins.free.tolist() == [1038, 0] and np.bincount(bins.bin_of, bins.lengths).tolist() == [1010, 2048]
