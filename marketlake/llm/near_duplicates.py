@@ -16,15 +16,14 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
 from .components import connected_components
 from .corpus import read_table, text_groups, utf8, written
 from .shingles import mixed, shingle_set, word_hashes
+from .similar_sets import group_similar
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -32,8 +31,6 @@ PERCENT = 80
 # itself instead of sending them all to the task that counts the shingle.
 FREQUENT = 64
 SHINGLES_PER_TASK = 400_000
-SETS_PER_BLOCK = 256
-BROADCAST_ROWS = 500_000
 
 
 class Overlap:
@@ -83,33 +80,6 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, band: int, overlap: O
     return mixed(np.unique(np.concatenate(keys)) + np.uint64(band))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest place of a set that chains of similar sets lead to."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    number = np.cumsum(times > 1) - 1
-    shared = times[place] > 1
-    owner, place = owner[shared], number[place[shared]]
-    both = np.zeros((len(sets), len(sets)))
-    order = np.argsort(place, kind="stable")
-    owner, place = owner[order], place[order]
-    columns = max(64, (1 << 22) // len(sets))
-    for first in range(0, int(place[-1]) + 1 if len(place) else 0, columns):
-        part = slice(*np.searchsorted(place, [first, first + columns]))
-        holds = np.zeros((len(sets), min(columns, int(place[-1]) + 1 - first)), dtype=np.float32)
-        holds[owner[part], place[part] - first] = 1
-        both += holds @ holds.T
-    similar = 100 * both >= percent * (sizes[:, None] + sizes - both)
-    np.fill_diagonal(similar, True)
-    root = np.arange(len(sets))
-    while True:
-        lower = np.where(similar, root, len(sets)).min(axis=1)
-        if (lower == root).all():
-            return root
-        root = lower
-
-
 def _sketches(docs: DataFrame, width: int, overlap: Overlap, id_col: str, text_col: str) -> DataFrame:
     """``row, doc_id, text_hash, size, digest, leading`` of every text; ``row`` tells rows apart that repeat an identifier."""
 
@@ -211,54 +181,6 @@ def _families(sets: DataFrame, overlap: Overlap) -> DataFrame:
     return connected_components(edges).select(F.expr("node div 2").alias("row"), F.col("component").alias("family"))
 
 
-def _similar(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """``a, b``: each member and the first one it is linked with in its block. ``members``: ``row, doc_id, text_hash, digest, family``."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("sets"))
-    # Large families are dealt to blocks, and every two blocks of a family meet in one task.
-    placed = members.join(sizes, "family").withColumn("blocks", F.ceil(F.col("sets") / SETS_PER_BLOCK))
-    placed = written(placed.withColumn("block", F.pmod(F.xxhash64("row"), "blocks")), "members")
-    tasks = max(1, placed.count() // SETS_PER_BLOCK)
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The set of each member, a few texts at a time, so that no more sets than theirs are held."""
-        hashes = word_hashes()
-        for batch in batches:
-            start = 0
-            for group in text_groups(batch["text"]):
-                part = batch.slice(start, len(group))
-                start += len(group)
-                sets = [shingle_set(text, width, hashes).tobytes() for text in group]
-                right = [hashlib.blake2b(s, digest_size=16).digest() == d for s, d in zip(sets, part["digest"].to_pylist(), strict=True)]
-                kept = part.select(["row", "family", "blocks", "block"]).append_column("shingles", pa.array(sets, pa.binary()))
-                yield kept.filter(pa.array(right, pa.bool_()))
-
-    text = utf8(F.col(text_col))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    # Rows may repeat an identifier, or have none, with another text. The hash keeps most of those apart, the digest all.
-    same = F.expr("t.doc_id <=> m.doc_id AND t.text_hash = m.text_hash")
-    found = (
-        texts.alias("t")
-        .join(bounded_broadcast(placed, BROADCAST_ROWS).alias("m"), same)
-        .select("row", "family", "blocks", "block", "digest", "text")
-        .mapInArrow(whole, "row long, family long, blocks long, block long, shingles binary")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.xxhash64("family")))
-    )
-
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        edges = []
-        for _, family in rows.drop_duplicates(["family", "row"]).sort_values("row").groupby("family"):
-            nodes = family["row"].to_numpy()
-            root = linked([np.frombuffer(s, dtype=np.uint64) for s in family["shingles"]], percent)
-            edges.append(pd.DataFrame({"a": nodes, "b": nodes[root]}))
-        return pd.concat(edges)
-
-    pairs = found.select("task", "low", "high", "row", "family", "shingles").groupBy("task", "low", "high").applyInPandas(compared, "a long, b long")
-    return pairs.where("a <> b")
-
-
 def link_similar_texts(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -272,22 +194,7 @@ def link_similar_texts(
     """
     overlap = Overlap(percent)
     sketches = _sketches(docs, width, overlap, id_col, text_col)
-    # A row without identifier stands for its set only if all rows of the set have none.
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "text_hash")).alias("first")
-    equal = sketches.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("texts"))
-    equal = written(equal.select("digest", "first.doc_id", "first.row", "first.text_hash", "texts"), "sets")
-    copies = sketches.select("row", "digest").join(bounded_broadcast(equal.where("texts > 1"), BROADCAST_ROWS).select("digest", F.col("row").alias("kept")), "digest")
-    sets = sketches.where("size > 0").join(bounded_broadcast(copies.where("row <> kept").select("row"), BROADCAST_ROWS), "row", "left_anti")
-
-    members = equal.join(_families(sets, overlap), "row").select("row", "doc_id", "text_hash", "digest", "family")
-    groups = connected_components(_similar(docs, members, width, percent, id_col, text_col))
-
-    joined = equal.join(groups, equal["row"] == groups["node"], "left").select("digest", "doc_id", "texts", F.coalesce("component", "row").alias("group"))
-    lowest = joined.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("sets"))
-    linked_sets = joined.join(lowest, "group").where("texts > 1 OR sets > 1").select("digest", "component_id")
-    found = sketches.select("doc_id", "size", "digest").join(bounded_broadcast(written(linked_sets, "groups"), BROADCAST_ROWS), "digest", "left")
-    component = F.when(F.col("size") > 0, F.col("component_id"))
-    return found.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(component, "doc_id").alias("component_id"))
+    return group_similar(docs, sketches, lambda sets: _families(sets, overlap), width, percent, id_col, text_col)
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup
+from marketlake.llm import circulant_minhash, exact_dedup
 from marketlake.llm.near_duplicates import _shared_leading, link_similar_texts
 
 
@@ -124,3 +124,22 @@ def test_rows_without_identifier_are_linked_like_others(spark):
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter(
         [(1, 1), (2, 1), (None, 1), (7, 1), (None, 8), (None, 8), (9, 8), (8, 8), (None, None), (None, None), (None, None), (3, 3)]
     )
+
+
+@pytest.mark.parametrize(("width", "percent"), [(2, 80), (5, 80), (3, 50)])
+def test_circulant_signatures_lose_no_link(spark, width, percent):
+    texts = near_texts()
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, keys string").repartition(3)
+    got = sorted(tuple(r) for r in circulant_minhash.find_near_copies(docs, width, percent).collect())
+    assert got == [(i, size, component, i == component) for i, size, component in components(texts, width, percent)]
+    assert circulant_minhash.find_near_copies(docs.limit(0)).count() == 0
+
+
+def test_signatures_estimate_similarity():
+    rng = np.random.default_rng(3)
+    for share in (0.2, 0.5, 0.9):
+        pool = rng.integers(0, 2**63, 2000, dtype=np.uint64)
+        both = int(2000 * share)
+        sets = [np.concatenate([pool[:both], half]) for half in np.array_split(pool[both:], 2)]
+        one, other = (circulant_minhash.signature(s, 512) for s in sets)
+        assert (one == other).mean() == pytest.approx(share, abs=0.08)
