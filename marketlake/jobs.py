@@ -69,9 +69,11 @@ def stale_manifest_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plan_file_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upload or skip for each local export file."""
+    """Upload or skip for each local export file; how many of each is reported under the run's folder."""
     t = _tables(spark, base_dir)
-    return catalog.plan_file_sync(t.local_files(), t.bucket_objects())
+    plan = catalog.plan_file_sync(t.local_files(), t.bucket_objects())
+    _report(new_work_dir(spark, "sync"), action_counts=plan.groupBy("action").count())
+    return plan
 
 
 def sync_upload_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -600,6 +602,7 @@ def _stream_quotes(spark: SparkSession, t: MarketTables, store: TradingTableStor
     source = quote_stream.snapshot_stream(spark, t.stream_path("quote_snapshots"))
     query = quote_stream.start_quote_stream(spark, source, store, f"{work}/checkpoint", work)
     query.awaitTermination()
+    _report(work, feed_counts=quote_stream.feed_counts(spark, work))
 
 
 def stream_quote_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,16 @@ def upsert_provisional(table: DataFrame, records: DataFrame) -> DataFrame:
     return untouched.unionByName(provisional_merge(touched, records))
 
 
+def not_yet_applied(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Records that the stored row of their key does not already hold, arrival time included."""
+    columns = [*S.FEED_MEASURES, "source_file", "loaded_at"]
+    stored = table.select(*KEY, *[F.col(c).alias(f"_held_{c}") for c in columns])
+    same = (records["date"] == stored["date"]) & (records["share_code"] == stored["share_code"])
+    for c in columns:
+        same &= records[c].eqNullSafe(stored[f"_held_{c}"])
+    return records.join(stored, same, "left_anti")
+
+
 def _differs(a: str, b: str) -> Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 

@@ -10,7 +10,7 @@ its text exactly as written. Everything after tokenising is native Spark.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -62,6 +62,18 @@ def snapshot_quarantine(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
     return bad_date.unionByName(bad_body)
 
 
+def _table_values(provider: str) -> list[Column]:
+    """A record's code, feed measures and source as the table holds them."""
+    return [
+        normalize_code(F.col("name")).alias("share_code"),
+        parse_plain_number(F.col("price"), S.PRICE_TYPE).alias("closing_vwap"),
+        parse_plain_number(F.col("change"), S.PRICE_TYPE).alias("price_change"),
+        parse_plain_number(F.col("volume"), S.VOLUME_TYPE).alias("total_shares_traded"),
+        traded_value(F.col("price"), F.col("volume"), S.VOLUME_TYPE).alias("total_value_traded"),
+        F.concat(F.lit(f"{S.FEED_PREFIX}{provider}:"), F.col("trade_date")).alias("source_file"),
+    ]
+
+
 def map_quote_records(tokens: DataFrame, provider: str = S.FEED_PROVIDER) -> DataFrame:
     """Table rows from parsed records of snapshots with a valid trade date; nameless records skipped.
 
@@ -69,21 +81,26 @@ def map_quote_records(tokens: DataFrame, provider: str = S.FEED_PROVIDER) -> Dat
     """
     valid = _records(tokens).withColumn("date", parse_trade_date(F.col("trade_date")))
     valid = valid.filter(F.col("date").isNotNull())
-    mapped = valid.select(
-        "path",
-        "pos",
-        "date",
-        normalize_code(F.col("name")).alias("share_code"),
-        parse_plain_number(F.col("price"), S.PRICE_TYPE).alias("closing_vwap"),
-        parse_plain_number(F.col("change"), S.PRICE_TYPE).alias("price_change"),
-        parse_plain_number(F.col("volume"), S.VOLUME_TYPE).alias("total_shares_traded"),
-        traded_value(F.col("price"), F.col("volume"), S.VOLUME_TYPE).alias("total_value_traded"),
-        F.concat(F.lit(f"{S.FEED_PREFIX}{provider}:"), F.col("trade_date")).alias("source_file"),
-        "landed_at",
-    )
+    mapped = valid.select("path", "pos", "date", *_table_values(provider), "landed_at")
     return mapped.filter(F.col("share_code").isNotNull() & (F.length("share_code") > 0))
 
 
+def feed_events(tokens: DataFrame, provider: str = S.FEED_PROVIDER) -> DataFrame:
+    """What snapshots bring, in one pass: each ``quote``, each ``skipped`` nameless record, and each snapshot's ``fault``.
+
+    Quotes carry the columns of ``map_quote_records``; ``snapshot`` is the path where something could not be applied.
+    """
+    date = parse_trade_date(F.col("trade_date"))
+    found = tokens.select("path", "trade_date", "landed_at", "pos", date.alias("date"), *_table_values(provider), "fault")
+    fault = F.when(F.col("date").isNull(), F.lit("bad_trade_date")).otherwise(F.col("fault"))
+    named = F.coalesce(F.length("share_code") > 0, F.lit(False))
+    kind = F.when(F.col("pos").isNull(), F.when(fault.isNotNull(), F.lit("fault"))).when(
+        F.col("date").isNotNull(), F.when(named, F.lit("quote")).otherwise(F.lit("skipped"))
+    )
+    found = found.withColumns({"kind": kind, "fault": fault}).filter(F.col("kind").isNotNull())
+    return found.withColumn("snapshot", F.when(F.col("kind") != "quote", F.col("path")))
+
+
 MAPPED_COLUMNS = ["path", "pos", "date", "share_code", *S.FEED_MEASURES, "source_file"]
 
 

@@ -105,16 +105,19 @@ def apply_snapshots(
     last = quotes.last_quote_per_code(mapped)
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.col("landed_at")
     records = stage(last.withColumn("loaded_at", stamp), f"{stage_dir}-records")
-    if records.limit(1).count() == 0:
-        return store.spark.createDataFrame([], "date date, share_code string, outcome string"), quarantine, mapped
-    years = _years_of(records)
-    table = store.read(years)
+    return apply_records(store, records, stage_dir), quarantine, mapped
+
+
+def apply_records(store: TradingTableStore, records: DataFrame, stage_dir: str) -> DataFrame:
+    """Apply one record per key, with its ``loaded_at``, under the provisional rule; returns each key's outcome."""
+    if records.isEmpty():
+        return store.spark.createDataFrame([], "date date, share_code string, outcome string")
+    table = store.read(_years_of(records))
     outcomes = stage(
         merge.feed_outcomes(table, records).select("date", "share_code", "outcome"), f"{stage_dir}-outcomes"
     )
-    merged = merge.upsert_provisional(table.drop("yr"), records)
-    store.replace_years(merged)
-    return outcomes, quarantine, mapped
+    store.replace_years(merge.upsert_provisional(table.drop("yr"), records))
+    return outcomes
 
 
 def ingest_quote_snapshot(

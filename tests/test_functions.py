@@ -87,3 +87,20 @@ def test_traded_value_is_exact(spark):
 def test_numbers_beyond_any_type_stay_out_of_range(spark):
     got = _one(spark, ["1e35", "-1e40", "1,234.5", "x", None], parse_unbounded_number)
     assert got[0] > 10**16 and got[1] < -(10**16) and got[2:] == [Decimal("1234.5"), None, None]
+
+
+def test_traded_value_of_numbers_of_any_length(spark):
+    rows = [
+        ("1.23456789012345678901", "1000000.0000000000000", "1234567.8901"),
+        ("1e99999999999", "2", None),
+        ("9" * 60 + "e-58", "1." + "1" * 50, "111.1111"),
+        ("0.00005", "-1", "-0.0001"),
+        ("1e20", "1e-12", "100000000.0000"),
+        ("1e10", "1e10", None),
+        ("000.0", "5", "0.0000"),
+        (None, "1", None),
+        ("1", "1,0", None),
+    ]
+    df = spark.createDataFrame([r[:2] for r in rows], "price string, volume string")
+    got = [r[0] for r in df.select(traded_value(F.col("price"), F.col("volume"), S.VOLUME_TYPE)).collect()]
+    assert got == [None if r[2] is None else Decimal(r[2]) for r in rows]

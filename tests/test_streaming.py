@@ -58,6 +58,38 @@ def test_quote_stream_restart_equals_batch(spark, work_dir, small_dir):
     assert [(q.path, q.fault) for q in quarantined] == [(bad[0], "bad_trade_date")]
 
 
+def test_snapshots_in_any_order_and_batches_equal_one_batch(spark, work_dir):
+    """Invented snapshots: later ones land in earlier batches, one is older than all, one has no name, one is broken."""
+    day, code = "2025-03-04", ["AAA", "BBB", "CCC"]
+    price = lambda codes, value: [{"name": c, "price": value, "change": 0, "volume": 1} for c in codes]
+    snapshots = [
+        _snapshot(day, 50, price(code, 5)),
+        _snapshot(day, 10, price([*code, "DDD", None], 1)),
+        _snapshot("2025-03-05", 1, price(code, 9)),
+        _snapshot(day, 40, price(code[:2], 4)),
+        _snapshot(day, 60, price(code[1:], 6)),
+    ]
+    broken = (f"quotes/trade_date={day}/broken.json", day, dt.datetime(2025, 3, 4), "[{")
+    stored = [(dt.date(2025, 3, 4), "AAA", "historical/2025/a.csv"), (dt.date(2025, 3, 4), "BBB", "api:quotefeed:2025-03-04")]
+    table = spark.createDataFrame(stored, "date date, share_code string, source_file string").select(
+        "date", "share_code", *[F.lit(None).cast(S.measure_type(c)).alias(c) for c in S.MEASURES], "source_file", F.lit(None).cast("timestamp").alias("loaded_at")
+    )
+    batch_store = TradingTableStore(spark, f"{work_dir}/batch")
+    batch_store.publish(table)
+    table_jobs.apply_snapshots(batch_store, spark.createDataFrame([*snapshots, broken], quote_stream.SNAPSHOT_SCHEMA), f"{work_dir}/stage-batch")
+
+    landing, store = f"{work_dir}/landing", TradingTableStore(spark, f"{work_dir}/table")
+    store.publish(table)
+    for rows in ([snapshots[0], broken], [snapshots[1]], [snapshots[2], snapshots[4]], [snapshots[3]]):
+        _land(spark, landing, rows)
+        source = quote_stream.snapshot_stream(spark, landing)
+        quote_stream.start_quote_stream(spark, source, store, f"{work_dir}/ckpt", work_dir).awaitTermination()
+    assert sorted(store.read().select(*S.TABLE_COLUMNS).collect(), key=str) == sorted(batch_store.read().select(*S.TABLE_COLUMNS).collect(), key=str)
+    assert {r.metric: r.value for r in quote_stream.feed_counts(spark, work_dir).collect()} == {
+        "mapped": 14, "skipped": 1, "quarantined": 1, "inserted": 5, "updated": 2, "blocked": 1,
+    }
+
+
 def test_combine_stream_restart_reprocesses_nothing(spark, work_dir, small_dir):
     t = MarketTables(spark, small_dir)
     objects = t.bucket_objects().orderBy("last_modified", "key").collect()
