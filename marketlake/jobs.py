@@ -17,12 +17,11 @@ from . import schema as S
 from .functions import is_feed_source, normalize_code, parse_trade_date
 from .operators import catalog, exports, merge, prices, quality, quotes, repair, reports
 from .plans import history as history_plans
-from .plans import table_jobs
+from .plans import landed, table_jobs
 from .session import new_work_dir
 from .sinks import TradingTableStore, documents
 from .sinks.storage import stage
 from .sources import MarketTables
-from .sources import files as raw_files
 from .streaming import exports as export_stream
 from .streaming import quotes as quote_stream
 
@@ -91,88 +90,33 @@ def file_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- raw export files ---------------------------------------------------------------------------
 
 
-def _landed(files: DataFrame, stage_at: str) -> tuple[DataFrame, DataFrame]:
-    """(listing with headers, lines) of raw export files, parsed once; a file with a fault has no header."""
-    named = catalog.list_export_files(files.withColumns({"size": F.octet_length("content").cast("long"), "header": F.lit(None).cast("array<string>")}))
-    contents = files.join(named.select("key"), "key", "left_semi")
-    records = stage(raw_files.file_records(contents), stage_at)
-    headers = records.filter("line_no = 0 OR fault IS NOT NULL").select(
-        F.col("file_key").alias("key"), F.when(F.col("fault").isNull(), raw_files.header_of(F.col("cells"))).alias("header"), "fault"
-    )
-    listing = named.drop("header").join(headers, "key", "left")
-    return listing, records.filter("line_no > 0").select("file_key", "line_no", "cells")
-
-
-def _rejected(listing: DataFrame) -> DataFrame:
-    """Files that give no rows and why: the reader's fault, else the header gate's reason."""
-    gate = catalog.header_gate(listing).filter("NOT accepted")
-    return gate.join(listing.select("key", "fault"), "key").select("key", F.coalesce("fault", "reason").alias("reason"))
-
-
 def read_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of the raw CSV and workbook exports as the 13 canonical text columns.
 
     Files without rows are reported with the reason under the run's folder.
     """
     work = new_work_dir(spark, "read-exports")
-    listing, lines = _landed(_tables(spark, base_dir).export_files(), f"{work}/records")
-    _report(work, rejected_files=_rejected(listing))
+    listing, lines = landed.parsed_exports(_tables(spark, base_dir).export_files(), f"{work}/records")
+    _report(work, rejected_files=landed.rejected_files(listing))
     return exports.canonical_export_cells(listing, lines)
 
 
-MANIFEST_NAME = ".processed_manifest.json"
-
-
-def _stored_state(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(manifest, history) that earlier runs left among raw files, of all folders together; unreadable state fails."""
-    name = catalog.file_name(F.col("key"))
-    # Guarded by the name itself: Spark may parse before it applies a filter on other columns.
-    document = F.when(name == MANIFEST_NAME, F.decode("content", "UTF-8"))
-    manifest = documents.manifest_entries(files.select(document.alias("value")))
-    records = raw_files.file_records(files.filter(name == S.COMBINED_OUTPUT_NAME))
-    readable = F.when(F.col("fault").isNull(), F.col("cells")).otherwise(F.raise_error(F.concat("file_key", F.lit(": "), F.col("fault"))))
-    records = records.select("file_key", "line_no", readable.alias("cells"))
-    headers = records.filter("line_no = 0").select("file_key", F.col("cells").alias("names"))
-    lines = records.filter("line_no IS NULL OR line_no > 0").join(F.broadcast(headers), "file_key")
-    text = lines.select(*[F.get("cells", F.array_position("names", c).cast("int") - 1).alias(c) for c in S.HISTORY_COLUMNS])
-    return manifest, exports.prepare_history(text)
-
-
 def combine_landed_files(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """History after one combine run over a bucket's raw files, from the history and manifest stored among them.
 
-    Writes the history as CSV and then the manifest, unless no new or changed file is accepted, and reports
+    Publishes both again as files for the next run, unless no new or changed file is accepted, and reports
     rejected files, unknown codes and a summary.
     """
     t = _tables(spark, base_dir)
     work = new_work_dir(spark, "combine-landed")
-    files = t.export_files()
-    manifest, stored = _stored_state(files)
-    manifest, stored = stage(manifest, f"{work}/old-manifest"), stage(stored, f"{work}/old-history")
-    done = files.select("key", "etag").join(manifest.select("key", "etag"), ["key", "etag"], "left_semi")
-    listing, lines = _landed(files.join(done.select("key"), "key", "left_anti"), f"{work}/records")
-    per_file = exports.dedup_within_file(exports.clean_export_rows(exports.canonical_export_cells(listing, lines)))
-    per_file = stage(per_file, f"{work}/new-rows")
-    history = stage(exports.merge_into_history(stored, per_file), f"{work}/history")
-    rejected = _rejected(listing)
-    accepted = listing.select("key", "etag").join(rejected, "key", "left_anti")
-    if not accepted.isEmpty():
-        documents.write_history_csv(history, f"{work}/complete_data")
-        rows = per_file.groupBy(F.col("source_file").alias("key")).agg(F.count("*").alias("rows"))
-        at = F.to_timestamp_ntz(F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S")))
-        recorded = accepted.join(rows, "key", "left").select("key", "etag", F.coalesce("rows", F.lit(0)).alias("rows"), at.alias("processed_at"))
-        kept = manifest.join(accepted, "key", "left_anti").dropDuplicates(["key"])
-        documents.write_manifest_json(kept.unionByName(recorded), f"{work}/{MANIFEST_NAME[1:]}")
-    known = t.known_codes().select("share_code")
-    totals = history.agg(F.count("*").alias("total_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    read = per_file.agg(F.count("*").alias("new_rows")).crossJoin(stored.agg(F.count("*").alias("stored_rows"))).crossJoin(totals)
-    _report(
-        work,
-        rejected_files=rejected,
-        unknown_codes=per_file.select("share_code").distinct().join(known, "share_code", "left_anti"),
-        summary=read.withColumn("dupes_removed", F.expr("new_rows + stored_rows - total_rows")),
-    )
-    return history
+    result = landed.combine_landed(t.export_files(), t.known_codes(), f"{work}/bucket", work, run_time)
+    _report(work, rejected_files=result.rejected, unknown_codes=result.unknown, summary=result.summary)
+    return result.history
+
+
+def audit_landed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where a bucket's stored history differs from what its export files yield today."""
+    return landed.audit_history(_tables(spark, base_dir).export_files(), new_work_dir(spark, "audit-landed"))
 
 
 # --- export lines and history -------------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -17,6 +19,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def copy_file(spark: SparkSession, path: str, to: str) -> None:
+    """Copy one file, byte by byte, to a new path."""
+    fs, source = _fs_and_path(spark, path)
+    other, target = _fs_and_path(spark, to)
+    util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    util.copy(fs, source, other, target, False, spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)
@@ -49,3 +59,20 @@ def stage(df, path: str):
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_file(lines: DataFrame, path: str) -> None:
+    """Write the one text column of ``lines``, held in order by one partition, as the file ``path``.
+
+    The file gets its name once it is whole, so a reader never sees half of it. A file of that name must not exist.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    parts = f"{path}-parts-{uuid.uuid4().hex}"
+    lines.write.text(parts)
+    fs, folder = _fs_and_path(spark, parts)
+    part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    if not fs.rename(part, _fs_and_path(spark, path)[1]):
+        raise OSError(f"could not give {part} the name {path}")
+    fs.delete(folder, True)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 
 import pytest
 from builders import CANONICAL
+from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.plans import landed
+from marketlake.sources import MarketTables
 from marketlake.sources import files as raw_files
 from marketlake.sources.export_documents import Unreadable, csv_records, file_records
 
@@ -56,11 +60,58 @@ def test_wide_header_keeps_blank_names(spark):
     assert rows["f/b.xls", None].fault == "unsupported_format"
 
 
-def test_combine_keeps_every_stored_and_incoming_key(spark, small_dir):
+def test_combine_keeps_every_stored_and_incoming_key(spark, small_dir, work_dir):
     history = jobs.combine_landed_files(spark, small_dir)
     keys = {(r.date, r.share_code) for r in history.select("date", "share_code").collect()}
     assert len(keys) == history.count()
-    manifest, stored = jobs._stored_state(jobs._tables(spark, small_dir).export_files())
+    manifest, stored = landed.stored_state(MarketTables(spark, small_dir).export_files(), work_dir)
     assert {(r.date, r.share_code) for r in stored.collect()} <= keys and manifest.count() > 0
     read = jobs.read_export_files(spark, small_dir)
     assert read.groupBy("source_file", "line_no").count().filter("count > 1").isEmpty() and read.count() > 0
+
+
+RUN_TIME = dt.datetime(2027, 1, 1, 6)
+EXPORT = f"{','.join(CANONICAL)}\n02/01/2024,ABC{',1' * 11}\n03/01/2024,abc{',2' * 11}\n".encode()
+
+
+def landed_bucket(spark, *more: tuple[str, bytes]):
+    """An invented bucket: one good export, one without the columns it needs, and ``more``."""
+    files = [("landing/jan.csv", EXPORT), ("landing/odd.csv", b"Date\n1\n"), *more]
+    rows = [(key, f"e{len(content)}", RUN_TIME, content) for key, content in files]
+    return spark.createDataFrame(rows, "key string, etag string, last_modified timestamp, content binary")
+
+
+def test_next_run_finds_what_the_last_one_published(spark, work_dir):
+    known = spark.createDataFrame([("ABC",)], "share_code string")
+    files = landed_bucket(spark)
+    first = landed.combine_landed(files, known, f"{work_dir}/bucket", f"{work_dir}/first", RUN_TIME)
+    assert first.published and first.history.count() == 2
+    state = landed.published_files(spark, f"{work_dir}/bucket", f"{work_dir}/read")
+    assert {r.key.rpartition("/")[2] for r in state.collect()} == {"complete_data.csv", ".processed_manifest.json"}
+    again = landed.combine_landed(files.unionByName(state), known, f"{work_dir}/again", f"{work_dir}/second", RUN_TIME)
+    assert not again.published and again.summary.first().new_rows == 0
+    assert sorted(again.history.collect()) == sorted(first.history.collect())
+    assert [r.key for r in again.rejected.collect()] == ["landing/odd.csv"]
+
+
+def test_stored_state_that_cannot_be_read_fails_the_run(spark, work_dir):
+    known = spark.createDataFrame([("ABC",)], "share_code string")
+    damaged = [("h/complete_data.csv", b'date,share_code\n"02/01/2024,ABC,1'), ("h/complete_data.csv", b""), ("m/.processed_manifest.json", b""), ("m/.processed_manifest.json", b'{"a": {"etag"')]
+    for n, state in enumerate(damaged):
+        with pytest.raises(Exception, match="complete_data|manifest|MALFORMED"):
+            landed.combine_landed(landed_bucket(spark, state), known, f"{work_dir}/{n}", f"{work_dir}/work-{n}", RUN_TIME)
+
+
+def test_audit_names_each_kind_of_difference(spark, work_dir):
+    known = spark.createDataFrame([("ABC",)], "share_code string")
+    history = landed.combine_landed(landed_bucket(spark), known, f"{work_dir}/bucket", f"{work_dir}/first", RUN_TIME).history
+    state = landed.published_files(spark, f"{work_dir}/bucket", f"{work_dir}/read")
+    assert landed.audit_history(landed_bucket(spark).unionByName(state), f"{work_dir}/same").isEmpty()
+    text = ",".join(history.columns) + "\n02/01/2024,ABC" + ",1" * 10 + ",7,old.csv\n04/01/2024,XYZ" + "," * 11 + ",old.csv\n"
+    found = landed.audit_history(landed_bucket(spark, ("landing/complete_data.csv", text.encode())), f"{work_dir}/other")
+    got = found.orderBy("date").select(F.dayofmonth("date"), "finding", F.col("stored_value").cast("double"), F.col("expected_value").cast("double"), "stored_file", "expected_file").collect()
+    assert [tuple(r) for r in got] == [
+        (2, "changed", 7.0, 1.0, "old.csv", "landing/jan.csv"),
+        (3, "missing", None, 2.0, None, "landing/jan.csv"),
+        (4, "unbacked", None, None, "old.csv", None),
+    ]
