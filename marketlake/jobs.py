@@ -245,21 +245,17 @@ def lookup_by_date_range(
     return reports.lookup_by_date_range(table, from_date, to_date)
 
 
-def most_traded_code(table: DataFrame) -> str:
-    """The normal-form code with the most stored rows (ties to the smaller code)."""
-    row = (
-        table.groupBy(normalize_code(F.col("share_code")).alias("code"))
-        .count()
-        .orderBy(F.col("count").desc(), "code")
-        .first()
-    )
+def most_traded_code(spellings: DataFrame) -> str:
+    """The normal-form code with the most stored rows (ties to the smaller code), from the table's spellings."""
+    row = spellings.groupBy("code").agg(F.sum("rows").alias("rows")).orderBy(F.col("rows").desc(), "code").first()
     return row["code"] if row else ""
 
 
 def lookup_by_stock(spark: SparkSession, base_dir: str, code: str | None = None) -> DataFrame:
     """One stock's stored rows under any spelling, newest first; by default the busiest stock."""
     table = _tables(spark, base_dir).eod_prices()
-    return reports.lookup_by_stock(table, code if code is not None else most_traded_code(table))
+    spellings = stage(reports.code_spellings(table), f"{new_work_dir(spark, 'lookup')}/spellings")
+    return reports.lookup_by_stock(table, code if code is not None else most_traded_code(spellings), spellings=spellings)
 
 
 # --- quote feed ---------------------------------------------------------------------------------
@@ -457,14 +453,9 @@ def provisional_rows_pending(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- jobs that write ----------------------------------------------------------------------------
 
 
-def _bootstrap_store(spark: SparkSession, t: MarketTables, work: str, year: int | None = None) -> TradingTableStore:
-    """A trading-table store under ``work`` holding the stored rows, or one year of them, as its first version."""
-    store = TradingTableStore(spark, f"{work}/table")
-    rows = t.eod_prices()
-    if year is not None:
-        rows = rows.filter(F.col("date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
-    store.publish(rows)
-    return store
+def _store(spark: SparkSession, t: MarketTables, work: str) -> TradingTableStore:
+    """A trading-table store under ``work`` on top of the stored rows, which are copied only where a job changes them."""
+    return TradingTableStore(spark, f"{work}/table", t.eod_prices())
 
 
 def _report(work: str, **reports_by_name: DataFrame) -> None:
@@ -477,14 +468,38 @@ def _report(work: str, **reports_by_name: DataFrame) -> None:
 def write_trading_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the table partitioned by year, sorted by date and code in each file; rows read back."""
     t = _tables(spark, base_dir)
-    store = _bootstrap_store(spark, t, new_work_dir(spark, "trading-table"))
+    store = TradingTableStore(spark, f"{new_work_dir(spark, 'trading-table')}/table")
+    store.publish(t.eod_prices())
     return store.read().select(*S.STORED_COLUMNS, "yr")
 
 
+def compact_trading_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table after many small loads, one per quarter in which its rows were loaded, and a compaction.
+
+    Versions that neither the compacted table nor the state before it uses are removed; their names are reported.
+    """
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "compact")
+    # The quarter in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    t.eod_prices().withColumn("quarter", F.trunc(day, "quarter")).write.partitionBy("quarter").parquet(f"{work}/loads")
+    loads = spark.read.parquet(f"{work}/loads")
+    quarters = [r.quarter for r in loads.select("quarter").distinct().orderBy(F.col("quarter").asc_nulls_last()).collect()]
+    store = TradingTableStore(spark, f"{work}/table")
+    for quarter in quarters:
+        store.append(loads.filter(F.col("quarter").eqNullSafe(F.lit(quarter))).drop("quarter"))
+    if not quarters:
+        store.append(t.eod_prices())
+    store.compact()
+    expired = [(name,) for name in store.expire()]
+    _report(work, expired_versions=spark.createDataFrame(expired, "version string"))
+    return store.read().select(*S.STORED_COLUMNS)
+
+
 def _load(
     spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime, fail_on_violation: bool = False
 ) -> table_jobs.LoadResult:
-    store = _bootstrap_store(spark, t, work)
+    store = _store(spark, t, work)
     # One parse serves both the unbounded constraint check and the bounded history.
     clean = stage(exports.clean_export_rows(_cells(t), bounded=False), f"{work}/clean")
     history = exports.rebuild_history(exports.bound_measures(clean))
@@ -534,7 +549,7 @@ def ingest_quote_snapshot(
     day = trade_date or latest_trade_date(snapshots)
     if day is None:
         return t.eod_prices().select(*S.TABLE_COLUMNS).limit(0)
-    store = _bootstrap_store(spark, t, work, table_jobs.validate_trade_date(day).year)
+    store = _store(spark, t, work)
     result = table_jobs.ingest_quote_snapshot(
         store, snapshots, day, run_time, stage_dir=f"{work}/stage", known=t.known_codes()
     )
@@ -553,7 +568,7 @@ def stream_quote_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole table after streaming every landed snapshot through the provisional upsert."""
     t = _tables(spark, base_dir)
     work = new_work_dir(spark, "quote-stream")
-    store = _bootstrap_store(spark, t, work)
+    store = _store(spark, t, work)
     _stream_quotes(spark, t, store, work)
     return store.read().select(*S.TABLE_COLUMNS)
 
@@ -562,7 +577,7 @@ def repair_share_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The table after code repair, published as a new version."""
     t = _tables(spark, base_dir)
     work = new_work_dir(spark, "repair")
-    store = _bootstrap_store(spark, t, work)
+    store = _store(spark, t, work)
     result = table_jobs.repair_codes(store, f"{work}/preview")
     _report(work, rows_per_stock=result.per_stock, residual_codes=result.residual)
     return result.table.select(*S.TABLE_COLUMNS)
@@ -573,7 +588,7 @@ def refresh_all(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFA
     t = _tables(spark, base_dir)
     work = new_work_dir(spark, "refresh")
     result = _load(spark, t, work, run_time)
-    store = TradingTableStore(spark, f"{work}/table")
+    store = _store(spark, t, work)
     _stream_quotes(spark, t, store, work)
     repaired = table_jobs.repair_codes(store, f"{work}/preview")
     _report(work, rows_per_stock=repaired.per_stock, residual_codes=repaired.residual)

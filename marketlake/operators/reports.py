@@ -137,12 +137,33 @@ def lookup_by_date_range(table: DataFrame, from_date: dt.date, to_date: dt.date)
     return rows.select(*LOOKUP_COLUMNS).orderBy(F.col("date").desc(), "share_code", "id")
 
 
+def code_spellings(table: DataFrame) -> DataFrame:
+    """Every stored spelling (``share_code``) with its normal form ``code`` and its number of rows."""
+    counted = table.groupBy("share_code").agg(F.count("*").alias("rows"))
+    return counted.select("share_code", normalize_code(F.col("share_code")).alias("code"), "rows")
+
+
+# A stock has a handful of spellings; beyond this many the codes are cleaned row by row instead.
+MOST_SPELLINGS = 1000
+
+
 def lookup_by_stock(
-    table: DataFrame, code: str, from_date: dt.date | None = None, to_date: dt.date | None = None
+    table: DataFrame,
+    code: str,
+    from_date: dt.date | None = None,
+    to_date: dt.date | None = None,
+    spellings: DataFrame | None = None,
 ) -> DataFrame:
-    """One stock's stored rows under any spelling, newest first, optionally within a date range."""
+    """One stock's stored rows under any spelling, newest first, optionally within a date range.
+
+    ``spellings`` is the result of ``code_spellings``, by default taken from the table. The spellings of the stock
+    are pushed into the scan as plain values, so files without any of them are not read.
+    """
     wanted = normalize_code(F.lit(code))
-    rows = table.filter(normalize_code(F.col("share_code")) == wanted)
+    spellings = code_spellings(table) if spellings is None else spellings
+    found = [r.share_code for r in spellings.filter(F.col("code") == wanted).select("share_code").limit(MOST_SPELLINGS + 1).collect()]
+    few = len(found) <= MOST_SPELLINGS
+    rows = table.filter(F.col("share_code").isin(found) if few else normalize_code(F.col("share_code")) == wanted)
     if from_date is not None:
         rows = rows.filter(F.col("date") >= F.lit(from_date))
     if to_date is not None:

@@ -35,19 +35,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def _number(version: str) -> int:
+def version_number(version: str) -> int:
     return int(version[2:].partition("-")[0])
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote."""
+    fs, folder = _fs_and_path(spark, path)
+    fs.delete(folder, True)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names ``v=<n>`` or ``v=<n>-<kind>`` of the versions that were written to the end, oldest first."""
+    """Names ``v=<n>`` or ``v=<n>-<kind>...`` of the versions that were written to the end, oldest first."""
     names = [n for n in list_dirs(spark, root) if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
-    return sorted(names, key=_number)
+    return sorted(names, key=version_number)
 
 
 def next_version(spark: SparkSession, root: str) -> str:
     """Path for the next version. Half-written versions keep their numbers, so a new run never meets one."""
-    taken = [_number(n) for n in list_dirs(spark, root) if n.startswith("v=")]
+    taken = [version_number(n) for n in list_dirs(spark, root) if n.startswith("v=")]
     return f"{root}/v={max(taken, default=-1) + 1}"
 
 

@@ -14,6 +14,7 @@ from marketlake.operators import exports, reports
 from marketlake.plans import history as history_plans
 from marketlake.plans import table_jobs
 from marketlake.sinks import TradingTableStore, documents
+from marketlake.sinks.trading_table import current_versions
 from marketlake.sources import MarketTables
 
 RUN = dt.datetime(2024, 3, 1, 8, 30, tzinfo=dt.timezone.utc)
@@ -199,3 +200,37 @@ def test_combine_without_history_rebuilds_the_recorded_part(spark, work_dir):
     history_plans.combine_incremental(objects, lines, hs, ms, RUN, manifest=recorded)
     full = exports.rebuild_history(exports.clean_export_rows(exports.canonical_export_cells(objects, lines)))
     assert sorted(hs.read().collect()) == sorted(full.collect())
+
+
+def test_small_loads_are_merged_and_expired(spark, work_dir, small_dir):
+    """Twenty loads of some rows each: reads visit few folders, older states stay readable, expired ones go."""
+    rows = MarketTables(spark, small_dir).eod_prices().filter("id % 7 = 0")
+    store = TradingTableStore(spark, f"{work_dir}/table")
+    for n in range(20):
+        store.append(rows.filter(F.col("id") % 20 == n))
+        assert len({p.split("/yr=")[0] for paths in store.year_folders().values() for p in paths}) <= 2 * 8
+    expected = sorted(rows.collect())
+    before = store.read()
+    assert sorted(before.drop("yr").collect()) == expected
+    assert current_versions([f"v={n}-rows" for n in range(3)] + ["v=3-rows-1-0", "v=4-rows", "v=5-years"]) == ["v=3-rows-1-0", "v=4-rows", "v=5-years"]
+    store.compact()
+    expired = store.expire()
+    assert expired and all(len(paths) == 1 for paths in store.year_folders().values())
+    assert sorted(before.drop("yr").collect()) == expected == sorted(store.read().drop("yr").collect())
+    assert {d for d in os.listdir(f"{work_dir}/table")}.isdisjoint(expired)
+    # A compaction that stops midway leaves no marker, and versions of another run are never removed.
+    os.makedirs(f"{work_dir}/table/v=90/yr=1999")
+    other = TradingTableStore(spark, f"{work_dir}/table")
+    assert other.expire(keep=1) == [] and sorted(other.read().drop("yr").collect()) == expected
+
+
+def test_untouched_years_stay_in_the_given_table(spark, work_dir, small_dir):
+    rows = MarketTables(spark, small_dir).eod_prices()
+    store = TradingTableStore(spark, f"{work_dir}/table", rows)
+    assert sorted(store.read().drop("yr").collect()) == sorted(rows.collect())
+    year = rows.agg(F.max(F.year("date"))).first()[0]
+    store.replace_years(store.read([year]).drop("yr").withColumn("source_file", F.lit("new")))
+    assert list(store.year_folders()) == [year]
+    after = store.read()
+    assert after.count() == rows.count() and after.filter("source_file = 'new'").count() == rows.filter(F.year("date") == year).count()
+    assert store.read([year]).filter("source_file <> 'new' OR source_file IS NULL").isEmpty()

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marketlake import jobs
+from marketlake.functions import normalize_code
 from marketlake.operators import reports
 from marketlake.sources import MarketTables
 
@@ -33,6 +36,16 @@ def test_date_range_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2020-01-01), LessThanOrEqual(date,2020-03-31)]" in plan
 
 
+def test_spellings_of_a_stock_reach_the_scan(spark, small_dir):
+    table = MarketTables(spark, small_dir).eod_prices()
+    code = jobs.most_traded_code(reports.code_spellings(table))
+    found = jobs.lookup_by_stock(spark, small_dir)
+    pushed = [line for line in _plan(found).splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 1 and ("In(share_code" in pushed[0] or "EqualTo(share_code" in pushed[0])
+    cleaned = table.filter(normalize_code(F.col("share_code")) == code)
+    assert found.count() == cleaned.count() > 0
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.yearly_summary(spark, small_dir))
     assert "ReadSchema: struct<date:date,share_code:string,total_shares_traded:decimal(20,4),total_value_traded:decimal(20,4)>" in plan
