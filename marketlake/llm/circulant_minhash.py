@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .corpus import read_table, text_groups, utf8, written
+from .corpus import batches_of_task, read_table, text_groups, utf8, written
 from .shingles import mixed, shingle_set, word_hashes
 from .similar_sets import group_similar
 
@@ -74,7 +74,7 @@ def _sketches(docs: DataFrame, width: int, percent: int, bands: int, id_col: str
     @F.arrow_udf("struct<size:long,digest:binary,keys:binary>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = word_hashes()
-        for texts in batches:
+        for texts in batches_of_task(batches):
             sizes, digests, keys = [], [], []
             for group in text_groups(texts):
                 for text in group:

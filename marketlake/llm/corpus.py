@@ -49,21 +49,32 @@ class WordMemory:
         return self.newer
 
 
-_shipped_to: set[str] = set()
+# Python workers get texts in Arrow batches of about this size. Both sides of the exchange hold a few of them.
+BATCH_BYTES = 8 << 20
 
+_prepared: set[str] = set()
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the session's Python workers, once, so that it need not be installed there."""
+
+def prepare_session(spark: SparkSession) -> None:
+    """Once per session, send this package to its Python workers, so that it need not be installed there, and
+    bound the bytes of Arrow batches."""
     context = spark.sparkContext
-    if context.applicationId not in _shipped_to:
+    if context.applicationId not in _prepared:
         package = Path(__file__).parent.parent
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/{package.name}", "zip", package.parent, package.name)
         context.addPyFile(archive)
-        _shipped_to.add(context.applicationId)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        _prepared.add(context.applicationId)
+
+
+def batches_of_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """All batches of a task. After the last one, Arrow returns the memory it kept in reserve, since workers live on."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import WordMemory, read_table, text_groups, tokenizer_file, utf8, written
+from .corpus import WordMemory, batches_of_task, read_table, text_groups, tokenizer_file, utf8, written
 from .token_counts import pair_merger
 
 VOCABULARY = "word_bpe_49k.json"
@@ -189,7 +189,7 @@ def token_pieces(
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordMemory(pair_merger(content.value).pack_words)
         piece = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
-        for texts in batches:
+        for texts in batches_of_task(batches):
             yield pa.array([cut(ids + closing, size) for ids in packed_ids(texts, known)], pa.list_(piece))
 
     return docs.select(F.col(id_col).alias("doc_id"), F.inline(pieces(utf8(F.col(text_col)))))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .corpus import WordMemory, read_table, text_groups, tokenizer_file, utf8
+from .corpus import WordMemory, batches_of_task, read_table, text_groups, tokenizer_file, utf8
 
 VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -210,7 +210,7 @@ def count_tokens(
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = WordMemory(pair_merger(content.value).count_words)
-        for texts in batches:
+        for texts in batches_of_task(batches):
             yield pa.array(token_lengths(texts, counts), pa.int64())
 
     text = utf8(F.col(text_col))

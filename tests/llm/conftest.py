@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.llm.corpus import ship_package
+from marketlake.llm.corpus import prepare_session
 
 
 @pytest.fixture(autouse=True)
 def shipped(spark):
-    ship_package(spark)
+    prepare_session(spark)
