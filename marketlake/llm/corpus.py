@@ -7,6 +7,7 @@ lower-cases exactly A-Z, so both are safe for any text.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -50,7 +51,7 @@ class WordMemory:
 
 
 # Python workers get texts in Arrow batches of about this size. Both sides of the exchange hold a few of them.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _prepared: set[str] = set()
 
@@ -68,9 +69,11 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def batches_of_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """All batches of a task. After the last one, Arrow returns the memory it kept in reserve, since workers live on."""
+    """All batches of a task. After the last one, freed memory goes back to the system, since workers live on."""
     yield from batches
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

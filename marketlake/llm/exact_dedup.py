@@ -27,6 +27,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
     # Otherwise each partition's store reserves 4 MB of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Executors close the stores of a finished stream when they next look after their stores.
+    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
 }
 
 

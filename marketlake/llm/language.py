@@ -9,6 +9,7 @@ much as its beginning.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .corpus import read_table
+from .corpus import batches_of_task, read_table
 
 # The labelled sample: at most so many documents of each language, and so many bytes of each.
 SAMPLE_DOCUMENTS = 256
@@ -104,9 +105,10 @@ def predict_language(spark: SparkSession, found: dict[str, bytes], text: Column)
     languages = spark.sparkContext.broadcast(tuple(sorted(found.items())))
 
     @F.arrow_udf(PREDICTION)
-    def predicted(texts: pa.Array) -> pa.Array:
-        rows = [classify(text.as_py(), languages.value) for text in texts]
-        return pa.array(rows, pa.struct({"lang": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}))
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches_of_task(batches):
+            rows = [classify(text.as_py(), languages.value) for text in texts]
+            yield pa.array(rows, pa.struct({"lang": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}))
 
     return predicted(text)
 

@@ -11,8 +11,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes() -> WordMemory:
-    """Hashes of the words that one task meets."""
-    return WordMemory(lambda words: map(xxhash.xxh3_64_intdigest, words))
+    """Hashes of the words that one task meets. A hash is quick to work out again, so few are held."""
+    return WordMemory(lambda words: map(xxhash.xxh3_64_intdigest, words), limit=60_000)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
