@@ -385,6 +385,16 @@ def monthly_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.monthly_price_bars(_repaired(_tables(spark, base_dir)))
 
 
+def daily_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stock and market date after repair: its last known close, carried over dates without a row."""
+    return prices.daily_price_panel(stage(_repaired(_tables(spark, base_dir)), f"{new_work_dir(spark, 'panel')}/table"))
+
+
+def daily_top_movers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date after repair: the five stocks that rose and the five that fell most."""
+    return prices.daily_top_movers(_repaired(_tables(spark, base_dir)))
+
+
 def closing_price_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """History rows whose stated previous close is not the one recorded."""
     t = _tables(spark, base_dir)
@@ -420,6 +430,20 @@ def ignored_downward_corrections(spark: SparkSession, base_dir: str) -> DataFram
     return quality.ignored_downward_corrections(per_file, files, exports.best_row_per_key(per_file))
 
 
+def history_gaps_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted export file: the market dates of its month that it lacks."""
+    t = _tables(spark, base_dir)
+    clean = stage(exports.clean_export_rows(_cells(t)).select("source_file", "date"), f"{new_work_dir(spark, 'gaps')}/dates")
+    return quality.history_gaps_by_file(catalog.accepted_layouts(t.bucket_objects()), clean)
+
+
+def history_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every revision of each history row, by the arrival of the export files."""
+    t = _tables(spark, base_dir)
+    per_file = exports.dedup_within_file(exports.clean_export_rows(_cells(t)))
+    return exports.history_revisions(per_file, catalog.accepted_layouts(t.bucket_objects()))
+
+
 def unknown_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned codes outside the known list, per source."""
     t = _tables(spark, base_dir)
@@ -583,16 +607,31 @@ def repair_share_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.table.select(*S.TABLE_COLUMNS)
 
 
-def refresh_all(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Load history, stream all snapshots, repair codes, then the yearly summary of the final table."""
-    t = _tables(spark, base_dir)
-    work = new_work_dir(spark, "refresh")
-    result = _load(spark, t, work, run_time)
+def _refresh(spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime) -> DataFrame:
+    """The table after loading the history, applying all snapshots and repairing codes."""
+    _load(spark, t, work, run_time)
     store = _store(spark, t, work)
     _stream_quotes(spark, t, store, work)
     repaired = table_jobs.repair_codes(store, f"{work}/preview")
     _report(work, rows_per_stock=repaired.per_stock, residual_codes=repaired.residual)
-    return reports.yearly_summary(repaired.table)
+    return repaired.table
+
+
+def refresh_all(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Load history, stream all snapshots, repair codes, then the yearly summary of the final table."""
+    return reports.yearly_summary(_refresh(spark, _tables(spark, base_dir), new_work_dir(spark, "refresh"), run_time))
+
+
+def publish_table_changes(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The row changes of a full refresh, to bring a copy of the table elsewhere up to date.
+
+    They are stored with the run, as are the numbers of inserts, updates and deletes.
+    """
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "publish")
+    changes = stage(merge.table_changes(t.eod_prices(), _refresh(spark, t, work, run_time)), f"{work}/changes")
+    _report(work, change_counts=changes.groupBy("op").count())
+    return changes
 
 
 def refresh_run_report(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

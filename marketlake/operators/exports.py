@@ -149,6 +149,22 @@ def merge_into_history(history: DataFrame, incoming: DataFrame) -> DataFrame:
     return best_row_per_key(stored.unionByName(fresh), [F.col("_stored").asc()])
 
 
+def history_revisions(per_file: DataFrame, files: DataFrame) -> DataFrame:
+    """Every row that history has held for a key, with the time from and until which it did.
+
+    ``per_file`` holds the deduplicated rows of all files, ``files`` when each arrived (``last_modified``). A row enters
+    history when no row that arrived before or with it comes first under the cross-file rule.
+    """
+    arrived = per_file.join(bounded_broadcast(files.select("source_file", "last_modified")), "source_file")
+    key = ["date", "share_code"]
+    ranked = arrived.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*across_files_order())))
+    # All that arrived until then, files of the same moment included.
+    until = Window.partitionBy(*key).orderBy("last_modified").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    held = ranked.withColumn("_best", F.min("_rank").over(until)).filter(F.col("_rank") == F.col("_best"))
+    next_one = F.lead("last_modified").over(Window.partitionBy(*key).orderBy("last_modified"))
+    return held.select(*key, F.col("last_modified").alias("valid_from"), next_one.alias("valid_to"), *S.MEASURES, "source_file")
+
+
 def prepare_history(text: DataFrame) -> DataFrame:
     """Re-clean history read back from CSV text before loading: drop NULL or blank codes, normalize
     codes (dropping any left empty), read dates day first (dropping failures) and read measures as

@@ -88,6 +88,17 @@ def not_yet_applied(table: DataFrame, records: DataFrame) -> DataFrame:
     return records.join(stored, same, "left_anti")
 
 
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn the rows of ``before`` into those of ``after``, keys as stored.
+
+    Inserts and updates carry all measures and the source of the new row, deletes only the key.
+    """
+    side = lambda rows, name: rows.select(*KEY, F.struct(*COMPARED).alias(name))
+    both = side(before, "old").join(side(after, "new"), KEY, "full_outer")
+    op = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(~F.col("old").eqNullSafe(F.col("new")), "update")
+    return both.withColumn("op", op).filter(F.col("op").isNotNull()).select(*KEY, "op", "new.*")
+
+
 def _differs(a: str, b: str) -> Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 

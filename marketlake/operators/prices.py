@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import is_feed_source
+from .joins import bounded_broadcast
 
 
 def stock_price_trends(table: DataFrame) -> DataFrame:
@@ -68,3 +69,43 @@ def closing_price_breaks(history: DataFrame) -> DataFrame:
     breaks = compared.filter((F.col("prev_date") == F.col("market_before")) & (F.col("stated_close") != F.col("recorded_close")))
     gap = (F.col("stated_close") - F.col("recorded_close")).cast("decimal(13,4)")
     return breaks.select("date", "share_code", "prev_date", "stated_close", "recorded_close", gap.alias("gap"), "source_file", "prev_source_file")
+
+
+def daily_price_panel(table: DataFrame) -> DataFrame:
+    """One row per stock and market date from its first to its last row, with the last known close carried forward.
+
+    Market dates are all dates of the table; numbered in order, a few hundred a year. Each row then stands for the
+    dates up to the stock's next one, so the series are filled without joining stocks to dates.
+    """
+    days = bounded_broadcast(table.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date"))))
+    series = Window.partitionBy("share_code").orderBy("day")
+    known = F.last(F.when(F.col("closing_vwap").isNotNull(), F.struct("closing_vwap", "date")), ignorenulls=True).over(series)
+    rows = table.join(days, "date").select(
+        "share_code", "day", "total_shares_traded", known.alias("known"), F.coalesce(F.lead("day").over(series), F.col("day") + 1).alias("next")
+    )
+    filled = rows.withColumn("at", F.explode(F.sequence(F.col("day"), F.col("next") - 1)))
+    has_row = F.col("at") == F.col("day")
+    return filled.select(
+        "share_code",
+        F.col("at"),
+        has_row.alias("has_row"),
+        F.col("known.closing_vwap").alias("closing_vwap"),
+        F.col("known.date").alias("price_date"),
+        F.when(has_row, F.col("total_shares_traded")).alias("total_shares_traded"),
+    ).join(days.withColumnRenamed("day", "at"), "at").select("date", "share_code", "has_row", "closing_vwap", "price_date", "total_shares_traded")
+
+
+def daily_top_movers(table: DataFrame, size: int = 5) -> DataFrame:
+    """Per date the ``size`` stocks whose price rose most and the ``size`` whose price fell most, in percent.
+
+    The previous price is the close less its change; rows without both, or whose previous price is not above zero,
+    take no part. Of equal changes the higher traded value comes first, then the smaller code.
+    """
+    previous = F.col("closing_vwap") - F.col("price_change")
+    change = (F.lit(100) * F.col("price_change") / previous).cast("decimal(20,4)")
+    moved = table.filter(previous > 0).withColumn("change_pct", change).filter(F.col("change_pct") != 0)
+    sided = moved.withColumn("side", F.when(F.col("change_pct") > 0, "gainer").otherwise("loser"))
+    order = Window.partitionBy("date", "side").orderBy(F.abs("change_pct").desc(), F.col("total_value_traded").desc_nulls_last(), "share_code")
+    ranked = sided.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size)
+    provisional = F.coalesce(is_feed_source(F.col("source_file")), F.lit(False)).alias("provisional")
+    return ranked.select("date", "side", "rank", "share_code", "closing_vwap", "price_change", "change_pct", provisional)

@@ -119,6 +119,30 @@ def late_export_rows(clean: DataFrame) -> DataFrame:
     return filed.filter(months != 0).select("source_file", "line_no", *KEY, months.cast("int").alias("months_late"))
 
 
+def history_gaps_by_file(files: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per file that is filed under a month, the market dates of that month on which it has no row.
+
+    Market dates are the dates of all cleaned rows, whatever their file.
+    """
+    month = F.trunc("date", "month").alias("month")
+    dates = clean.select("source_file", "date").distinct()
+    calendar = dates.select(month, "date").distinct().groupBy("month").agg(F.sort_array(F.collect_list("date")).alias("market"))
+    filed = files.select("source_file", file_month(F.col("source_file")).alias("month")).filter(F.col("month").isNotNull())
+    own = dates.select("source_file", month, "date").groupBy("source_file", "month").agg(F.collect_list("date").alias("own"))
+    none = F.array().cast("array<date>")
+    joined = filed.join(bounded_broadcast(calendar), "month", "left").join(own, ["source_file", "month"], "left")
+    market, has = F.coalesce("market", none), F.coalesce("own", none)
+    missing = F.array_except(market, has)
+    return joined.select(
+        "source_file",
+        "month",
+        F.size(market).cast("long").alias("market_dates"),
+        F.size(missing).cast("long").alias("missing"),
+        missing.alias("missing_dates"),
+        F.array_max(has).alias("last_date"),
+    )
+
+
 def ignored_downward_corrections(per_file: DataFrame, files: DataFrame, history: DataFrame) -> DataFrame:
     """Keys in two or more files whose newest file's row lost to another file's row in history."""
     dated = per_file.join(bounded_broadcast(files.select("source_file", "last_modified")), "source_file")

@@ -68,3 +68,29 @@ def test_arrival_delay_counts_every_landed_file(spark):
     rows = [("2024-01-04", landed(14), "[]"), ("2024-01-04", landed(16, 30), "broken"), ("2024-1-4", landed(17), "[]"), ("2024-02-31", T0, "[]")]
     snapshots = spark.createDataFrame(rows, "trade_date string, landed_at timestamp, body string")
     assert [tuple(r) for r in quotes.snapshot_arrival_delay(snapshots).collect()] == [(dt.date(2024, 1, 4), 2, -1.0, 1.5)]
+
+
+def test_panel_carries_the_last_close_forward(spark):
+    rows = [
+        {"date": day(0), "share_code": "A", "total_shares_traded": 7},
+        {"date": day(1), "share_code": "A", "closing_vwap": 3},
+        {"date": day(4), "share_code": "A"},
+        {"date": day(2), "share_code": "B", "closing_vwap": 9},
+    ]
+    got = prices.daily_price_panel(table_rows(spark, rows)).orderBy("share_code", "date").collect()
+    assert [tuple(r) for r in got] == [
+        (day(0), "A", True, None, None, Decimal(7)),
+        (day(1), "A", True, Decimal(3), day(1), None),
+        (day(2), "A", False, Decimal(3), day(1), None),
+        (day(4), "A", True, Decimal(3), day(1), None),
+        (day(2), "B", True, Decimal(9), day(2), None),
+    ]
+
+
+def test_top_movers(spark):
+    moves = [("A", 11, 1, 5), ("B", 22, 2, 6), ("C", 22, 2, None), ("D", 1, 1, 1), ("E", 8, -2, 1), ("F", 5, 0, 1), ("G", None, 1, 1), ("H", 13, 1, 1)]
+    rows = [{"date": day(0), "share_code": c, "closing_vwap": p, "price_change": d, "total_value_traded": v} for c, p, d, v in moves]
+    got = prices.daily_top_movers(table_rows(spark, rows), size=3).orderBy("side", "rank").collect()
+    assert [(r.side, r["rank"], r.share_code, r.change_pct) for r in got] == [
+        ("gainer", 1, "B", Decimal(10)), ("gainer", 2, "A", Decimal(10)), ("gainer", 3, "C", Decimal(10)), ("loser", 1, "E", Decimal(-20)),
+    ]

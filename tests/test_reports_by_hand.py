@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 from builders import JAN, LATE, export_fixture, snapshot_fixture, table_rows
+from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake import schema as S
 from marketlake.operators import catalog, exports, merge, quality, quotes, repair, reports
+from marketlake.sources import MarketTables
 
 
 @pytest.fixture()
@@ -87,3 +90,35 @@ def test_refresh_report_adds_up(spark, small_dir):
     loaded = sum(got["load", k] for k in ("inserted", "updated", "unchanged", "kept"))
     assert loaded + got["feed", "inserted"] - got["repair", "removed"] == got["repair", "total_rows"]
     assert got["load", "inserted"] + got["load", "updated"] + got["load", "unchanged"] == got["combine", "total_rows"]
+
+
+def test_revisions_of_history(spark, small_dir):
+    """Files arrive in the order b and c together, a, d; equal values go to the smaller name."""
+    arrivals = {"b": 1, "c": 1, "a": 2, "d": 3}
+    rows = [("b", 5), ("c", 9), ("a", 9), ("d", 2)]
+    at = lambda n: dt.datetime(2024, 1, n)
+    per_file = spark.createDataFrame([(f, dt.date(2024, 1, 1), "X", v) for f, v in rows], "source_file string, date date, share_code string, total_value_traded int")
+    per_file = per_file.select("*", *[F.lit(None).cast("decimal(12,4)").alias(c) for c in S.MEASURES if c != "total_value_traded"])
+    files = spark.createDataFrame([(f, at(n)) for f, n in arrivals.items()], "source_file string, last_modified timestamp")
+    got = exports.history_revisions(per_file, files).orderBy("valid_from").collect()
+    assert [(r.source_file, r.valid_from, r.valid_to) for r in got] == [("c", at(1), at(2)), ("a", at(2), None)]
+    current = jobs.history_revisions(spark, small_dir).filter("valid_to IS NULL").select(*S.HISTORY_COLUMNS)
+    assert sorted(current.collect()) == sorted(jobs._history(MarketTables(spark, small_dir)).collect())
+
+
+def test_gaps_of_a_month(spark):
+    files = spark.createDataFrame([("historical/2024/jan.csv",), ("historical/2024/feb.csv",), ("other.csv",)], "source_file string")
+    dates = [("historical/2024/jan.csv", 1, 2), ("historical/2024/jan.csv", 2, 1), ("other.csv", 1, 3), ("other.csv", 1, 2)]
+    clean = spark.createDataFrame([(f, dt.date(2024, m, d)) for f, m, d in dates], "source_file string, date date")
+    got = {r.month.month: tuple(r)[2:] for r in quality.history_gaps_by_file(files, clean).collect()}
+    assert got == {1: (2, 1, [dt.date(2024, 1, 3)], dt.date(2024, 1, 2)), 2: (1, 1, [dt.date(2024, 2, 1)], None)}
+
+
+def test_changes_turn_one_table_into_the_other(spark, small_dir):
+    changes = jobs.publish_table_changes(spark, small_dir)
+    table = MarketTables(spark, small_dir).eod_prices()
+    after = table.join(changes, ["date", "share_code"], "left_anti").select(*S.HISTORY_COLUMNS)
+    after = after.unionByName(changes.filter("op <> 'delete'").select(*S.HISTORY_COLUMNS))
+    ops = {r.op: r["count"] for r in changes.groupBy("op").count().collect()}
+    assert set(ops) == {"insert", "update", "delete"} and after.count() == table.count() + ops["insert"] - ops["delete"]
+    assert sorted(reports.yearly_summary(after).collect()) == sorted(jobs.refresh_all(spark, small_dir).collect())
