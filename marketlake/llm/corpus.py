@@ -50,32 +50,32 @@ class WordMemory:
         return self.newer
 
 
-# Python workers get texts in Arrow batches of about this size. Both sides of the exchange hold a few of them.
-BATCH_BYTES = 2 << 20
-
 _prepared: set[str] = set()
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Once per session, send this package to its Python workers, so that it need not be installed there, and
-    bound the bytes of Arrow batches."""
+    """Send this package to the session's Python workers, once, so that it need not be installed there."""
     context = spark.sparkContext
     if context.applicationId not in _prepared:
         package = Path(__file__).parent.parent
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/{package.name}", "zip", package.parent, package.name)
         context.addPyFile(archive)
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         _prepared.add(context.applicationId)
 
 
-def batches_of_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """All batches of a task. After the last one, freed memory goes back to the system, since workers live on."""
-    yield from batches
+def return_memory() -> None:
+    """Give freed memory back to the system, since Python workers live on after a task."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
 
 
+def batches_of_task(batches: Iterator[Any]) -> Iterator[Any]:
+    """All batches of a task, whose memory is returned after the last one."""
+    yield from batches
+    return_memory()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

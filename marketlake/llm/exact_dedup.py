@@ -8,7 +8,7 @@ bytes of the documents involved are compared; texts that only share a digest are
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
-from .corpus import read_table, shared_dir, unused_name, written
+from .corpus import batches_of_task, read_table, shared_dir, unused_name, written
 
 # Digests of 64 characters up to this number, about 20 MB, are broadcast; more are joined by a shuffle.
 BROADCAST_DIGESTS = 200_000
@@ -40,8 +40,8 @@ def lower_ascii(text: Column) -> Column:
     """The text with A-Z, and nothing else, in lower case; null counts as empty."""
 
     @F.arrow_udf("string")
-    def lowered(texts: pa.Array) -> pa.Array:
-        return pc.ascii_lower(texts)
+    def lowered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(pc.ascii_lower, batches_of_task(batches))
 
     return lowered(F.coalesce(text, F.lit("")))
 

@@ -9,6 +9,7 @@ evenly and drawing the rest by seed. Only one row per source reaches the driver.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_table, utf8, written
+from .corpus import batches_of_task, read_table, utf8, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
@@ -82,8 +83,9 @@ def word_counts(docs: DataFrame, id_col: str, text_col: str, source_col: str) ->
     """``doc_id, source, size``: the number of words of every text."""
 
     @F.arrow_udf("long")
-    def words(texts: pa.Array) -> pa.Array:
-        return pa.array([len(text.as_py().split()) for text in texts], pa.int64())
+    def words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches_of_task(batches):
+            yield pa.array([len(text.as_py().split()) for text in texts], pa.int64())
 
     return docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), words(utf8(F.col(text_col))).alias("size")

@@ -110,7 +110,7 @@ def _shared_leading(sets: DataFrame) -> DataFrame:
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A batch's shingles by the task that counts them. Those frequent in the batch go there once, and
         their rows are spread over negative tasks, which have nothing to count."""
-        for batch in batches:
+        for batch in batches_of_task(batches):
             parts = [np.frombuffer(b, dtype=np.uint64) for b in batch["leading"].to_pylist()]
             if not parts:
                 continue

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from .components import connected_components
-from .corpus import text_groups, utf8, written
+from .corpus import batches_of_task, return_memory, text_groups, utf8, written
 from .shingles import shingle_set, word_hashes
 
 SETS_PER_BLOCK = 256
@@ -62,7 +62,7 @@ def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The set of each member, a few texts at a time, so that no more sets than theirs are held."""
         hashes = word_hashes()
-        for batch in batches:
+        for batch in batches_of_task(batches):
             start = 0
             for group in text_groups(batch["text"]):
                 part = batch.slice(start, len(group))
@@ -93,6 +93,7 @@ def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int
             nodes = family["row"].to_numpy()
             root = linked([np.frombuffer(s, dtype=np.uint64) for s in family["shingles"]], percent)
             edges.append(pd.DataFrame({"a": nodes, "b": nodes[root]}))
+        return_memory()
         return pd.concat(edges)
 
     pairs = found.select("task", "low", "high", "row", "family", "shingles").groupBy("task", "low", "high").applyInPandas(compared, "a long, b long")
