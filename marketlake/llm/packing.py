@@ -25,6 +25,8 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 CLOSING_ID = 0
 PIECES_PER_GROUP = 8192
+# Words whose ids a task holds, up to twice as many; others are encoded again when they return.
+WORDS_HELD = 100_000
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
@@ -187,7 +189,7 @@ def token_pieces(
 
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordMemory(pair_merger(content.value).pack_words)
+        known = WordMemory(pair_merger(content.value).pack_words, WORDS_HELD)
         piece = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
         for texts in batches_of_task(batches):
             yield pa.array([cut(ids + closing, size) for ids in packed_ids(texts, known)], pa.list_(piece))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .corpus import WordMemory, batches_of_task, read_table, text_groups, tokenizer_file, utf8
+from .corpus import WordMemory, batches_of_task, read_table, return_memory, text_groups, tokenizer_file, utf8
 
 VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -178,7 +178,9 @@ def _shown_bytes() -> list[str]:
 @lru_cache(maxsize=2)
 def pair_merger(content: bytes) -> PairMerger:
     """The merger of a vocabulary file, built once per Python worker."""
-    return PairMerger(content)
+    merger = PairMerger(content)
+    return_memory()  # what reading the file took
+    return merger
 
 
 def token_lengths(texts: pa.Array, counts: WordMemory) -> list[int]:
