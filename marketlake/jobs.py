@@ -607,6 +607,27 @@ def repair_share_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.table.select(*S.TABLE_COLUMNS)
 
 
+def retract_withdrawn_files(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The table with clean codes and without the rows of export files that are no longer listed.
+
+    The best row of the remaining files takes the place of each, if they have one. The manifest is stored again
+    without those files, so that one which returns is read again; the rows taken out are reported by file.
+    """
+    t = _tables(spark, base_dir)
+    work = new_work_dir(spark, "retract")
+    result = table_jobs.retract_withdrawn_files(
+        _store(spark, t, work),
+        history_plans.ManifestStore(spark, f"{work}/manifest"),
+        t.bucket_objects(),
+        t.manifest_entries(),
+        exports.clean_export_rows(_cells(t)),
+        run_time,
+        stage_dir=f"{work}/stage",
+    )
+    _report(work, retracted_rows=result.retracted)
+    return result.table.select(*S.TABLE_COLUMNS)
+
+
 def _refresh(spark: SparkSession, t: MarketTables, work: str, run_time: dt.datetime) -> DataFrame:
     """The table after loading the history, applying all snapshots and repairing codes."""
     _load(spark, t, work, run_time)

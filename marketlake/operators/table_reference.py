@@ -227,6 +227,24 @@ UNION ALL
 SELECT date, share_code, {", ".join(_MEASURES)}, source_file, {DEFAULT_RUN_TIME_SQL} FROM history"""
 )
 
+RETRACT_WITHDRAWN_FILES_SQL = (
+    EXPORT_STEPS_SQL.rstrip()
+    + f""",
+marked AS (
+  SELECT *, source_file IS NOT NULL AND NOT {_FEED}
+    AND source_file NOT IN (SELECT key FROM listed WHERE key IS NOT NULL) AS withdrawn
+  FROM eod_prices
+),
+remaining AS (SELECT * FROM marked WHERE NOT withdrawn),
+{_ranked_over("remaining")},
+lost AS (SELECT DISTINCT date, {_norm('share_code')} AS share_code FROM marked WHERE withdrawn),
+replaced AS (SELECT h.* FROM history h JOIN lost USING (date, share_code))
+SELECT date, clean_code AS share_code, {", ".join(_MEASURES)}, source_file, loaded_at FROM ranked r
+WHERE rnk = 1 AND NOT EXISTS (SELECT 1 FROM replaced p WHERE p.date = r.date AND p.share_code = r.clean_code)
+UNION ALL
+SELECT date, share_code, {", ".join(_MEASURES)}, source_file, {DEFAULT_RUN_TIME_SQL} FROM replaced"""
+)
+
 PROVISIONAL_ROWS_PENDING_SQL = (
     EXPORT_STEPS_SQL
     + f"""SELECT id, date, share_code, source_file, loaded_at,

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators import merge, quality, quotes, repair, reports
+from ..operators import catalog, merge, quality, quotes, repair, reports, withdrawn
 from ..sinks.storage import stage
 from ..sinks.trading_table import TradingTableStore
+from .history import ManifestStore
 
 log = logging.getLogger(__name__)
 
@@ -173,3 +174,34 @@ def repair_codes(store: TradingTableStore, preview_path: str) -> RepairResult:
         reports.trading_days_per_stock(table),
         version,
     )
+
+
+@dataclass
+class RetractResult:
+    table: DataFrame
+    retracted: DataFrame
+    manifest: DataFrame
+
+
+def retract_withdrawn_files(
+    store: TradingTableStore,
+    manifest_store: ManifestStore,
+    objects: DataFrame,
+    manifest: DataFrame,
+    clean: DataFrame,
+    run_time: dt.datetime,
+    stage_dir: str,
+) -> RetractResult:
+    """Take rows of export files that are no longer listed out of the table, as one new version.
+
+    ``clean`` holds the cleaned rows of all listed files, the best of which replace what goes. The manifest is
+    written first, without unlisted files: should the run stop before the table is published, a file that returns
+    is still read again, and the next run finds the same rows to take out. ``retracted`` counts them by file.
+    """
+    marked = withdrawn.mark_withdrawn(store.read().drop("yr"), objects)
+    retracted = stage(marked.filter("withdrawn").groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")), f"{stage_dir}-retracted")
+    replacements = stage(withdrawn.replacement_rows(marked, clean), f"{stage_dir}-replacements")
+    listed = catalog.list_export_files(objects).select("key").distinct()
+    manifest_store.publish(manifest.join(listed, "key", "left_semi"))
+    store.publish(withdrawn.without_withdrawn(marked, replacements, run_time))
+    return RetractResult(store.read(), retracted, manifest_store.read())

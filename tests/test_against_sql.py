@@ -43,6 +43,7 @@ ODD_CHECKED = [
     "data_quality_by_file",
     "load_history_upsert",
     "repair_share_codes",
+    "retract_withdrawn_files",
     "find_code_collisions",
     "per_stock_report",
     "yearly_provenance_summary",
