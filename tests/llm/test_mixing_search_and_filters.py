@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import mixing, neighbours, url_filter
 from marketlake.llm.components import connected_components
-from marketlake.llm.pseudonyms import Feistel, luhn_digit, pseudonymise, replace_personal_data
+from marketlake.llm.pseudonyms import Feistel, iban_check, luhn_digit, pseudonymise, replace_personal_data
 
 
 def test_highest_quotients():
@@ -93,6 +95,39 @@ def test_values_keep_their_format_and_link():
         assert pseudonymise(clean, cipher) == (clean, [])
 
 
+def test_account_numbers_with_letters():
+    cipher = Feistel(b"key")
+    for number in ("GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300", "FR14 2004 1010 0505 0001 3M02 606", "BE68 5390 0754 7034"):
+        changed, kinds = pseudonymise(f"pay {number} bank", cipher)
+        value = changed[4:-5]
+        assert kinds == ["iban"] and value != number and changed.startswith("pay ") and changed.endswith(" bank")
+        assert [c.isdigit() for c in value] == [c.isdigit() for c in number] and iban_check(value[:2], value[4:]) == value[2:4]
+    assert pseudonymise("GB83 WEST 1234 5698 7654 32", cipher)[1] == []
+
+
+def test_the_key_restores_every_value():
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    there, back = Feistel(b"key"), Feistel(b"key", undo=True)
+    for _ in range(300):
+        day = datetime.date(1950, 1, 1) + datetime.timedelta(days=rng.randrange(40_000))
+        card, body = f"4{digits(14)}", f"{rng.choice(['ABNA', 'RABO'])}{digits(10)}"
+        text = (
+            f"{card}{luhn_digit(card)} {day:%d/%m/%Y} {day:%m/%d/%Y} {day} NL{iban_check('NL', body)}{body} +44 20 7946 {digits(4)} "
+            f"(743) 555-{digits(4)} +1 012 345 {digits(4)} 10.{rng.randrange(256)}.0.1 jo.{digits(2)}x@mail.example.com 123-45-6789 "
+            f"key={rng.getrandbits(128):032x}."
+        )
+        changed, kinds = pseudonymise(text, there)
+        assert len(kinds) >= 11 and pseudonymise(changed, back) == (text, kinds)
+
+
+def test_long_unbroken_texts_take_linear_time():
+    started = time.monotonic()
+    text = "a1b." * 250_000 + " 10.0.0.1"
+    changed, kinds = pseudonymise(text, Feistel(b"key"))
+    assert kinds == ["ip"] and changed.startswith("a1b." * 250_000) and time.monotonic() - started < 60
+
+
 def test_personal_data_of_a_table(spark):
     rows = [(1, "to 10.0.0.1", "x"), (2, None, "x"), (3, "clean", "x"), (3, "clean", "x")]
     got = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string, kinds string"), b"key").orderBy("doc_id").collect()
