@@ -19,6 +19,7 @@ from ..operators import catalog, merge, quality, quotes, repair, reports, withdr
 from ..sinks.storage import stage
 from ..sinks.trading_table import TradingTableStore
 from .history import ManifestStore
+from .year_totals import stored_yearly_summary
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +64,7 @@ def load_history(
     merged = merge.upsert_authoritative(store.read(years), history, run_time)
     store.replace_years(merged)
     final = store.read()
-    return LoadResult(
-        final, violations, reports.table_row_count(final), reports.yearly_summary(final), years
-    )
+    return LoadResult(final, violations, reports.table_row_count(final), stored_yearly_summary(store), years)
 
 
 _TRADE_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
