@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import connected_components
 from .corpus import batches_of_task, read_table, text_groups, utf8, written
 from .shingles import mixed, shingle_set, word_hashes
-from .similar_sets import group_similar
+from .similar_sets import families_by_key, group_similar, size_band
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -53,7 +52,7 @@ class Overlap:
 
     def band(self, size: int) -> int:
         """Similar sets are in the same band of sizes or in neighbouring ones."""
-        return int(math.log(size) / math.log(100 / self.percent) + 1e-9) if self.percent < 100 else size
+        return size_band(size, self.percent)
 
     def classes(self, band: int) -> int:
         """Number of classes for which similar sets of this band and the one below share two shingles of a class."""
@@ -176,9 +175,7 @@ def _families(sets: DataFrame, overlap: Overlap) -> DataFrame:
     placed = shared.join(sets.select("row", "size"), "row").withColumn("above", F.explode(F.array(F.lit(0), F.lit(1))))
     node = F.col("row") * 2 + F.col("above")
     indexed = written(placed.select(node.alias("node"), F.explode(keys("size", "shingles", "frequent", "above")).alias("key")), "index")
-    hubs = indexed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    edges = indexed.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a <> b")
-    return connected_components(edges).select(F.expr("node div 2").alias("row"), F.col("component").alias("family"))
+    return families_by_key(indexed)
 
 
 def link_similar_texts(

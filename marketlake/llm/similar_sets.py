@@ -1,13 +1,17 @@
 """Groups of texts whose shingle sets are similar, from families of sets that may be.
 
-Texts with equal sets are one set from the start. Inside a family whole sets are compared, in blocks of bounded
-size. Only who belongs together leaves a block, never all its pairs.
+Texts with equal sets are one set from the start. A large family is first taken apart: similar sets differ in few
+shingles, so if each set is dealt to a few more parts than that, two similar ones agree on a whole part. Sets that
+agree on none are no longer compared. Inside a family whole sets are compared, in blocks of bounded size. Only who
+belongs together leaves a block, never all its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import bounded_broadcast
 from .components import connected_components
 from .corpus import batches_of_task, return_memory, text_groups, utf8, written
-from .shingles import shingle_set, word_hashes
+from .shingles import mixed, shingle_set, word_hashes
 
 SETS_PER_BLOCK = 256
 BROADCAST_ROWS = 500_000
@@ -51,36 +55,107 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
-def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """``a, b``: each member and the first one it is linked with in its block. ``members``: ``row, doc_id, text_hash, digest, family``."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("sets"))
-    # Large families are dealt to blocks, and every two blocks of a family meet in one task.
-    placed = members.join(sizes, "family").withColumn("blocks", F.ceil(F.col("sets") / SETS_PER_BLOCK))
-    placed = written(placed.withColumn("block", F.pmod(F.xxhash64("row"), "blocks")), "members")
-    tasks = max(1, placed.count() // SETS_PER_BLOCK)
+def size_band(size: int, percent: int) -> int:
+    """Similar sets are in the same band of sizes or in neighbouring ones."""
+    return int(math.log(size) / math.log(100 / percent) + 1e-9) if percent < 100 else size
+
+
+def part_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
+    """Keys of a set among the sets of ``band`` and the one below, at least one of which every similar set has.
+
+    Sets that are only similar to equal ones have none.
+    """
+    largest = math.floor((100 / percent) ** (band + 1) + 1e-6) if percent < 100 else band
+    differing = 2 * largest * (100 - percent) // (100 + percent)  # most shingles that only one of two similar sets has
+    if differing < 1:
+        return np.zeros(0, dtype=np.uint64)
+    parts = differing + 2 + differing // 10
+    place = (mixed(shingles) % np.uint64(parts)).astype(np.int64)
+    content = np.zeros(parts, dtype=np.uint64)
+    np.add.at(content, place, mixed(shingles + np.uint64(1)))
+    keys = mixed(mixed(content + np.arange(parts, dtype=np.uint64)) + np.uint64(band))
+    filled = np.bincount(place, minlength=parts) > 0
+    # Two similar sets agree on ``parts - differing`` parts or more. Only if all of those may be empty do empty ones count.
+    return keys if parts - filled.sum() >= parts - differing else keys[filled]
+
+
+def families_by_key(indexed: DataFrame) -> DataFrame:
+    """``row, family`` of the sets that share keys, directly or through others. ``indexed``: ``node, key``, a node being
+    twice the row, plus one where the set stands among those of the band above its own."""
+    hubs = indexed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
+    edges = indexed.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a <> b")
+    return connected_components(edges).select(F.expr("node div 2").alias("row"), F.col("component").alias("family"))
+
+
+def _from_whole_sets(
+    docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_col: str, name: str, kind: str, made: Callable[[np.ndarray], object]
+) -> DataFrame:
+    """``wanted`` (``row, doc_id, text_hash, digest`` and others) with what ``made`` returns for each whole set.
+
+    Texts are never shuffled. Wanted rows are broadcast, and if they are many, a part at a time.
+    """
+    others = [c for c in wanted.columns if c not in ("doc_id", "text_hash", "digest")]
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The set of each member, a few texts at a time, so that no more sets than theirs are held."""
+        """A few texts at a time, so that no more sets than theirs are held."""
         hashes = word_hashes()
         for batch in batches_of_task(batches):
             start = 0
             for group in text_groups(batch["text"]):
                 part = batch.slice(start, len(group))
                 start += len(group)
-                sets = [shingle_set(text, width, hashes).tobytes() for text in group]
-                right = [hashlib.blake2b(s, digest_size=16).digest() == d for s, d in zip(sets, part["digest"].to_pylist(), strict=True)]
-                kept = part.select(["row", "family", "blocks", "block"]).append_column("shingles", pa.array(sets, pa.binary()))
-                yield kept.filter(pa.array(right, pa.bool_()))
+                sets = [shingle_set(text, width, hashes) for text in group]
+                right = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() == d for s, d in zip(sets, part["digest"].to_pylist(), strict=True)]
+                values = pa.array([made(s) for s in sets], pa.binary() if kind == "binary" else pa.list_(pa.int64()))
+                yield part.select(others).append_column(name, values).filter(pa.array(right, pa.bool_()))
 
     text = utf8(F.col(text_col))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     # Rows may repeat an identifier, or have none, with another text. The hash keeps most of those apart, the digest all.
     same = F.expr("t.doc_id <=> m.doc_id AND t.text_hash = m.text_hash")
+    rounds = max(1, -(-wanted.count() // BROADCAST_ROWS))
+    turn = F.pmod(F.xxhash64("row"), F.lit(rounds))
+    met = [texts.alias("t").join(F.broadcast(wanted.where(turn == i)).alias("m"), same).select(*others, "digest", "text") for i in range(rounds)]
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wanted.select(others).schema)
+    return reduce(DataFrame.unionByName, met).mapInArrow(whole, f"{types}, {name} {kind}")
+
+
+def _smaller_families(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``members`` with its large families taken apart, and each family once."""
+    large = written(members.groupBy("family").count().where(F.col("count") > SETS_PER_BLOCK).select("family"), "large-families")
+    if not large.isEmpty():
+        sets = written(members.join(F.broadcast(large), "family", "left_semi").drop("family").distinct(), "large-members")
+
+        def keys(shingles: np.ndarray) -> np.ndarray:
+            """How many keys the set has in its own band, those keys, and the ones in the band above."""
+            band = size_band(len(shingles), percent)
+            own, above = (part_keys(shingles, band + up, percent).view(np.int64) for up in (0, 1))
+            return np.concatenate([[len(own)], own, above])
+
+        found = _from_whole_sets(docs, sets, width, id_col, text_col, "keys", "array<bigint>", keys)
+        node = F.col("row") * 2 + (F.col("place") > F.col("own")).cast("long")
+        placed = found.select("row", F.col("keys")[0].alias("own"), F.posexplode("keys").alias("place", "key")).where("place > 0")
+        apart = families_by_key(written(placed.select(node.alias("node"), "key"), "parts"))
+        apart = sets.join(apart.withColumn("family", -1 - F.col("family")), "row")
+        members = members.join(F.broadcast(large), "family", "left_anti").unionByName(apart)
+    members = written(members, "candidates")
+    # Sets of one band often meet twice, in their own band and in the one above.
+    alike = [F.count("*").alias("sets"), F.min("row").alias("lowest"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("rows")]
+    once = members.groupBy("family").agg(*alike).groupBy("sets", "lowest", "rows").agg(F.min("family").alias("family"))
+    return members.join(once.select("family", "sets"), "family")
+
+
+def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``a, b``: each member and the first one it is linked with in its block. ``members``: ``row, doc_id, text_hash, digest, family``."""
+    members = _smaller_families(docs, written(members, "members"), width, percent, id_col, text_col)
+    # Large families are dealt to blocks, and every two blocks of a family meet in one task.
+    placed = members.withColumn("blocks", F.ceil(F.col("sets") / SETS_PER_BLOCK)).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+    places = F.collect_list(F.struct("family", "blocks", "block")).alias("places")
+    placed = written(placed.groupBy("row", "doc_id", "text_hash", "digest").agg(places), "placed")
+    tasks = max(1, (placed.agg(F.sum(F.size("places"))).first()[0] or 0) // SETS_PER_BLOCK)
     found = (
-        texts.alias("t")
-        .join(bounded_broadcast(placed, BROADCAST_ROWS).alias("m"), same)
-        .select("row", "family", "blocks", "block", "digest", "text")
-        .mapInArrow(whole, "row long, family long, blocks long, block long, shingles binary")
+        _from_whole_sets(docs, placed, width, id_col, text_col, "shingles", "binary", np.ndarray.tobytes)
+        .select("row", "shingles", F.inline("places"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))

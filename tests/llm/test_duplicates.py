@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -10,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import circulant_minhash, exact_dedup
+from marketlake.llm import circulant_minhash, exact_dedup, similar_sets
 from marketlake.llm.near_duplicates import _shared_leading, link_similar_texts
+from marketlake.llm.shingles import shingle_set, word_hashes
 
 
 def lowered(text: str | None) -> bytes:
@@ -90,6 +92,24 @@ def test_no_link_is_lost(spark, width, percent):
     assert got == components(texts, width, percent)
 
 
+def test_large_families_of_unlike_sets_are_taken_apart(spark, monkeypatch):
+    """A chain of sets, each of which shares a third of its words with the next: one family, few of them similar."""
+    monkeypatch.setattr(similar_sets, "SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(similar_sets, "BROADCAST_ROWS", 100)
+    texts = [" ".join(f"w{20 * i + j}" for j in range(30)) for i in range(300)]
+    texts += [f"{t} more" for t in texts[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    digest = F.udf(lambda t: hashlib.blake2b(shingle_set(t.encode(), 1, word_hashes()).tobytes(), digest_size=16).digest(), "binary")
+    members = docs.select(F.col("doc_id").alias("row"), "doc_id", F.xxhash64(F.col("text").cast("binary")).alias("text_hash"), digest("text").alias("digest"), F.lit(0).cast("long").alias("family"))
+    apart = similar_sets._smaller_families(docs, members, 1, 85, "doc_id", "text").select("family", "row", "sets").collect()
+    families = defaultdict(set)
+    for r in apart:
+        families[r.family].add(r.row)
+    assert max(map(len, families.values())) <= 16
+    assert all(any({i, 300 + i} <= f for f in families.values()) for i in range(50))
+    assert {tuple(r) for r in similar_sets.verified_links(docs, members, 1, 85, "doc_id", "text").collect()} == {(300 + i, i) for i in range(50)}
+
+
 def test_no_texts_no_groups(spark):
     assert link_similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
