@@ -44,6 +44,14 @@ def test_each_text_stays_once_with_its_columns(spark):
     assert exact_dedup.without_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled_however_many_copies_go(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BROADCAST_DIGESTS", 10)
+    docs = spark.createDataFrame([(i, f"text {i % 30}") for i in range(90)], "doc_id long, text string")
+    left = exact_dedup.without_copies(docs)
+    assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in left.collect()) == list(range(60, 90))
+
+
 def components(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int, int]]:
     sets = []
     for text in texts:
