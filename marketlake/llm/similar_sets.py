@@ -120,6 +120,22 @@ def _from_whole_sets(
     return reduce(DataFrame.unionByName, met).mapInArrow(whole, f"{types}, {name} {kind}")
 
 
+def _needed_keys(found: DataFrame, members: DataFrame) -> DataFrame:
+    """``node, key`` for ``families_by_key``. ``found``: ``row, keys``, the first two of which are the set's band and how many
+    of the others it has there; ``members``: ``family, row``.
+
+    Sets of one band meet there. Keys of the band above only serve to meet sets of that band, so a set whose families
+    have none does without them.
+    """
+    placed = members.join(found.select("row", F.col("keys")[0].alias("band")), "row")
+    bands = bounded_broadcast(placed.groupBy("family").agg(F.collect_set("band").alias("bands")), BROADCAST_ROWS)
+    higher = placed.join(bands, "family").groupBy("row").agg(F.max(F.array_contains("bands", F.col("band") + 1)).alias("higher"))
+    own = F.col("keys")[1].cast("int")
+    needed = F.slice("keys", F.lit(3), F.when(F.col("higher"), F.size("keys") - 2).otherwise(own))
+    keys = found.join(higher, "row").select("row", own.alias("own"), F.posexplode(needed).alias("place", "key"))
+    return keys.select((F.col("row") * 2 + (F.col("place") >= F.col("own")).cast("long")).alias("node"), "key")
+
+
 def _smaller_families(docs: DataFrame, members: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """``members`` with its large families taken apart, and each family once."""
     large = written(members.groupBy("family").count().where(F.col("count") > SETS_PER_BLOCK).select("family"), "large-families")
@@ -127,15 +143,14 @@ def _smaller_families(docs: DataFrame, members: DataFrame, width: int, percent:
         sets = written(members.join(F.broadcast(large), "family", "left_semi").drop("family").distinct(), "large-members")
 
         def keys(shingles: np.ndarray) -> np.ndarray:
-            """How many keys the set has in its own band, those keys, and the ones in the band above."""
+            """The set's band, how many keys it has there, those keys, and the ones in the band above."""
             band = size_band(len(shingles), percent)
             own, above = (part_keys(shingles, band + up, percent).view(np.int64) for up in (0, 1))
-            return np.concatenate([[len(own)], own, above])
+            return np.concatenate([[band, len(own)], own, above])
 
-        found = _from_whole_sets(docs, sets, width, id_col, text_col, "keys", "array<bigint>", keys)
-        node = F.col("row") * 2 + (F.col("place") > F.col("own")).cast("long")
-        placed = found.select("row", F.col("keys")[0].alias("own"), F.posexplode("keys").alias("place", "key")).where("place > 0")
-        apart = families_by_key(written(placed.select(node.alias("node"), "key"), "parts"))
+        found = written(_from_whole_sets(docs, sets, width, id_col, text_col, "keys", "array<bigint>", keys), "part-keys")
+        placed = _needed_keys(found, members.join(F.broadcast(large), "family").select("family", "row"))
+        apart = families_by_key(written(placed, "parts"))
         apart = sets.join(apart.withColumn("family", -1 - F.col("family")), "row")
         members = members.join(F.broadcast(large), "family", "left_anti").unionByName(apart)
     members = written(members, "candidates")

@@ -118,6 +118,15 @@ def test_large_families_of_unlike_sets_are_taken_apart(spark, monkeypatch):
     assert {tuple(r) for r in similar_sets.verified_links(docs, members, 1, 85, "doc_id", "text").collect()} == {(300 + i, i) for i in range(50)}
 
 
+def test_keys_of_the_band_above_are_made_only_where_a_family_has_that_band(spark):
+    """Row 1 shares families with row 2 only, of its own band, and row 3 with row 4, of the band above."""
+    keys = [(1, [7, 2, 10, 11, 20]), (2, [7, 2, 10, 12, 21]), (3, [7, 1, 13, 22, 23]), (4, [8, 1, 22, 30])]
+    found = spark.createDataFrame(keys, "row long, keys array<long>")
+    members = spark.createDataFrame([(5, 1), (5, 2), (6, 2), (6, 1), (9, 3), (9, 4)], "family long, row long")
+    got = sorted(tuple(r) for r in similar_sets._needed_keys(found, members).select("node", "key").collect())
+    assert got == [(2, 10), (2, 11), (4, 10), (4, 12), (6, 13), (7, 22), (7, 23), (8, 22)]
+
+
 def test_no_texts_no_groups(spark):
     assert link_similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
