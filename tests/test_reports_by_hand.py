@@ -122,3 +122,16 @@ def test_changes_turn_one_table_into_the_other(spark, small_dir):
     ops = {r.op: r["count"] for r in changes.groupBy("op").count().collect()}
     assert set(ops) == {"insert", "update", "delete"} and after.count() == table.count() + ops["insert"] - ops["delete"]
     assert sorted(reports.yearly_summary(after).collect()) == sorted(jobs.refresh_all(spark, small_dir).collect())
+
+
+def test_refresh_report_parses_export_lines_once(spark, small_dir, monkeypatch):
+    """History, profile and constraint check all read the stored parse."""
+    parses, read = [], {}
+    parse, profile, check = jobs.exports.clean_export_rows, jobs.reports.history_profile, jobs.quality.constraint_violations
+    monkeypatch.setattr(jobs.exports, "clean_export_rows", lambda *a, **k: parses.append(k) or parse(*a, **k))
+    monkeypatch.setattr(jobs.reports, "history_profile", lambda rows: read.update(profile=rows.inputFiles()) or profile(rows))
+    monkeypatch.setattr(jobs.quality, "constraint_violations", lambda rows: read.update(check=rows.inputFiles()) or check(rows))
+    jobs.refresh_run_report(spark, small_dir)
+    assert len(parses) == 1
+    assert read["profile"] and sorted(read["profile"]) == sorted(read["check"])
+    assert all("/clean/" in path for path in read["profile"])
