@@ -12,7 +12,14 @@ from .codes import (
     trim_whitespace,
 )
 from .dates import DAY_FIRST_PATTERNS, format_dayfirst, parse_dayfirst_date, parse_trade_date
-from .numbers import parse_grouped_number, parse_plain_number, parse_unbounded_number, traded_value
+from .numbers import (
+    grouped_number_text,
+    parse_grouped_number,
+    parse_plain_number,
+    parse_unbounded_number,
+    traded_value,
+    unbounded_number,
+)
 
 __all__ = [
     "CODE_SENTINELS",
@@ -20,6 +27,7 @@ __all__ = [
     "MISSING_TOKENS",
     "clean_export_code",
     "format_dayfirst",
+    "grouped_number_text",
     "has_residual_dirt",
     "is_dirty_code",
     "is_feed_source",
@@ -32,4 +40,5 @@ __all__ = [
     "parse_unbounded_number",
     "traded_value",
     "trim_whitespace",
+    "unbounded_number",
 ]

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .codes import trim_whitespace
+from .codes import WHITESPACE, trim_whitespace
 
 # Measures parsed without the table's bounds (same rounding), for constraint checks. A number beyond
 # even this type is held at its limit, so that a check of the bounds still sees it.
 UNBOUNDED = T.DecimalType(38, 4)
-_LIMIT = "9" * 34
+_LIMIT = Decimal("9" * 34)
 _WHOLE = T.DecimalType(38, 0)
 
 
 # A plain decimal number with an optional exponent; other text is not tried (a failed cast is costly).
-_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_DIGITS = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_NUMBER = rf"^{_DIGITS}\z"
+_SPACED_NUMBER = rf"^[{WHITESPACE}]*{_DIGITS}[{WHITESPACE}]*\z"
 
 
 def _to_decimal(text: Column, dtype: T.DecimalType) -> Column:
@@ -24,20 +28,33 @@ def _to_decimal(text: Column, dtype: T.DecimalType) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(dtype))
 
 
+def grouped_number_text(c: Column) -> Column:
+    """The number in an export cell without thousands commas and outer white space, NULL for other text.
+
+    Only cells that have such white space are trimmed, since trimming costs more than all the rest.
+    """
+    text = F.replace(c, F.lit(","), F.lit(""))
+    return F.when(text.rlike(_NUMBER), text).when(text.rlike(_SPACED_NUMBER), trim_whitespace(text))
+
+
+def unbounded_number(text: Column) -> Column:
+    """A number's text as a decimal wide enough for any value: 1e35 stays out of range."""
+    limit = F.lit(_LIMIT).cast(UNBOUNDED)
+    return F.coalesce(text.try_cast(UNBOUNDED), F.when(text.startswith("-"), -limit).when(text.isNotNull(), limit))
+
+
 def parse_grouped_number(c: Column, dtype: T.DecimalType) -> Column:
     """Export measure: drop thousands commas, trim, read as a decimal rounded half-up.
 
     ``1,234.5`` -> 1234.5, ``1e3`` -> 1000; ``-``, ``(0.05)``, ``1 000``, NaN, infinity or a value
     that does not fit the type -> NULL.
     """
-    return _to_decimal(trim_whitespace(F.replace(c, F.lit(","), F.lit(""))), dtype)
+    return grouped_number_text(c).try_cast(dtype)
 
 
 def parse_unbounded_number(c: Column) -> Column:
-    """Export measure like ``parse_grouped_number``, wide enough for any value: 1e35 stays out of range."""
-    text = trim_whitespace(F.replace(c, F.lit(","), F.lit("")))
-    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(UNBOUNDED), F.concat(sign, F.lit(_LIMIT)).cast(UNBOUNDED)))
+    """Export measure like ``parse_grouped_number``, wide enough for any value."""
+    return unbounded_number(grouped_number_text(c))
 
 
 def parse_plain_number(c: Column, dtype: T.DecimalType) -> Column:

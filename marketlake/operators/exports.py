@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions import (
     clean_export_code,
+    grouped_number_text,
     normalize_code,
     parse_dayfirst_date,
     parse_grouped_number,
     parse_plain_number,
     parse_unbounded_number,
     trim_whitespace,
+    unbounded_number,
 )
 from .catalog import accepted_layouts
 from .joins import bounded_broadcast
@@ -67,9 +69,20 @@ def parsed_export_cells(cells: DataFrame, bounded: bool = True, keep_raw: bool =
 
 def clean_export_rows(cells: DataFrame, bounded: bool = True) -> DataFrame:
     """Typed rows: normalized code, day-first date, parsed measures; rows without code or date dropped."""
-    parsed = parsed_export_cells(cells, bounded)
-    kept = parsed.filter((F.length("share_code") > 0) & F.col("date").isNotNull())
-    return kept.select("source_file", "line_no", "date", "share_code", *S.MEASURES)
+    found = cells.select(
+        "source_file",
+        "line_no",
+        parse_dayfirst_date(F.col("daily_date")).alias("date"),
+        clean_export_code(F.col("share_code")).alias("share_code"),
+        *[grouped_number_text(F.col(c)).alias(c) for c in S.MEASURES],
+    )
+    # Rows are dropped by an empty array instead of a filter. Spark would move a filter into the join that finds
+    # the cells, and there read every date and code a second time, in code too long to be compiled.
+    complete = (F.length("share_code") > 0) & F.col("date").isNotNull()
+    key = F.inline(F.when(complete, F.array(F.struct("date", "share_code"))))
+    kept = found.select("source_file", "line_no", key, *S.MEASURES)
+    value = (lambda c: F.col(c).try_cast(S.measure_type(c))) if bounded else (lambda c: unbounded_number(F.col(c)))
+    return kept.select("source_file", "line_no", "date", "share_code", *[value(c).alias(c) for c in S.MEASURES])
 
 
 def bound_measures(rows: DataFrame) -> DataFrame:

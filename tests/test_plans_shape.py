@@ -29,6 +29,11 @@ def test_cleaning_stays_in_the_jvm(spark, small_dir):
         assert python_node not in plan
 
 
+def test_cleaning_reads_each_date_once(spark, small_dir):
+    plan = _plan(jobs.clean_export_rows(spark, small_dir))
+    assert plan.count("d/M/yyyy[ HH:mm:ss]") == 1
+
+
 def test_date_range_reaches_the_scan(spark, small_dir):
     table = MarketTables(spark, small_dir).eod_prices()
     df = reports.lookup_by_date_range(table, dt.date(2020, 1, 1), dt.date(2020, 3, 31))
