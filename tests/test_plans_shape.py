@@ -10,6 +10,7 @@ from marketlake import jobs
 from marketlake.functions import normalize_code
 from marketlake.operators import reports
 from marketlake.sources import MarketTables
+from marketlake.streaming.quotes import latest_quotes
 
 
 def _plan(df) -> str:
@@ -34,6 +35,10 @@ def test_cleaning_reads_each_date_once(spark, small_dir):
     assert plan.count("d/M/yyyy[ HH:mm:ss]") == 1
 
 
+def test_snapshots_of_one_file_are_dealt_out(spark, small_dir):
+    assert "RoundRobinPartitioning" in _plan(latest_quotes(MarketTables(spark, small_dir).quote_snapshots().coalesce(1)))
+
+
 def test_date_range_reaches_the_scan(spark, small_dir):
     table = MarketTables(spark, small_dir).eod_prices()
     df = reports.lookup_by_date_range(table, dt.date(2020, 1, 1), dt.date(2020, 3, 31))
