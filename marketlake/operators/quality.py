@@ -87,17 +87,22 @@ def data_quality_by_file(files: DataFrame, parsed: DataFrame, known: DataFrame)
 
 
 def duplicate_key_census(clean: DataFrame) -> DataFrame:
-    """Per repeated (date, share_code): lines, files, distinct non-NULL values and NULL values."""
-    return (
-        clean.groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("source_file").alias("files"),
-            F.count_distinct("total_value_traded").alias("values"),
-            F.count_if(F.col("total_value_traded").isNull()).alias("null_values"),
-        )
-        .filter(F.col("lines") > 1)
+    """Per repeated (date, share_code): lines, files, distinct non-NULL values and NULL values.
+
+    Distinct files and values are counted along sorted rows, which spill to disk, rather than in hash tables that
+    hold every line several times.
+    """
+    key, value = Window.partitionBy(*KEY), F.col("total_value_traded")
+    ranked = clean.select(*KEY, "source_file", value).withColumns(
+        {"_file": F.dense_rank().over(key.orderBy("source_file")), "_value": F.dense_rank().over(key.orderBy(value.asc_nulls_last()))}
+    )
+    counts = ranked.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max("_file").cast("long").alias("files"),
+        F.coalesce(F.max(F.when(value.isNotNull(), F.col("_value"))), F.lit(0)).cast("long").alias("values"),
+        F.count_if(value.isNull()).alias("null_values"),
     )
+    return counts.filter(F.col("lines") > 1)
 
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]

@@ -35,6 +35,10 @@ def test_cleaning_reads_each_date_once(spark, small_dir):
     assert plan.count("d/M/yyyy[ HH:mm:ss]") == 1
 
 
+def test_census_holds_each_line_once(spark, small_dir):
+    assert "Expand" not in _plan(jobs.duplicate_key_census(spark, small_dir))
+
+
 def test_snapshots_of_one_file_are_dealt_out(spark, small_dir):
     assert "RoundRobinPartitioning" in _plan(latest_quotes(MarketTables(spark, small_dir).quote_snapshots().coalesce(1)))
 
