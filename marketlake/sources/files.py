@@ -23,9 +23,11 @@ def file_records(files: DataFrame) -> DataFrame:
     """Records of raw export files (``key``, ``content``), each under its own header of any width.
 
     Returns ``file_key, line_no, cells, fault``: line 0 is the header, or one row with only the fault of a file
-    that cannot be read. A file is parsed by one task, since quoted cells may hold line breaks.
+    that cannot be read. A file is parsed by one task, since quoted cells may hold line breaks. Files are dealt out
+    first, so that no task holds all that one stored table of them brings.
     """
-    return files.select("key", "content").mapInPandas(export_documents.read_records, export_documents.RECORDS_SCHEMA)
+    dealt = files.select("key", "content").repartition(files.sparkSession.sparkContext.defaultParallelism, "key")
+    return dealt.mapInArrow(export_documents.read_records, export_documents.RECORDS_SCHEMA)
 
 
 def header_of(cells):

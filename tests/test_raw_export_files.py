@@ -14,7 +14,7 @@ from marketlake import jobs
 from marketlake.plans import landed
 from marketlake.sources import MarketTables
 from marketlake.sources import files as raw_files
-from marketlake.sources.export_documents import Unreadable, csv_records, file_records
+from marketlake.sources.export_documents import Unreadable, csv_records, file_records, read_records
 
 
 def workbook(rows: str, shared: str = "") -> bytes:
@@ -38,6 +38,20 @@ def test_csv_records():
             csv_records(bad)
 
 
+def test_long_files_are_not_held_as_records():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    content = b"a,b\n" + b"some text,1\n" * 200_000
+    tracemalloc.start()
+    frames = read_records(iter([pa.record_batch([["f/a.csv"], pa.array([content])], names=["key", "content"])]))
+    lines = sum(frame.num_rows for frame in frames)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 200_001 and peak < 20_000_000
+
+
 def test_workbook_records():
     rows = (
         '<row/><row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="inlineStr"><is><t>in</t></is></c></row>'
